@@ -303,3 +303,14 @@ def null_violations(spark: SparkSession, d: str, column: str = "carrier_code") -
 
 def table_counts(spark: SparkSession, d: str) -> DataFrame:
     return quality.table_counts({t: table(spark, d, t) for t in SOURCE_TABLES})
+
+
+def build_marts(spark: SparkSession, d: str) -> DataFrame:
+    """Stage the cleaned history and store the three marts; report their sizes."""
+    from aerolake.plans.warehouse import Warehouse
+    from aerolake.plans import warehouse
+
+    wh = Warehouse(application_folder(spark, "warehouse"))
+    airlines, airports = table(spark, d, "airlines"), table(spark, d, "airports")
+    built = warehouse.build_marts(history(spark, d), airlines, airports, wh)
+    return quality.table_counts(built)
