@@ -51,7 +51,7 @@ def time_buckets(stg: DataFrame) -> DataFrame:
     return stg.withColumns(
         {
             "dep_hour": dep_hour(c("scheduled_dep_time")),
-            "day_of_week": F.element_at(names, dow),
+            "day_of_week": F.when(dow.isNotNull(), F.element_at(names, dow)),
             "day_of_week_num": (dow - 1).cast("int"),
         }
     )
