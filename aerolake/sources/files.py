@@ -20,10 +20,12 @@ def _paths(path: Paths) -> list[str]:
 
 
 def _csv_reader(spark: SparkSession, schema):
-    # Text is kept as written: no trimming; an empty field reads as null.
+    # Standard CSV: quotes inside a quoted field are doubled.  Text is kept
+    # as written (no trimming); an empty field reads as null.
     return (
         spark.read.schema(schema)
         .option("header", True)
+        .option("escape", '"')
         .option("mode", "FAILFAST")
         .option("encoding", "UTF-8")
         .option("ignoreLeadingWhiteSpace", False)
