@@ -117,30 +117,109 @@ def flight_star(stg: DataFrame, airports: DataFrame, airlines: DataFrame) -> Dat
     return with_airline(joined, airlines, fallback_to_code=False)
 
 
-# --------------------------------------------------------------- fct_delays
+# ----------------------------------------------------------- mart partials
 
 FCT_KEYS = ("flight_date", "carrier_code")
+ROUTE_KEYS = ("origin_airport", "dest_airport")
+CONGESTION_KEYS = ("dep_hour", "day_of_week", "day_of_week_num")
 
+MART_KEYS = {
+    "fct_delays": FCT_KEYS,
+    "mart_route_performance": ROUTE_KEYS,
+    "mart_congestion": CONGESTION_KEYS,
+}
 
-def fct_delays_partials(stg: DataFrame, late_after: int = LATE_AFTER_MINUTES) -> DataFrame:
-    """Additive partials of fct_delays per flight date and carrier."""
+
+def partial_measures(late_after: int = LATE_AFTER_MINUTES) -> dict[str, Column]:
+    """Every additive partial any mart needs, by name (counts and exact sums).
+
+    Congestion counts only operated flights, so its measures are
+    conditional (``total_scheduled_flights``, ``delayed_flights``,
+    ``op_dep_*``); a cell whose flights were all cancelled has a zero
+    count and is dropped when the mart is finished.
+    """
     late = c("arr_delay_mins") > late_after
-    aggs = [
-        F.count(F.lit(1)).alias("total_flights"),
-        count_where(c("is_cancelled")).alias("cancelled_flights"),
-        count_where(c("is_diverted")).alias("diverted_flights"),
-        count_where(c("dep_delay_mins") > late_after).alias("delayed_dep_flights_count"),
-        count_where(late).alias("delayed_arr_flights_count"),
-        _sum_long(c("dep_delay_mins")).alias("dep_sum"),
-        F.count(c("dep_delay_mins")).alias("dep_n"),
-        _sum_long(c("arr_delay_mins")).alias("arr_sum"),
-        F.count(c("arr_delay_mins")).alias("arr_n"),
-    ]
+    dep_late = c("dep_delay_mins") > late_after
+    operated = ~c("is_cancelled")
+    on_time = operated & ~c("is_diverted") & (c("arr_delay_mins") <= late_after)
+    m = {
+        "total_flights": F.count(F.lit(1)),
+        "cancelled_flights": count_where(c("is_cancelled")),
+        "diverted_flights": count_where(c("is_diverted")),
+        "delayed_dep_flights_count": count_where(dep_late),
+        "delayed_arr_flights_count": count_where(late),
+        "dep_sum": _sum_long(c("dep_delay_mins")),
+        "dep_n": F.count(c("dep_delay_mins")),
+        "arr_sum": _sum_long(c("arr_delay_mins")),
+        "arr_n": F.count(c("arr_delay_mins")),
+    }
     for cause in schemas.CAUSES:
         late_value = F.when(late, c(f"{cause}_delay_mins"))
-        aggs.append(_sum_long(late_value).alias(f"{cause}_sum"))
-        aggs.append(F.count(late_value).alias(f"{cause}_n"))
-    return stg.groupBy(*FCT_KEYS).agg(*aggs)
+        m[f"{cause}_sum"] = _sum_long(late_value)
+        m[f"{cause}_n"] = F.count(late_value)
+    m["on_time_n"] = count_where(on_time)
+    m["operated_n"] = count_where(operated)
+    m["total_scheduled_flights"] = count_where(operated)
+    m["delayed_flights"] = count_where(operated & dep_late)
+    m["op_dep_sum"] = _sum_long(F.when(operated, c("dep_delay_mins")))
+    m["op_dep_n"] = F.count(F.when(operated, c("dep_delay_mins")))
+    return m
+
+
+MART_MEASURES = {
+    "fct_delays": (
+        "total_flights", "cancelled_flights", "diverted_flights", "delayed_dep_flights_count",
+        "delayed_arr_flights_count", "dep_sum", "dep_n", "arr_sum", "arr_n",
+        *[f"{x}_{p}" for x in schemas.CAUSES for p in ("sum", "n")],
+    ),
+    "mart_route_performance": (
+        "total_flights", "cancelled_flights", "diverted_flights", "dep_sum", "dep_n", "arr_sum", "arr_n",
+        "on_time_n", "operated_n",
+    ),
+    "mart_congestion": ("total_scheduled_flights", "delayed_flights", "op_dep_sum", "op_dep_n"),
+}
+
+
+def partials(stg: DataFrame, mart: str, late_after: int = LATE_AFTER_MINUTES) -> DataFrame:
+    """Additive partials of one mart per group of its keys."""
+    m = partial_measures(late_after)
+    source = time_buckets(stg) if mart == "mart_congestion" else stg
+    return source.groupBy(*MART_KEYS[mart]).agg(*[m[n].alias(n) for n in MART_MEASURES[mart]])
+
+
+def _all_keys() -> list[str]:
+    return list(dict.fromkeys(k for keys in MART_KEYS.values() for k in keys))
+
+
+def _grouping_id(mart: str) -> int:
+    keys = _all_keys()
+    return sum(1 << (len(keys) - 1 - i) for i, k in enumerate(keys) if k not in MART_KEYS[mart])
+
+
+def all_mart_partials(stg: DataFrame, late_after: int = LATE_AFTER_MINUTES) -> DataFrame:
+    """Partials of all three marts from one pass over the staged rows.
+
+    One scan, one shuffle: each row is expanded into its three grouping
+    sets and aggregated map-side before the exchange.  ``grouping_set``
+    tells the marts' groups apart (a real null key stays distinct from an
+    ungrouped one).  Select one mart with :func:`mart_partials_of`.
+    """
+    m = partial_measures(late_after)
+    names = list(dict.fromkeys(n for ns in MART_MEASURES.values() for n in ns))
+    keys = _all_keys()
+    sets = [list(ks) for ks in MART_KEYS.values()]
+    return (
+        time_buckets(stg)
+        .groupingSets(sets, *keys)
+        .agg(F.grouping_id().alias("grouping_set"), *[m[n].alias(n) for n in names])
+    )
+
+
+def mart_partials_of(all_partials: DataFrame, mart: str) -> DataFrame:
+    """One mart's partials out of :func:`all_mart_partials`."""
+    return all_partials.where(c("grouping_set") == _grouping_id(mart)).select(
+        *MART_KEYS[mart], *MART_MEASURES[mart]
+    )
 
 
 def merge_partials(partials: DataFrame, keys) -> DataFrame:
@@ -149,6 +228,11 @@ def merge_partials(partials: DataFrame, keys) -> DataFrame:
     return partials.groupBy(*keys).agg(*[F.sum(m).alias(m) for m in measures])
 
 
+def fct_delays_partials(stg: DataFrame, late_after: int = LATE_AFTER_MINUTES) -> DataFrame:
+    """Additive partials of fct_delays per flight date and carrier."""
+    return partials(stg, "fct_delays", late_after)
+
+
 def fct_delays_finish(partials: DataFrame, airlines: DataFrame) -> DataFrame:
     """fct_delays columns from its partials, then the airline name."""
     cols = [c(k) for k in FCT_KEYS] + [
@@ -172,23 +256,10 @@ def fct_delays(stg: DataFrame, airlines: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------- route performance
 
-ROUTE_KEYS = ("origin_airport", "dest_airport")
-
 
 def route_partials(stg: DataFrame, late_after: int = LATE_AFTER_MINUTES) -> DataFrame:
     """Additive partials of the route mart per directed origin and destination."""
-    ok = ~c("is_cancelled") & ~c("is_diverted") & (c("arr_delay_mins") <= late_after)
-    return stg.groupBy(*ROUTE_KEYS).agg(
-        F.count(F.lit(1)).alias("total_flights"),
-        count_where(c("is_cancelled")).alias("cancelled_flights"),
-        count_where(c("is_diverted")).alias("diverted_flights"),
-        _sum_long(c("dep_delay_mins")).alias("dep_sum"),
-        F.count(c("dep_delay_mins")).alias("dep_n"),
-        _sum_long(c("arr_delay_mins")).alias("arr_sum"),
-        F.count(c("arr_delay_mins")).alias("arr_n"),
-        count_where(ok).alias("on_time_n"),
-        count_where(~c("is_cancelled")).alias("operated_n"),
-    )
+    return partials(stg, "mart_route_performance", late_after)
 
 
 ROUTE_COLUMNS = (
@@ -221,30 +292,19 @@ def route_performance(stg: DataFrame, airports: DataFrame) -> DataFrame:
 
 # --------------------------------------------------------------- congestion
 
-CONGESTION_KEYS = ("dep_hour", "day_of_week", "day_of_week_num")
-
 
 def congestion_partials(stg: DataFrame, late_after: int = LATE_AFTER_MINUTES) -> DataFrame:
-    """Additive partials of the congestion mart over operated flights."""
-    return (
-        time_buckets(operated_flights(stg))
-        .groupBy(*CONGESTION_KEYS)
-        .agg(
-            F.count(F.lit(1)).alias("total_scheduled_flights"),
-            count_where(c("dep_delay_mins") > late_after).alias("delayed_flights"),
-            _sum_long(c("dep_delay_mins")).alias("dep_sum"),
-            F.count(c("dep_delay_mins")).alias("dep_n"),
-        )
-    )
+    """Additive partials of the congestion mart; only operated flights count."""
+    return partials(stg, "mart_congestion", late_after)
 
 
 def congestion_finish(partials: DataFrame) -> DataFrame:
-    """Congestion mart columns from its partials."""
-    return partials.select(
+    """Congestion mart columns from its partials; cells without operated flights are absent."""
+    return partials.where(c("total_scheduled_flights") > 0).select(
         *[c(k) for k in CONGESTION_KEYS],
         c("total_scheduled_flights").cast("long"),
         c("delayed_flights").cast("long"),
-        mean_of(c("dep_sum"), c("dep_n")).alias("avg_dep_delay_mins"),
+        mean_of(c("op_dep_sum"), c("op_dep_n")).alias("avg_dep_delay_mins"),
         round_half_away(pct(c("delayed_flights"), c("total_scheduled_flights")), 2).alias("dep_delay_rate_pct"),
     )
 
@@ -252,3 +312,14 @@ def congestion_finish(partials: DataFrame) -> DataFrame:
 def congestion(stg: DataFrame) -> DataFrame:
     """Hour-by-weekday congestion of operated flights; empty cells are absent."""
     return congestion_finish(congestion_partials(stg))
+
+
+def finish(mart: str, partials: DataFrame, airlines: DataFrame, airports: DataFrame) -> DataFrame:
+    """Finish one mart from its partials (means, rates, lookups)."""
+    if mart == "fct_delays":
+        return fct_delays_finish(partials, airlines)
+    if mart == "mart_route_performance":
+        return route_finish(partials, airports)
+    if mart == "mart_congestion":
+        return congestion_finish(partials)
+    raise ValueError(f"unknown mart {mart!r}")

@@ -73,17 +73,20 @@ def load_feed_warehouse(
 
 
 def build_marts(raw: DataFrame, airlines: DataFrame, airports: DataFrame, wh: Warehouse) -> dict[str, DataFrame]:
-    """Expose stg_flights as a view and store the three marts as tables."""
+    """Expose stg_flights as a view and store the three marts as tables.
+
+    raw_flights is scanned once: the partials of all three marts come from
+    one grouping-sets aggregation, stored as ``mart_partials`` (a few rows
+    per group), and each mart is finished from that small table.
+    """
     spark = raw.sparkSession
     stg = sinks.register_view(cleaning.stage_flights(raw), "stg_flights")
-    built = {
-        "fct_delays": marts.fct_delays(stg, airlines),
-        "mart_route_performance": marts.route_performance(stg, airports),
-        "mart_congestion": marts.congestion(stg),
-    }
+    sinks.write_parquet(marts.all_mart_partials(stg), wh.path("mart_partials"))
+    all_partials = spark.read.parquet(wh.path("mart_partials"))
     out = {"stg_flights": stg}
-    for name, df in built.items():
-        sinks.materialize_table(df, name, wh.path(name))
+    for name in MART_TABLES:
+        mart = marts.finish(name, marts.mart_partials_of(all_partials, name), airlines, airports)
+        sinks.materialize_table(mart, name, wh.path(name))
         out[name] = spark.table(name)
     return out
 

@@ -16,8 +16,6 @@ No watermark is used: dropping late rows would change the marts.
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -72,26 +70,8 @@ def start_live_count(stream: DataFrame, out_root: str, checkpoint: str, trigger:
     )
 
 
-# Per mart: partials of staged rows, their keys, and the finish step.
-MartSpec = tuple[Callable[[DataFrame], DataFrame], tuple[str, ...], Callable[[DataFrame, DataFrame, DataFrame], DataFrame]]
-
-MART_SPECS: dict[str, MartSpec] = {
-    "fct_delays": (
-        marts.fct_delays_partials,
-        marts.FCT_KEYS,
-        lambda p, airlines, airports: marts.fct_delays_finish(p, airlines),
-    ),
-    "mart_route_performance": (
-        marts.route_partials,
-        marts.ROUTE_KEYS,
-        lambda p, airlines, airports: marts.route_finish(p, airports),
-    ),
-    "mart_congestion": (
-        marts.congestion_partials,
-        marts.CONGESTION_KEYS,
-        lambda p, airlines, airports: marts.congestion_finish(p),
-    ),
-}
+# The marts a live stream can keep current.
+LIVE_MARTS = tuple(marts.MART_KEYS)
 
 
 def start_stream_mart(
@@ -110,12 +90,11 @@ def start_stream_mart(
     computed once (see :func:`history_partials`) and stored, so a
     micro-batch costs one row per group, not a pass over history.
     """
-    partials_of, keys, finish = MART_SPECS[mart]
-    live = partials_of(stage_flights(stream_rows_to_raw(stream)))
+    live = marts.partials(stage_flights(stream_rows_to_raw(stream)), mart)
 
     def refresh(state: DataFrame, batch_id: int) -> None:
-        merged = marts.merge_partials(state.unionByName(history_partials), keys)
-        publish(finish(merged, airlines, airports), out_root, batch_id)
+        merged = marts.merge_partials(state.unionByName(history_partials), marts.MART_KEYS[mart])
+        publish(marts.finish(mart, merged, airlines, airports), out_root, batch_id)
 
     return (
         live.writeStream.outputMode("complete")
@@ -128,6 +107,5 @@ def start_stream_mart(
 
 def history_partials(mart: str, history_raw: DataFrame, path: str) -> DataFrame:
     """Store ``mart``'s partials over history rows at the new folder ``path``; read them back."""
-    partials_of, _, _ = MART_SPECS[mart]
-    partials_of(stage_flights(history_raw)).write.mode("errorifexists").parquet(path)
+    marts.partials(stage_flights(history_raw), mart).write.mode("errorifexists").parquet(path)
     return history_raw.sparkSession.read.parquet(path)

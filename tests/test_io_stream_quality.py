@@ -148,14 +148,14 @@ def test_stream_marts_equal_batch_across_restart(spark, scratch):
         [_stream_row(now, dt.date(2024, 8, 30), 40, "JFK")],  # a year late
         [_stream_row(now, dt.date(2025, 8, 31), None)],
     ]
-    partials = {m: live.history_partials(m, history, f"{work}/hist/{m}") for m in live.MART_SPECS}
+    partials = {m: live.history_partials(m, history, f"{work}/hist/{m}") for m in live.LIVE_MARTS}
     dims = (airlines(spark), airports(spark))
 
     def run():
         stream = live.read_flight_stream(spark, source, max_files_per_trigger=1)
         qs = [
             live.start_stream_mart(m, stream, partials[m], *dims, f"{work}/out/{m}", f"{work}/ck/{m}", live.AVAILABLE_NOW)
-            for m in live.MART_SPECS
+            for m in live.LIVE_MARTS
         ]
         qs.append(live.start_stream_ingest(stream, f"{work}/fact", f"{work}/ck/ingest", live.AVAILABLE_NOW))
         qs.append(live.start_live_count(stream, f"{work}/count", f"{work}/ck/count", live.AVAILABLE_NOW))

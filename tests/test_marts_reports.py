@@ -173,3 +173,20 @@ def test_top_routes_break_ties_by_codes(spark):
     stg = staged(spark, *[{"origin": o, "dest": "ORD"} for o in ("LHR", "ATL", "JFK", "JFK")])
     top = reports.top_routes(marts.route_performance(stg, airports(spark)), 2).collect()
     assert [(r.origin_airport, r.route) for r in top] == [("JFK", "JFK ➔ ORD"), ("ATL", "ATL ➔ ORD")]
+
+
+def test_one_pass_partials_equal_per_mart_partials(spark):
+    rows = [
+        {"origin": None, "carrier": None, "flight_date": None, "dep_time": None, "cancelled": 1},
+        {"origin": "ATL", "carrier": "AA", "arr_delay": 40, "carrier_delay": 12},
+        {"origin": "ATL", "carrier": "AA", "arr_delay": 40, "carrier_delay": 12},
+        {"dep_time": "2400", "dep_delay": 30, "cancelled": 1},
+    ]
+    stg = staged(spark, *rows)
+    one_pass = marts.all_mart_partials(stg)
+    for mart in marts.MART_KEYS:
+        expected = marts.finish(mart, marts.partials(stg, mart), airlines(spark), airports(spark))
+        got = marts.finish(mart, marts.mart_partials_of(one_pass, mart), airlines(spark), airports(spark))
+        assert sorted(map(repr, got.collect())) == sorted(map(repr, expected.collect())), mart
+    cong = marts.congestion(stg).collect()
+    assert all(r.total_scheduled_flights > 0 for r in cong)
