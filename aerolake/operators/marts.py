@@ -72,7 +72,7 @@ def with_airline(df: DataFrame, airlines: DataFrame, fallback_to_code: bool = Tr
     code itself; a null code stays null.  Airline codes must be unique.
     """
     names = airlines.select(c("carrier_code").alias("_code"), c("airline_name").alias("_name"))
-    joined = df.join(sized_broadcast(names), df["carrier_code"] == c("_code"), "left")
+    joined = df.join(sized_broadcast(names, checked=airlines), df["carrier_code"] == c("_code"), "left")
     name = F.coalesce(c("_name"), c("carrier_code")) if fallback_to_code else c("_name")
     return joined.withColumn("airline_name", name).drop("_code", "_name")
 
@@ -97,7 +97,7 @@ def with_airports(df: DataFrame, airports: DataFrame, ends=("origin", "dest")) -
     """
     out = df
     for end in ends:
-        side = sized_broadcast(_airport_side(airports, end))
+        side = sized_broadcast(_airport_side(airports, end), checked=airports)
         out = out.join(side, out[f"{end}_airport"] == c(f"_{end}_code"), "left").drop(f"_{end}_code")
     return out
 
@@ -113,7 +113,8 @@ def flight_star(stg: DataFrame, airports: DataFrame, airlines: DataFrame) -> Dat
         "latitude",
         "longitude",
     )
-    joined = stg.join(sized_broadcast(origin), stg["origin_airport"] == c("_origin_code"), "left").drop("_origin_code")
+    joined = stg.join(sized_broadcast(origin, checked=airports), stg["origin_airport"] == c("_origin_code"), "left")
+    joined = joined.drop("_origin_code")
     return with_airline(joined, airlines, fallback_to_code=False)
 
 

@@ -314,3 +314,9 @@ def build_marts(spark: SparkSession, d: str) -> DataFrame:
     airlines, airports = table(spark, d, "airlines"), table(spark, d, "airports")
     built = warehouse.build_marts(history(spark, d), airlines, airports, wh)
     return quality.table_counts(built)
+
+
+def feed_pull_failures(spark: SparkSession, d: str) -> DataFrame:
+    """Error pages of failed API pulls: pull, page and the error's code and message."""
+    _records, failures = files.read_feed_pages(spark, f"{d.rstrip('/')}/feed_pages.parquet")
+    return failures

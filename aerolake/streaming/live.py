@@ -23,7 +23,7 @@ from pyspark.sql.streaming import StreamingQuery
 from aerolake import schemas
 from aerolake.operators import marts
 from aerolake.operators.cleaning import stage_flights, stream_rows_to_raw
-from aerolake.streaming.publish import publish
+from aerolake.streaming.publish import Publisher
 
 DEFAULT_TRIGGER = {"processingTime": "10 seconds"}
 AVAILABLE_NOW = {"availableNow": True}
@@ -64,7 +64,7 @@ def start_live_count(stream: DataFrame, out_root: str, checkpoint: str, trigger:
     return (
         counts.writeStream.outputMode("complete")
         .option("checkpointLocation", checkpoint)
-        .foreachBatch(lambda df, batch_id: publish(df, out_root, batch_id))
+        .foreachBatch(Publisher(out_root))
         .trigger(**trigger)
         .start()
     )
@@ -91,10 +91,11 @@ def start_stream_mart(
     micro-batch costs one row per group, not a pass over history.
     """
     live = marts.partials(stage_flights(stream_rows_to_raw(stream)), mart)
+    publisher = Publisher(out_root)
 
     def refresh(state: DataFrame, batch_id: int) -> None:
         merged = marts.merge_partials(state.unionByName(history_partials), marts.MART_KEYS[mart])
-        publish(marts.finish(mart, merged, airlines, airports), out_root, batch_id)
+        publisher(marts.finish(mart, merged, airlines, airports), batch_id)
 
     return (
         live.writeStream.outputMode("complete")

@@ -32,11 +32,17 @@ def latest_commit(spark: SparkSession, root: str) -> tuple[int, str] | None:
     return None if row is None else (int(row["batch_id"]), row["path"])
 
 
-def publish(df: DataFrame, root: str, batch_id: int) -> bool:
-    """Write ``df`` as version ``batch_id`` under ``root``; False if already committed."""
+def publish(df: DataFrame, root: str, batch_id: int, last_committed: int | None = None) -> bool:
+    """Write ``df`` as version ``batch_id`` under ``root``; False if already committed.
+
+    ``last_committed`` is the newest committed batch id when the caller
+    already knows it (a running stream does); otherwise the log is read.
+    """
     spark = df.sparkSession
-    last = latest_commit(spark, root)
-    if last is not None and batch_id <= last[0]:
+    if last_committed is None:
+        last = latest_commit(spark, root)
+        last_committed = None if last is None else last[0]
+    if last_committed is not None and batch_id <= last_committed:
         return False
     path = f"{root}/version-{batch_id:012d}-{uuid.uuid4().hex[:8]}"
     df.write.mode("errorifexists").parquet(path)
@@ -46,6 +52,29 @@ def publish(df: DataFrame, root: str, batch_id: int) -> bool:
     return True
 
 
+class Publisher:
+    """Publishes the micro-batches of one stream under ``root``.
+
+    The commit log is read once, when the first batch arrives (for example
+    after a restart); later batches use the id kept in memory.
+    """
+
+    def __init__(self, root: str):
+        self.root = root
+        self._last: int | None = None
+        self._loaded = False
+
+    def __call__(self, df: DataFrame, batch_id: int) -> bool:
+        if not self._loaded:
+            last = latest_commit(df.sparkSession, self.root)
+            self._last = None if last is None else last[0]
+            self._loaded = True
+        done = publish(df, self.root, batch_id, last_committed=-1 if self._last is None else self._last)
+        if done:
+            self._last = batch_id
+        return done
+
+
 def read_published(spark: SparkSession, root: str) -> DataFrame:
     """The newest committed version under ``root``."""
     last = latest_commit(spark, root)
