@@ -188,12 +188,13 @@ def partials(stg: DataFrame, mart: str, late_after: int = LATE_AFTER_MINUTES) ->
     return source.groupBy(*MART_KEYS[mart]).agg(*[m[n].alias(n) for n in MART_MEASURES[mart]])
 
 
-def _all_keys() -> list[str]:
+def all_mart_keys() -> list[str]:
+    """Every mart key, each once, in mart order."""
     return list(dict.fromkeys(k for keys in MART_KEYS.values() for k in keys))
 
 
 def _grouping_id(mart: str) -> int:
-    keys = _all_keys()
+    keys = all_mart_keys()
     return sum(1 << (len(keys) - 1 - i) for i, k in enumerate(keys) if k not in MART_KEYS[mart])
 
 
@@ -207,7 +208,7 @@ def all_mart_partials(stg: DataFrame, late_after: int = LATE_AFTER_MINUTES) -> D
     """
     m = partial_measures(late_after)
     names = list(dict.fromkeys(n for ns in MART_MEASURES.values() for n in ns))
-    keys = _all_keys()
+    keys = all_mart_keys()
     sets = [list(ks) for ks in MART_KEYS.values()]
     return (
         time_buckets(stg)

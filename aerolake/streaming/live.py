@@ -110,3 +110,48 @@ def history_partials(mart: str, history_raw: DataFrame, path: str) -> DataFrame:
     """Store ``mart``'s partials over history rows at the new folder ``path``; read them back."""
     marts.partials(stage_flights(history_raw), mart).write.mode("errorifexists").parquet(path)
     return history_raw.sparkSession.read.parquet(path)
+
+
+def history_all_partials(history_raw: DataFrame, path: str) -> DataFrame:
+    """Store the partials of all three marts over history rows at the new folder ``path``."""
+    marts.all_mart_partials(stage_flights(history_raw)).write.mode("errorifexists").parquet(path)
+    return history_raw.sparkSession.read.parquet(path)
+
+
+def start_stream_marts(
+    stream: DataFrame,
+    history: DataFrame,
+    airlines: DataFrame,
+    airports: DataFrame,
+    out_roots: dict[str, str],
+    checkpoint: str,
+    trigger: dict = DEFAULT_TRIGGER,
+) -> StreamingQuery:
+    """Keep all three marts current with one streaming query.
+
+    The stream is read once and reduced to the partials of every mart at
+    once (grouping sets), so one state store holds all groups.  After each
+    micro-batch the state is added to ``history`` (from
+    :func:`history_all_partials`), and each mart in ``out_roots`` is
+    finished and published.
+    """
+    live = marts.all_mart_partials(stage_flights(stream_rows_to_raw(stream)))
+    keys = ["grouping_set", *marts.all_mart_keys()]
+    publishers = {m: Publisher(root) for m, root in out_roots.items()}
+
+    def refresh(state: DataFrame, batch_id: int) -> None:
+        merged = marts.merge_partials(state.unionByName(history), keys)
+        merged = merged.persist()
+        try:
+            for mart, publisher in publishers.items():
+                publisher(marts.finish(mart, marts.mart_partials_of(merged, mart), airlines, airports), batch_id)
+        finally:
+            merged.unpersist()
+
+    return (
+        live.writeStream.outputMode("complete")
+        .option("checkpointLocation", checkpoint)
+        .foreachBatch(refresh)
+        .trigger(**trigger)
+        .start()
+    )

@@ -211,3 +211,28 @@ def test_hub_filter_reaches_the_scan(spark):
     df = reports.from_hubs(jobs.staged(spark, d), {"ATL", "LHR"})
     plan = _plan(df)
     assert "PushedFilters: [In(origin, [ATL,LHR])]" in plan
+
+
+def test_one_query_keeps_all_marts_equal_to_batch(spark, scratch):
+    history = raw_rows(spark, {"arr_delay": 30, "carrier": None}, {"arr_delay": 5, "origin": "LHR", "cancelled": 1})
+    source, work = os.path.join(scratch, "in"), os.path.join(scratch, "work")
+    now = dt.datetime(2025, 8, 31, 12, 0)
+    first = [_stream_row(now, dt.date(2025, 8, 31), 20), _stream_row(now, dt.date(2025, 8, 31), 20)]
+    later = [_stream_row(now, dt.date(2024, 1, 2), 90, "JFK"), _stream_row(now, dt.date(2025, 8, 31), None)]
+    hist = live.history_all_partials(history, f"{work}/hist")
+    dims = (airlines(spark), airports(spark))
+    roots = {m: f"{work}/out/{m}" for m in live.LIVE_MARTS}
+
+    def run():
+        stream = live.read_flight_stream(spark, source, max_files_per_trigger=1)
+        live.start_stream_marts(stream, hist, *dims, roots, f"{work}/ck", live.AVAILABLE_NOW).awaitTermination()
+
+    _write_stream_file(spark, first, source)
+    run()
+    _write_stream_file(spark, later, source)
+    run()
+    arrivals = cleaning.stream_rows_to_raw(spark.createDataFrame(first + later, schemas.FLIGHT_STREAM))
+    stg = cleaning.stage_flights(cleaning.combine_flights(history, arrivals))
+    for m in live.LIVE_MARTS:
+        expected = marts.finish(m, marts.partials(stg, m), *dims)
+        assert _bag(read_published(spark, roots[m])) == _bag(expected), m
