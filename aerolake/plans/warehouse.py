@@ -1,7 +1,7 @@
 """Warehouse jobs: land inputs, store raw_flights, stage, build marts, check, export.
 
 Each job is one Spark plan per stored table.  Flight rows never reach the
-driver: only row counts (observed during writes) and the few rows of the
+Spark driver: only row counts (observed during writes) and the few rows of the
 check report do.
 """
 

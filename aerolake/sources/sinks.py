@@ -116,9 +116,25 @@ def export_csv(spark: SparkSession, tables: Mapping[str, DataFrame], out_dir: st
     return spark.createDataFrame(status, EXPORT_STATUS)
 
 
+# Marks a quoted empty field while reading, so that it stays an empty string
+# instead of becoming null like an unquoted empty field.
+_EMPTY_MARK = "\u0000"
+
+
 def read_csv_export(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read an export folder back with its declared schema."""
-    return spark.read.schema(schema).options(**CSV_EXPORT_OPTIONS).csv(path)
+    """Read an export folder back with its declared schema.
+
+    An unquoted empty field reads as null and a quoted one (``""``) as the
+    empty string, so both survive the round trip.
+    """
+    df = spark.read.schema(schema).options(**CSV_EXPORT_OPTIONS).option("emptyValue", _EMPTY_MARK).csv(path)
+    cols = []
+    for f in schema.fields:
+        c = F.col(f"`{f.name}`")
+        if isinstance(f.dataType, T.StringType):
+            c = F.when(c == _EMPTY_MARK, F.lit("")).otherwise(c).alias(f.name)
+        cols.append(c)
+    return df.select(*cols)
 
 
 def to_json_records(df: DataFrame, path: str | None = None) -> DataFrame:

@@ -40,11 +40,13 @@ def test_flight_csv_round_trip_keeps_text(spark, scratch):
 
 
 def test_export_round_trip(spark, scratch):
-    raw = cleaning.clean_flights(csv_rows(spark, {"origin_city": 'A "quoted", city'}, {"arr_delay": None}))
+    raw = cleaning.clean_flights(
+        csv_rows(spark, {"origin_city": 'A "quoted", city'}, {"arr_delay": None, "origin_city": ""}, {"dest_city": None})
+    )
     stg = cleaning.stage_flights(raw)
     fct = marts.fct_delays(stg, airlines(spark))
     status = sinks.export_csv(spark, {"stg_flights": stg, "fct_delays": fct}, scratch)
-    assert [tuple(r) for r in status.collect()] == [("stg_flights", "ok", 2), ("fct_delays", "ok", 1)]
+    assert [tuple(r) for r in status.collect()] == [("stg_flights", "ok", 3), ("fct_delays", "ok", 1)]
     assert _bag(sinks.read_csv_export(spark, f"{scratch}/stg_flights", stg.schema)) == _bag(stg)
     assert _bag(sinks.read_csv_export(spark, f"{scratch}/fct_delays", fct.schema)) == _bag(fct)
     text = "".join(open(os.path.join(scratch, "fct_delays", f)).read() for f in os.listdir(f"{scratch}/fct_delays") if f.endswith(".csv"))
