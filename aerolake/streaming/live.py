@@ -58,13 +58,17 @@ def start_stream_ingest(
     )
 
 
+LIVE_COUNT = "live_count"
+
+
 def start_live_count(stream: DataFrame, out_root: str, checkpoint: str, trigger: dict = DEFAULT_TRIGGER) -> StreamingQuery:
-    """Checkpointed running count of streamed rows, published after each micro-batch."""
+    """Checkpointed running count of streamed rows, published as ``live_count``."""
     counts = stream.agg(F.count(F.lit(1)).cast("long").alias("live_streamed_count"))
+    publisher = Publisher(out_root)
     return (
         counts.writeStream.outputMode("complete")
         .option("checkpointLocation", checkpoint)
-        .foreachBatch(Publisher(out_root))
+        .foreachBatch(lambda df, batch_id: publisher({LIVE_COUNT: df}, batch_id))
         .trigger(**trigger)
         .start()
     )
@@ -86,6 +90,8 @@ def start_stream_mart(
 ) -> StreamingQuery:
     """Keep ``mart`` equal to a batch build over history plus all arrivals.
 
+    Versions are published under ``out_root`` as table ``mart``.
+
     ``history_partials`` are the mart's partials over the history rows,
     computed once (see :func:`history_partials`) and stored, so a
     micro-batch costs one row per group, not a pass over history.
@@ -95,7 +101,7 @@ def start_stream_mart(
 
     def refresh(state: DataFrame, batch_id: int) -> None:
         merged = marts.merge_partials(state.unionByName(history_partials), marts.MART_KEYS[mart])
-        publisher(marts.finish(mart, merged, airlines, airports), batch_id)
+        publisher({mart: marts.finish(mart, merged, airlines, airports)}, batch_id)
 
     return (
         live.writeStream.outputMode("complete")
@@ -123,28 +129,28 @@ def start_stream_marts(
     history: DataFrame,
     airlines: DataFrame,
     airports: DataFrame,
-    out_roots: dict[str, str],
+    out_root: str,
     checkpoint: str,
     trigger: dict = DEFAULT_TRIGGER,
+    names: tuple[str, ...] = LIVE_MARTS,
 ) -> StreamingQuery:
-    """Keep all three marts current with one streaming query.
+    """Keep the marts ``names`` current with one streaming query.
 
     The stream is read once and reduced to the partials of every mart at
     once (grouping sets), so one state store holds all groups.  After each
     micro-batch the state is added to ``history`` (from
-    :func:`history_all_partials`), and each mart in ``out_roots`` is
-    finished and published.
+    :func:`history_all_partials`); the marts are finished and published
+    under ``out_root`` in one commit, so readers see them at the same batch.
     """
     live = marts.all_mart_partials(stage_flights(stream_rows_to_raw(stream)))
     keys = ["grouping_set", *marts.all_mart_keys()]
-    publishers = {m: Publisher(root) for m, root in out_roots.items()}
+    publisher = Publisher(out_root)
 
     def refresh(state: DataFrame, batch_id: int) -> None:
-        merged = marts.merge_partials(state.unionByName(history), keys)
-        merged = merged.persist()
+        merged = marts.merge_partials(state.unionByName(history), keys).persist()
         try:
-            for mart, publisher in publishers.items():
-                publisher(marts.finish(mart, marts.mart_partials_of(merged, mart), airlines, airports), batch_id)
+            finished = {m: marts.finish(m, marts.mart_partials_of(merged, m), airlines, airports) for m in names}
+            publisher(finished, batch_id)
         finally:
             merged.unpersist()
 

@@ -1,15 +1,18 @@
-"""Atomic publication of versions of a small result table.
-
-A version is written to a folder of its own, never overwritten; then one
-row naming it is appended to ``<root>/_commits``.  Readers take the newest
-committed version, so they never see a half-written table.  A replayed
-micro-batch whose version is already committed is skipped, which makes
+"""Atomic publication of versions of small result tables.
+
+Every version of a table is written to a folder of its own, never
+overwritten.  Then one commit naming the versions of all tables published
+together is appended to ``<root>/_commits``.  Readers take the newest
+commit, so they never see a half-written table, and tables published
+together (the marts of one micro-batch) are always read at the same batch.
+A replayed micro-batch whose commit exists is skipped, which makes
 publication idempotent across restarts.
 """
 
 from __future__ import annotations
 
 import uuid
+from collections.abc import Mapping
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -18,37 +21,47 @@ from pyspark.sql import types as T
 
 COMMITS = "_commits"
 _COMMIT_SCHEMA = T.StructType(
-    [T.StructField("batch_id", T.LongType(), False), T.StructField("path", T.StringType(), False)]
+    [
+        T.StructField("batch_id", T.LongType(), False),
+        T.StructField("table_name", T.StringType(), False),
+        T.StructField("path", T.StringType(), False),
+    ]
 )
 
 
-def latest_commit(spark: SparkSession, root: str) -> tuple[int, str] | None:
-    """(batch_id, path) of the newest committed version, or None."""
+def _commits(spark: SparkSession, root: str) -> DataFrame | None:
     try:
-        commits = spark.read.schema(_COMMIT_SCHEMA).parquet(f"{root}/{COMMITS}")
-        row = commits.orderBy(F.col("batch_id").desc()).limit(1).first()
+        return spark.read.schema(_COMMIT_SCHEMA).parquet(f"{root}/{COMMITS}")
     except AnalysisException:
         return None
-    return None if row is None else (int(row["batch_id"]), row["path"])
 
 
-def publish(df: DataFrame, root: str, batch_id: int, last_committed: int | None = None) -> bool:
-    """Write ``df`` as version ``batch_id`` under ``root``; False if already committed.
+def last_batch(spark: SparkSession, root: str) -> int | None:
+    """The newest committed batch id under ``root``, or None."""
+    commits = _commits(spark, root)
+    if commits is None:
+        return None
+    return commits.agg(F.max("batch_id")).first()[0]
+
+
+def publish(tables: Mapping[str, DataFrame], root: str, batch_id: int, last_committed: int | None = None) -> bool:
+    """Write ``tables`` as versions of batch ``batch_id``; False if already committed.
 
     ``last_committed`` is the newest committed batch id when the caller
     already knows it (a running stream does); otherwise the log is read.
     """
-    spark = df.sparkSession
+    spark = next(iter(tables.values())).sparkSession
     if last_committed is None:
-        last = latest_commit(spark, root)
-        last_committed = None if last is None else last[0]
+        last_committed = last_batch(spark, root)
     if last_committed is not None and batch_id <= last_committed:
         return False
-    path = f"{root}/version-{batch_id:012d}-{uuid.uuid4().hex[:8]}"
-    df.write.mode("errorifexists").parquet(path)
-    spark.createDataFrame([(int(batch_id), path)], _COMMIT_SCHEMA).coalesce(1).write.mode("append").parquet(
-        f"{root}/{COMMITS}"
-    )
+    tag = uuid.uuid4().hex[:8]
+    rows = []
+    for name, df in tables.items():
+        path = f"{root}/{name}/version-{batch_id:012d}-{tag}"
+        df.write.mode("errorifexists").parquet(path)
+        rows.append((int(batch_id), name, path))
+    spark.createDataFrame(rows, _COMMIT_SCHEMA).coalesce(1).write.mode("append").parquet(f"{root}/{COMMITS}")
     return True
 
 
@@ -64,20 +77,22 @@ class Publisher:
         self._last: int | None = None
         self._loaded = False
 
-    def __call__(self, df: DataFrame, batch_id: int) -> bool:
+    def __call__(self, tables: Mapping[str, DataFrame], batch_id: int) -> bool:
         if not self._loaded:
-            last = latest_commit(df.sparkSession, self.root)
-            self._last = None if last is None else last[0]
+            self._last = last_batch(next(iter(tables.values())).sparkSession, self.root)
             self._loaded = True
-        done = publish(df, self.root, batch_id, last_committed=-1 if self._last is None else self._last)
+        done = publish(tables, self.root, batch_id, last_committed=-1 if self._last is None else self._last)
         if done:
             self._last = batch_id
         return done
 
 
-def read_published(spark: SparkSession, root: str) -> DataFrame:
-    """The newest committed version under ``root``."""
-    last = latest_commit(spark, root)
-    if last is None:
-        raise FileNotFoundError(f"nothing has been published under {root}")
-    return spark.read.parquet(last[1])
+def read_published(spark: SparkSession, root: str, table: str) -> DataFrame:
+    """The newest committed version of ``table`` under ``root``."""
+    commits = _commits(spark, root)
+    row = None
+    if commits is not None:
+        row = commits.where(F.col("table_name") == table).orderBy(F.col("batch_id").desc()).limit(1).first()
+    if row is None:
+        raise FileNotFoundError(f"nothing has been published as {table} under {root}")
+    return spark.read.parquet(row["path"])

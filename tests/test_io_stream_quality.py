@@ -178,18 +178,20 @@ def test_stream_marts_equal_batch_across_restart(spark, scratch):
         "mart_congestion": marts.congestion(stg),
     }
     for m, df in expected.items():
-        assert _bag(read_published(spark, f"{work}/out/{m}")) == _bag(df), m
+        assert _bag(read_published(spark, f"{work}/out/{m}", m)) == _bag(df), m
     assert _bag(spark.read.parquet(f"{work}/fact")) == _bag(arrivals)
-    assert read_published(spark, f"{work}/count").first().live_streamed_count == 4
+    assert read_published(spark, f"{work}/count", live.LIVE_COUNT).first().live_streamed_count == 4
 
 
 def test_replayed_batch_is_not_published_twice(spark, scratch):
     root = os.path.join(scratch, "pub")
-    assert publish(spark.range(2), root, 0)
-    assert not publish(spark.range(5), root, 0)
-    assert read_published(spark, root).count() == 2
-    assert publish(spark.range(3), root, 1)
-    assert read_published(spark, root).count() == 3
+    assert publish({"t": spark.range(2), "u": spark.range(1)}, root, 0)
+    assert not publish({"t": spark.range(5)}, root, 0)
+    assert read_published(spark, root, "t").count() == 2
+    assert publish({"t": spark.range(3), "u": spark.range(4)}, root, 1)
+    assert (read_published(spark, root, "t").count(), read_published(spark, root, "u").count()) == (3, 4)
+    with pytest.raises(FileNotFoundError):
+        read_published(spark, root, "missing")
 
 
 def _plan(df) -> str:
@@ -223,11 +225,11 @@ def test_one_query_keeps_all_marts_equal_to_batch(spark, scratch):
     later = [_stream_row(now, dt.date(2024, 1, 2), 90, "JFK"), _stream_row(now, dt.date(2025, 8, 31), None)]
     hist = live.history_all_partials(history, f"{work}/hist")
     dims = (airlines(spark), airports(spark))
-    roots = {m: f"{work}/out/{m}" for m in live.LIVE_MARTS}
+    root = f"{work}/out"
 
     def run():
         stream = live.read_flight_stream(spark, source, max_files_per_trigger=1)
-        live.start_stream_marts(stream, hist, *dims, roots, f"{work}/ck", live.AVAILABLE_NOW).awaitTermination()
+        live.start_stream_marts(stream, hist, *dims, root, f"{work}/ck", live.AVAILABLE_NOW).awaitTermination()
 
     _write_stream_file(spark, first, source)
     run()
@@ -237,4 +239,4 @@ def test_one_query_keeps_all_marts_equal_to_batch(spark, scratch):
     stg = cleaning.stage_flights(cleaning.combine_flights(history, arrivals))
     for m in live.LIVE_MARTS:
         expected = marts.finish(m, marts.partials(stg, m), *dims)
-        assert _bag(read_published(spark, roots[m])) == _bag(expected), m
+        assert _bag(read_published(spark, root, m)) == _bag(expected), m
