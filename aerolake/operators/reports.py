@@ -124,8 +124,11 @@ def with_cause_shares(carriers: DataFrame) -> DataFrame:
     )
 
 
-def carrier_delay_json(carriers: DataFrame) -> DataFrame:
-    """One JSON object per airline, cause shares nested under ``delay_breakdown``."""
+def carrier_delay_json(carriers: DataFrame, path: str | None = None) -> DataFrame:
+    """One JSON object per airline, cause shares nested under ``delay_breakdown``.
+
+    With ``path`` the records are also written there as JSON Lines.
+    """
     shares = with_cause_shares(carriers)
     breakdown = F.struct(*[c(f"{x}_pct").alias(label) for x, label in zip(schemas.CAUSES, CAUSE_LABELS)])
     record = F.struct(
@@ -134,11 +137,14 @@ def carrier_delay_json(carriers: DataFrame) -> DataFrame:
         "avg_delay",
         breakdown.alias("delay_breakdown"),
     )
-    return (
+    out = (
         shares.select("airline_name", "flights", F.to_json(record, {"ignoreNullFields": "false"}).alias("record"))
         .orderBy(c("flights").desc(), c("airline_name").asc_nulls_last())
         .drop("flights")
     )
+    if path is not None:
+        out.select("record").write.mode("overwrite").text(path)
+    return out
 
 
 def top_carriers(carriers: DataFrame, k: int = 7) -> DataFrame:

@@ -56,18 +56,24 @@ def clean_flight_csv(spark: SparkSession, csv_path: str, out_path: str, partitio
 
 
 def load_feed_warehouse(
-    spark: SparkSession, feed_json: str, history: DataFrame, wh: Warehouse, multi_line: bool = True
+    spark: SparkSession,
+    feed_json: str,
+    history: DataFrame,
+    wh: Warehouse,
+    multi_line: bool = True,
+    partition_by: list[str] | None = None,
 ) -> tuple[DataFrame, int]:
     """Store raw_flights = self-routes repaired over feed rows plus history rows.
 
     The feed rows, the appended history and the repair form one lazy plan
     written once, so the table is never rewritten in place.  History causes
     are not back-filled: their zero carrier shares are real.  A missing
-    feed path fails the job.  Returns the stored table and its row count.
+    feed path fails the job.  ``partition_by=["flight_date"]`` lays a large
+    table out for date pruning.  Returns the stored table and its row count.
     """
     feed = cleaning.flatten_feed(files.read_feed_json(spark, feed_json, multi_line))
     raw = cleaning.repair_self_routes(cleaning.combine_flights(feed, history))
-    rows = sinks.materialize_table(raw, "raw_flights", wh.path("raw_flights"))
+    rows = sinks.materialize_table(raw, "raw_flights", wh.path("raw_flights"), partition_by=partition_by)
     log.info("stored %d rows in raw_flights", rows)
     return spark.table("raw_flights"), rows
 
@@ -114,6 +120,7 @@ def refresh_warehouse(
     wh: Warehouse,
     export_dir: str | None = None,
     fail_on_check: bool = False,
+    raw_partition_by: list[str] | None = None,
 ) -> DataFrame:
     """Rebuild everything in one run and report the stored tables' sizes.
 
@@ -124,7 +131,7 @@ def refresh_warehouse(
     """
     dims = load_dimensions(spark, inputs.airlines_csv, inputs.airports_csv, wh)
     history = cleaning.clean_flights(files.read_flights_csv(spark, inputs.history_csv))
-    raw, _ = load_feed_warehouse(spark, inputs.feed_json, history, wh, inputs.feed_multi_line)
+    raw, _ = load_feed_warehouse(spark, inputs.feed_json, history, wh, inputs.feed_multi_line, raw_partition_by)
     tables = {"raw_flights": raw, **build_marts(raw, dims["airlines"], dims["airports"], wh), **dims}
     quality.enforce(quality.quality_report(tables), fail=fail_on_check)
     if export_dir is not None:

@@ -71,10 +71,14 @@ def test_json_records_keep_nulls_and_text(spark, scratch):
     assert written == [rec]
 
 
-def test_carrier_json_nests_the_cause_shares(spark):
+def test_carrier_json_nests_the_cause_shares(spark, scratch):
     stg = cleaning.stage_flights(raw_rows(spark, {"arr_delay": 40, "carrier_delay": 10, "weather_delay": 30}))
     carriers = reports.delays_by_carrier(marts.fct_delays(stg, airlines(spark)))
     rec = json.loads(reports.carrier_delay_json(carriers).first().record)
+    out = os.path.join(scratch, "carriers")
+    reports.carrier_delay_json(carriers, out)
+    lines = [json.loads(line) for f in os.listdir(out) if f.startswith("part-") for line in open(os.path.join(out, f))]
+    assert lines == [rec]
     assert rec == {
         "carrier": "Alpha Air",
         "flights": 1,

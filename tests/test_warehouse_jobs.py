@@ -57,6 +57,14 @@ def test_refresh_builds_checks_and_exports(spark, scratch):
         warehouse.refresh_warehouse(spark, inputs, wh, fail_on_check=True)
 
 
+def test_partitioned_raw_flights(spark, scratch):
+    inputs = _land(spark, f"{scratch}/in")
+    wh = warehouse.Warehouse(f"{scratch}/wh")
+    counts = {r.table_name: r.row_count for r in warehouse.refresh_warehouse(spark, inputs, wh, raw_partition_by=["flight_date"]).collect()}
+    assert counts["raw_flights"] == 6
+    assert any(p.startswith("flight_date=") for p in os.listdir(wh.path("raw_flights")))
+
+
 def test_missing_feed_fails_the_load(spark, scratch):
     inputs = _land(spark, f"{scratch}/in")
     broken = warehouse.WarehouseInputs(f"{scratch}/in/nowhere", inputs.history_csv, inputs.airlines_csv, inputs.airports_csv)
