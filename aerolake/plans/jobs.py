@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from aerolake.functions.clock import iso_clock, iso_wall_clock, pad_hhmm
 from aerolake.operators import cleaning, marts, quality, reports
+from aerolake.plans import warehouse
 from aerolake.plans.folders import application_folder
 from aerolake.sources import files, sinks
 
@@ -307,10 +308,7 @@ def table_counts(spark: SparkSession, d: str) -> DataFrame:
 
 def build_marts(spark: SparkSession, d: str) -> DataFrame:
     """Stage the cleaned history and store the three marts; report their sizes."""
-    from aerolake.plans.warehouse import Warehouse
-    from aerolake.plans import warehouse
-
-    wh = Warehouse(application_folder(spark, "warehouse"))
+    wh = warehouse.Warehouse(application_folder(spark, "warehouse"))
     airlines, airports = table(spark, d, "airlines"), table(spark, d, "airports")
     built = warehouse.build_marts(history(spark, d), airlines, airports, wh)
     return quality.table_counts(built)
