@@ -96,3 +96,15 @@ def test_retries_then_gives_up(spark):
     calls.clear()
     with pytest.raises(RuntimeError):
         warehouse.with_retries(lambda: (_ for _ in ()).throw(RuntimeError("down")), retries=1, wait_seconds=0)
+
+
+def test_command_line_runs_the_refresh_and_daily_jobs(spark, scratch):
+    from aerolake.__main__ import main
+
+    inputs = _land(spark, f"{scratch}/in")
+    args = ["--history", inputs.history_csv, "--airlines", inputs.airlines_csv, "--airports", inputs.airports_csv]
+    assert main(["refresh", "--feed", inputs.feed_json, *args, "--warehouse", f"{scratch}/wh", "--export", f"{scratch}/out"]) == 0
+    assert spark.table("raw_flights").count() == 6
+    assert os.path.isdir(f"{scratch}/out/fct_delays")
+    assert main(["daily", *args, "--cleaned", f"{scratch}/clean", "--warehouse", f"{scratch}/wh2"]) == 0
+    assert spark.read.parquet(f"{scratch}/clean").count() == 4
