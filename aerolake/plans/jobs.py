@@ -3,8 +3,9 @@
 Each job takes ``(spark, tables_dir)``, where ``tables_dir`` holds
 ``flight_records``, ``feed_records``, ``feed_pages``, ``flight_stream``,
 ``airlines`` and ``airports`` as ``<name>.parquet``, and returns the
-report as a lazy DataFrame.  Jobs that store tables write them under the
-application's folder in the cluster's shared checkpoint folder.
+report as a lazy DataFrame.  Jobs that store tables write each result to a
+new folder under the application's folder in the cluster's shared
+checkpoint folder.
 
 History rows are the cleaned flight records (causes filled, clocks padded,
 timestamps built); staged rows are those renamed and typed.
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 from aerolake.functions.clock import iso_clock, iso_wall_clock, pad_hhmm
 from aerolake.operators import cleaning, marts, quality, reports
 from aerolake.plans import warehouse
-from aerolake.plans.folders import application_folder
+from aerolake.plans.folders import fresh_folder
 from aerolake.sources import files, sinks
 
 SOURCE_TABLES = ("flight_records", "feed_records", "feed_pages", "flight_stream", "airlines", "airports")
@@ -43,8 +44,14 @@ def staged(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _store(df: DataFrame, name: str) -> DataFrame:
+    """Store ``df`` as table ``name`` in a new folder and return the stored table.
+
+    Each call writes a folder of its own, so a result returned earlier is
+    never overwritten while it is still being read; the table name moves
+    to the newest version.
+    """
     spark = df.sparkSession
-    sinks.materialize_table(df, name, application_folder(spark, "warehouse", name))
+    sinks.materialize_table(df, name, fresh_folder(spark, "warehouse", name))
     return spark.table(name)
 
 
@@ -68,6 +75,7 @@ def _feed(spark: SparkSession, d: str) -> DataFrame:
 
 
 def normalize_carrier(spark: SparkSession, d: str) -> DataFrame:
+    """Carrier code of each feed record: airline code, else airline name, else UA; two upper-case characters."""
     feed = _feed(spark, d)
     return feed.select(
         F.col("airline.name").alias("airline_name"),
@@ -77,6 +85,7 @@ def normalize_carrier(spark: SparkSession, d: str) -> DataFrame:
 
 
 def split_schedule(spark: SparkSession, d: str) -> DataFrame:
+    """HHMM clock and wall-clock timestamp of each feed record's scheduled departure and arrival."""
     dep, arr = F.col("departure.scheduled"), F.col("arrival.scheduled")
     return _feed(spark, d).select(
         dep.alias("dep_scheduled"),
@@ -89,6 +98,7 @@ def split_schedule(spark: SparkSession, d: str) -> DataFrame:
 
 
 def default_delays(spark: SparkSession, d: str) -> DataFrame:
+    """Feed delay texts as whole minutes (truncated toward zero; 0 when missing or unreadable)."""
     dep, arr = F.col("departure.delay"), F.col("arrival.delay")
     return _feed(spark, d).select(
         dep.alias("dep_delay_text"),
@@ -99,6 +109,7 @@ def default_delays(spark: SparkSession, d: str) -> DataFrame:
 
 
 def status_flags(spark: SparkSession, d: str) -> DataFrame:
+    """Cancelled and diverted flags from each feed record's exact status text."""
     s = F.col("flight_status")
     return _feed(spark, d).select(
         s, cleaning.status_flag(s, "cancelled").alias("cancelled"), cleaning.status_flag(s, "diverted").alias("diverted")
@@ -106,15 +117,18 @@ def status_flags(spark: SparkSession, d: str) -> DataFrame:
 
 
 def flatten_feed(spark: SparkSession, d: str) -> DataFrame:
+    """Feed records flattened into raw_flights rows, with the feed's defaults and attributed causes."""
     return cleaning.flatten_feed(_feed(spark, d))
 
 
 def read_feed_pages(spark: SparkSession, d: str) -> DataFrame:
+    """Records of the landed API pages, loading only pulls whose pages all succeeded."""
     records, _failures = files.read_feed_pages(spark, f"{d.rstrip('/')}/feed_pages.parquet")
     return records
 
 
 def combine_flights(spark: SparkSession, d: str) -> DataFrame:
+    """Flattened feed rows and cleaned history rows in one raw_flights bag (no deduplication)."""
     return cleaning.combine_flights(cleaning.flatten_feed(_feed(spark, d)), history(spark, d))
 
 
@@ -122,6 +136,7 @@ def combine_flights(spark: SparkSession, d: str) -> DataFrame:
 
 
 def pad_clock_times(spark: SparkSession, d: str) -> DataFrame:
+    """Raw and zero-padded departure and arrival clock times of each flight row."""
     fr = table(spark, d, "flight_records")
     return fr.select(
         F.col("dep_time").alias("dep_time_raw"),
@@ -132,35 +147,42 @@ def pad_clock_times(spark: SparkSession, d: str) -> DataFrame:
 
 
 def build_timestamps(spark: SparkSession, d: str) -> DataFrame:
+    """Wall-clock departure and arrival timestamps of each flight row, on its flight date."""
     fr = table(spark, d, "flight_records").select("flight_date", "dep_time", "arr_time")
     return cleaning.build_timestamps(fr)
 
 
 def attribute_delay(spark: SparkSession, d: str) -> DataFrame:
+    """Cause minutes of each live arrival, split from its arrival delay by fixed shares."""
     stream = table(spark, d, "flight_stream").select("arr_delay")
     out = cleaning.attribute_delay(stream)
     return out.select("arr_delay", "carrier_delay", "weather_delay", "nas_delay", "security_delay", "late_aircraft_delay")
 
 
 def backfill_delay_causes(spark: SparkSession, d: str) -> DataFrame:
+    """Cleaned history with rounded fixed-share causes filled in on late rows whose carrier share is 0."""
     return cleaning.backfill_delay_causes(history(spark, d))
 
 
 def repair_self_routes(spark: SparkSession, d: str) -> DataFrame:
+    """Cleaned history with the destination of every self-route replaced."""
     return cleaning.repair_self_routes(history(spark, d))
 
 
 def stage_flights(spark: SparkSession, d: str) -> DataFrame:
+    """Staged flights (stg_flights), also exposed as that view."""
     return sinks.register_view(staged(spark, d), "stg_flights")
 
 
 def time_buckets(spark: SparkSession, d: str) -> DataFrame:
+    """Departure hour, weekday name and Sunday-based weekday number of each staged flight."""
     return marts.time_buckets(staged(spark, d)).select(
         "flight_date", "scheduled_dep_time", "dep_hour", "day_of_week", "day_of_week_num"
     )
 
 
 def operated_flights(spark: SparkSession, d: str) -> DataFrame:
+    """Staged flights that operated: cancelled ones dropped, diverted ones kept."""
     return marts.operated_flights(staged(spark, d))
 
 
@@ -168,22 +190,27 @@ def operated_flights(spark: SparkSession, d: str) -> DataFrame:
 
 
 def fct_delays(spark: SparkSession, d: str) -> DataFrame:
+    """Daily carrier punctuality mart, stored as table fct_delays."""
     return _store(_fct(spark, d), "fct_delays")
 
 
 def route_performance(spark: SparkSession, d: str) -> DataFrame:
+    """Directed route mart with airport attributes, stored as table mart_route_performance."""
     return _store(_routes(spark, d), "mart_route_performance")
 
 
 def congestion(spark: SparkSession, d: str) -> DataFrame:
+    """Hour-by-weekday congestion mart of operated flights, stored as table mart_congestion."""
     return _store(_cong(spark, d), "mart_congestion")
 
 
 def with_airline(spark: SparkSession, d: str) -> DataFrame:
+    """Staged flights with their airline's display name."""
     return marts.with_airline(staged(spark, d), table(spark, d, "airlines"))
 
 
 def with_airports(spark: SparkSession, d: str) -> DataFrame:
+    """Staged flights with both airports' name, city, state and coordinates."""
     stg = staged(spark, d).select("flight_date", "carrier_code", "flight_number", "origin_airport", "dest_airport")
     out = marts.with_airports(stg, table(spark, d, "airports"))
     ends = [f"{e}_{a}" for e in ("origin", "dest") for a in ("airport_name", "city", "state", "latitude", "longitude")]
@@ -191,6 +218,7 @@ def with_airports(spark: SparkSession, d: str) -> DataFrame:
 
 
 def flight_star(spark: SparkSession, d: str) -> DataFrame:
+    """Flight-grain BI extract: staged flights, origin airport attributes, airline name."""
     return marts.flight_star(staged(spark, d), table(spark, d, "airports"), table(spark, d, "airlines"))
 
 
@@ -198,38 +226,47 @@ def flight_star(spark: SparkSession, d: str) -> DataFrame:
 
 
 def airline_delay_ranking(spark: SparkSession, d: str) -> DataFrame:
+    """Airlines by flight-weighted mean arrival delay, worst first."""
     return reports.airline_delay_ranking(staged(spark, d), table(spark, d, "airlines"))
 
 
 def hub_drilldown(spark: SparkSession, d: str, hubs=DEFAULT_HUBS) -> DataFrame:
+    """Airline delay ranking over flights departing from the hub airports."""
     return reports.hub_drilldown(staged(spark, d), table(spark, d, "airlines"), hubs)
 
 
 def cause_share_long(spark: SparkSession, d: str) -> DataFrame:
+    """Per airline and cause: delay minutes and share of the airline's cause total."""
     return reports.cause_share_long(staged(spark, d), table(spark, d, "airlines"))
 
 
 def hub_cause_share(spark: SparkSession, d: str, hubs=DEFAULT_HUBS) -> DataFrame:
+    """Cause shares per airline over flights departing from the hub airports."""
     return reports.hub_cause_share(staged(spark, d), table(spark, d, "airlines"), hubs)
 
 
 def network_summary(spark: SparkSession, d: str) -> DataFrame:
+    """One row of network KPIs from the daily carrier mart."""
     return reports.network_summary(_fct(spark, d))
 
 
 def delays_by_carrier(spark: SparkSession, d: str) -> DataFrame:
+    """Daily carrier mart rolled up by airline, busiest first."""
     return reports.delays_by_carrier(_fct(spark, d))
 
 
 def cause_breakdown(spark: SparkSession, d: str) -> DataFrame:
+    """Each airline's delay causes as percentages of its cause total."""
     return reports.cause_breakdown(reports.delays_by_carrier(_fct(spark, d)))
 
 
 def carrier_delay_json(spark: SparkSession, d: str) -> DataFrame:
+    """One JSON object per airline with nested cause shares, as the carrier API serves it."""
     return reports.carrier_delay_json(reports.delays_by_carrier(_fct(spark, d)))
 
 
 def top_carriers(spark: SparkSession, d: str, k: int = 7) -> DataFrame:
+    """The k busiest airlines with mean delay and cause shares, for the carrier charts."""
     return reports.top_carriers(reports.delays_by_carrier(_fct(spark, d)), k)
 
 
@@ -237,50 +274,62 @@ def top_carriers(spark: SparkSession, d: str, k: int = 7) -> DataFrame:
 
 
 def route_report(spark: SparkSession, d: str) -> DataFrame:
+    """Route mart rows in route-API shape: label and display defaults."""
     return reports.route_report(_routes(spark, d))
 
 
 def top_routes(spark: SparkSession, d: str, k: int = 25) -> DataFrame:
+    """The k busiest directed routes in route-API shape."""
     return reports.top_routes(_routes(spark, d), k)
 
 
 def to_json_records(spark: SparkSession, d: str) -> DataFrame:
+    """The busiest routes as one JSON object per row, null fields kept."""
     return sinks.to_json_records(top_routes(spark, d))
 
 
 def regional_kpis(spark: SparkSession, d: str, region: str = reports.ALL_REGIONS) -> DataFrame:
+    """Flight-weighted KPIs over every route touching the region."""
     return reports.regional_kpis(reports.route_report(_routes(spark, d)), region)
 
 
 def on_time_band(spark: SparkSession, d: str) -> DataFrame:
+    """Each route's on-time band (poor, warning, good) for map colouring."""
     return reports.on_time_band(reports.route_report(_routes(spark, d)))
 
 
 def route_weight(spark: SparkSession, d: str) -> DataFrame:
+    """Each route's line weight on the route map."""
     return reports.route_weight(reports.route_report(_routes(spark, d)))
 
 
 def filter_region(spark: SparkSession, d: str, region: str = "EU") -> DataFrame:
+    """Routes with either end in the region."""
     return reports.filter_region(reports.route_report(_routes(spark, d)), region)
 
 
 def search_routes(spark: SparkSession, d: str, text: str = "la", region: str = "NA") -> DataFrame:
+    """Routes of the region whose codes or cities contain the text."""
     return reports.search_routes(reports.route_report(_routes(spark, d)), text, region)
 
 
 def mappable_routes(spark: SparkSession, d: str) -> DataFrame:
+    """Routes with all four coordinates, with traffic and on-time band."""
     return reports.mappable_routes(_routes(spark, d))
 
 
 def airport_nodes(spark: SparkSession, d: str) -> DataFrame:
+    """Distinct route ends that have coordinates, for map pins."""
     return reports.airport_nodes(_routes(spark, d))
 
 
 def route_dashboard(spark: SparkSession, d: str, region: str = reports.ALL_REGIONS) -> DataFrame:
+    """Dashboard headline KPIs over the busiest 25 routes touching the region."""
     return reports.route_dashboard(_routes(spark, d), region)
 
 
 def route_map_layers(spark: SparkSession, d: str, region: str = reports.ALL_REGIONS) -> DataFrame:
+    """Drawable busiest routes of the region with colour band and line weight."""
     return reports.route_map_layers(_routes(spark, d), region)
 
 
@@ -288,10 +337,12 @@ def route_map_layers(spark: SparkSession, d: str, region: str = reports.ALL_REGI
 
 
 def congestion_grid(spark: SparkSession, d: str) -> DataFrame:
+    """Congestion cells with zero defaults, ordered by weekday then hour."""
     return reports.congestion_grid(_cong(spark, d))
 
 
 def hourly_profile(spark: SparkSession, d: str) -> DataFrame:
+    """24 hourly rows of operated traffic and mean weekday delay rate."""
     return reports.hourly_profile(spark, _cong(spark, d))
 
 
@@ -299,16 +350,18 @@ def hourly_profile(spark: SparkSession, d: str) -> DataFrame:
 
 
 def null_violations(spark: SparkSession, d: str, column: str = "carrier_code") -> DataFrame:
+    """Staged flights failing the not-null check on ``column``."""
     return quality.null_violations(staged(spark, d), column)
 
 
 def table_counts(spark: SparkSession, d: str) -> DataFrame:
+    """Row count of each source table."""
     return quality.table_counts({t: table(spark, d, t) for t in SOURCE_TABLES})
 
 
 def build_marts(spark: SparkSession, d: str) -> DataFrame:
     """Stage the cleaned history and store the three marts; report their sizes."""
-    wh = warehouse.Warehouse(application_folder(spark, "warehouse"))
+    wh = warehouse.Warehouse(fresh_folder(spark, "warehouse"))
     airlines, airports = table(spark, d, "airlines"), table(spark, d, "airports")
     built = warehouse.build_marts(history(spark, d), airlines, airports, wh)
     return quality.table_counts(built)
