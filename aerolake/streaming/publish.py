@@ -1,16 +1,27 @@
-"""Atomic publication of versions of small result tables.
+"""Atomic publication of versions of small result tables, in bounded space.
+
+A publisher (one per running stream) owns a run folder for each table and
+a commit file under ``<root>/_commits/<run>``.  For each micro-batch it
+writes every table to a slot of a ring of ``keep`` slots in its own run
+folder, then replaces its commit file with one row per table naming the
+batch and the slot.  Readers take the newest commit over all runs:
+
+* they never see a half-written table, because a commit names a slot only
+  after the slot is fully written, and the slot being rewritten is never
+  the committed one;
+* tables published together (the marts of one micro-batch) are always read
+  at the same batch;
+* space stays bounded: ``keep`` versions per table and one commit file per
+  run, however long the stream runs.  A publisher overwrites only folders
+  it created itself during the same run.
 
-Every version of a table is written to a folder of its own, never
-overwritten.  Then one commit naming the versions of all tables published
-together is appended to ``<root>/_commits``.  Readers take the newest
-commit, so they never see a half-written table, and tables published
-together (the marts of one micro-batch) are always read at the same batch.
 A replayed micro-batch whose commit exists is skipped, which makes
 publication idempotent across restarts.
 """
 
 from __future__ import annotations
 
+import time
 import uuid
 from collections.abc import Mapping
 
@@ -20,6 +31,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 COMMITS = "_commits"
+DEFAULT_KEEP = 30
 _COMMIT_SCHEMA = T.StructType(
     [
         T.StructField("batch_id", T.LongType(), False),
@@ -31,7 +43,12 @@ _COMMIT_SCHEMA = T.StructType(
 
 def _commits(spark: SparkSession, root: str) -> DataFrame | None:
     try:
-        return spark.read.schema(_COMMIT_SCHEMA).parquet(f"{root}/{COMMITS}")
+        return (
+            spark.read.schema(_COMMIT_SCHEMA)
+            .option("recursiveFileLookup", "true")
+            .option("ignoreMissingFiles", "true")
+            .parquet(f"{root}/{COMMITS}")
+        )
     except AnalysisException:
         return None
 
@@ -44,47 +61,46 @@ def last_batch(spark: SparkSession, root: str) -> int | None:
     return commits.agg(F.max("batch_id")).first()[0]
 
 
-def publish(tables: Mapping[str, DataFrame], root: str, batch_id: int, last_committed: int | None = None) -> bool:
-    """Write ``tables`` as versions of batch ``batch_id``; False if already committed.
-
-    ``last_committed`` is the newest committed batch id when the caller
-    already knows it (a running stream does); otherwise the log is read.
-    """
-    spark = next(iter(tables.values())).sparkSession
-    if last_committed is None:
-        last_committed = last_batch(spark, root)
-    if last_committed is not None and batch_id <= last_committed:
-        return False
-    tag = uuid.uuid4().hex[:8]
-    rows = []
-    for name, df in tables.items():
-        path = f"{root}/{name}/version-{batch_id:012d}-{tag}"
-        df.write.mode("errorifexists").parquet(path)
-        rows.append((int(batch_id), name, path))
-    spark.createDataFrame(rows, _COMMIT_SCHEMA).coalesce(1).write.mode("append").parquet(f"{root}/{COMMITS}")
-    return True
-
-
 class Publisher:
-    """Publishes the micro-batches of one stream under ``root``.
+    """Publishes the micro-batches of one stream run under ``root``.
 
     The commit log is read once, when the first batch arrives (for example
-    after a restart); later batches use the id kept in memory.
+    after a restart); later batches use the id kept in memory.  ``keep``
+    bounds the versions kept per table; a reader must finish reading a
+    version within ``keep`` micro-batches.
     """
 
-    def __init__(self, root: str):
+    def __init__(self, root: str, keep: int = DEFAULT_KEEP):
+        if keep < 2:
+            raise ValueError("keep must be at least 2")
         self.root = root
+        self.keep = keep
+        self.run = f"run-{time.strftime('%Y%m%dT%H%M%S')}-{uuid.uuid4().hex[:8]}"
         self._last: int | None = None
         self._loaded = False
 
     def __call__(self, tables: Mapping[str, DataFrame], batch_id: int) -> bool:
+        spark = next(iter(tables.values())).sparkSession
         if not self._loaded:
-            self._last = last_batch(next(iter(tables.values())).sparkSession, self.root)
+            self._last = last_batch(spark, self.root)
             self._loaded = True
-        done = publish(tables, self.root, batch_id, last_committed=-1 if self._last is None else self._last)
-        if done:
-            self._last = batch_id
-        return done
+        if self._last is not None and batch_id <= self._last:
+            return False
+        slot = f"slot-{batch_id % self.keep:04d}"
+        rows = []
+        for name, df in tables.items():
+            path = f"{self.root}/{name}/{self.run}/{slot}"
+            df.write.mode("overwrite").parquet(path)  # this run's own slot, last used keep batches ago
+            rows.append((int(batch_id), name, path))
+        commit = spark.createDataFrame(rows, _COMMIT_SCHEMA).coalesce(1)
+        commit.write.mode("overwrite").parquet(f"{self.root}/{COMMITS}/{self.run}")
+        self._last = batch_id
+        return True
+
+
+def publish(tables: Mapping[str, DataFrame], root: str, batch_id: int) -> bool:
+    """Publish ``tables`` once as batch ``batch_id``; False if already committed."""
+    return Publisher(root)(tables, batch_id)
 
 
 def read_published(spark: SparkSession, root: str, table: str) -> DataFrame:

@@ -183,6 +183,22 @@ def test_stream_marts_equal_batch_across_restart(spark, scratch):
     assert read_published(spark, f"{work}/count", live.LIVE_COUNT).first().live_streamed_count == 4
 
 
+def test_ring_of_versions_stays_bounded(spark, scratch):
+    from aerolake.streaming.publish import Publisher
+
+    root = os.path.join(scratch, "ring")
+    pub = Publisher(root, keep=3)
+    for b in range(7):
+        assert pub({"t": spark.range(b + 1)}, b)
+        assert read_published(spark, root, "t").count() == b + 1
+    assert len(os.listdir(os.path.join(root, "t", pub.run))) == 3
+    assert len(os.listdir(os.path.join(root, "_commits"))) == 1
+    again = Publisher(root, keep=3)
+    assert not again({"t": spark.range(100)}, 6)
+    assert again({"t": spark.range(8)}, 7)
+    assert read_published(spark, root, "t").count() == 8
+
+
 def test_replayed_batch_is_not_published_twice(spark, scratch):
     root = os.path.join(scratch, "pub")
     assert publish({"t": spark.range(2), "u": spark.range(1)}, root, 0)
