@@ -9,8 +9,9 @@ from __future__ import annotations
 import logging
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 log = logging.getLogger(__name__)
 
@@ -60,6 +61,40 @@ def quality_report(
     )
 
 
+REPORT_SCHEMA = T.StructType(
+    [
+        T.StructField("table_name", T.StringType(), False),
+        T.StructField("column_name", T.StringType(), False),
+        T.StructField("failures", T.LongType(), False),
+        T.StructField("should_warn", T.BooleanType(), False),
+        T.StructField("should_error", T.BooleanType(), False),
+    ]
+)
+
+
+def run_checks(
+    tables: Mapping[str, DataFrame],
+    rules: Mapping[str, Sequence[str]] = DEFAULT_RULES,
+    fail: bool = False,
+) -> DataFrame:
+    """Run the rules once, warn (or with ``fail`` raise) on failures, return the report.
+
+    The report has one row per rule, so it is collected once and returned
+    as a small DataFrame of those rows; the tables are not scanned again.
+    """
+    rows = [tuple(r) for r in quality_report(tables, rules).collect()]
+    report = next(iter(tables.values())).sparkSession.createDataFrame(rows, REPORT_SCHEMA)
+    _warn_or_fail([(t, col, n) for t, col, n, _, _ in rows if n > 0], fail)
+    return report
+
+
+def _warn_or_fail(failing: list[tuple[str, str, int]], fail: bool) -> None:
+    for table, column, n in failing:
+        log.warning("not-null check failed: %s.%s has %d null values", table, column, n)
+    if failing and fail:
+        raise QualityCheckFailed(f"{len(failing)} not-null checks failed: {failing}")
+
+
 def enforce(report: DataFrame, fail: bool = False) -> list[tuple[str, str, int]]:
     """Warn about failing rules; with ``fail`` raise instead.
 
@@ -70,13 +105,20 @@ def enforce(report: DataFrame, fail: bool = False) -> list[tuple[str, str, int]]
         (r["table_name"], r["column_name"], int(r["failures"]))
         for r in report.where(F.col("failures") > 0).collect()
     ]
-    for table, column, n in failing:
-        log.warning("not-null check failed: %s.%s has %d null values", table, column, n)
-    if failing and fail:
-        raise QualityCheckFailed(f"{len(failing)} not-null checks failed: {failing}")
+    _warn_or_fail(failing, fail)
     return failing
 
 
+COUNTS_SCHEMA = T.StructType(
+    [T.StructField("table_name", T.StringType(), False), T.StructField("row_count", T.LongType(), False)]
+)
+
+
+def counts_frame(spark: SparkSession, counts: Mapping[str, int]) -> DataFrame:
+    """(table_name, row_count) rows from counts already known, e.g. observed during writes."""
+    return spark.createDataFrame([(name, int(n)) for name, n in counts.items()], COUNTS_SCHEMA)
+
+
 def table_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Row count of each table, repeats and all-null rows counted."""
     parts = [df.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("table_name"), "row_count") for name, df in tables.items()]

@@ -32,17 +32,22 @@ class Warehouse:
         return f"{self.root}/{table}"
 
 
-def load_dimensions(spark: SparkSession, airlines_csv: str, airports_csv: str, wh: Warehouse) -> dict[str, DataFrame]:
+def load_dimensions(
+    spark: SparkSession, airlines_csv: str, airports_csv: str, wh: Warehouse, counts: dict[str, int] | None = None
+) -> dict[str, DataFrame]:
     """Load both lookup files into tables ``airlines`` and ``airports``, replacing them.
 
     Lookup codes must be unique: a repeated code would multiply mart rows.
+    Rows loaded per table are added to ``counts`` when it is given.
     """
     out = {}
     for name, frame in (
         ("airlines", files.read_airlines_csv(spark, airlines_csv)),
         ("airports", files.read_airports_csv(spark, airports_csv)),
     ):
-        sinks.materialize_table(frame, name, wh.path(name))
+        rows = sinks.materialize_table(frame, name, wh.path(name))
+        if counts is not None:
+            counts[name] = rows
         out[name] = spark.table(name)
     return out
 
@@ -78,12 +83,15 @@ def load_feed_warehouse(
     return spark.table("raw_flights"), rows
 
 
-def build_marts(raw: DataFrame, airlines: DataFrame, airports: DataFrame, wh: Warehouse) -> dict[str, DataFrame]:
+def build_marts(
+    raw: DataFrame, airlines: DataFrame, airports: DataFrame, wh: Warehouse, counts: dict[str, int] | None = None
+) -> dict[str, DataFrame]:
     """Expose stg_flights as a view and store the three marts as tables.
 
     raw_flights is scanned once: the partials of all three marts come from
     one grouping-sets aggregation, stored as ``mart_partials`` (a few rows
-    per group), and each mart is finished from that small table.
+    per group), and each mart is finished from that small table.  Rows
+    stored per mart are added to ``counts`` when it is given.
     """
     spark = raw.sparkSession
     stg = sinks.register_view(cleaning.stage_flights(raw), "stg_flights")
@@ -92,7 +100,9 @@ def build_marts(raw: DataFrame, airlines: DataFrame, airports: DataFrame, wh: Wa
     out = {"stg_flights": stg}
     for name in MART_TABLES:
         mart = marts.finish(name, marts.mart_partials_of(all_partials, name), airlines, airports)
-        sinks.materialize_table(mart, name, wh.path(name))
+        rows = sinks.materialize_table(mart, name, wh.path(name))
+        if counts is not None:
+            counts[name] = rows
         out[name] = spark.table(name)
     return out
 
@@ -122,22 +132,26 @@ def refresh_warehouse(
     fail_on_check: bool = False,
     raw_partition_by: list[str] | None = None,
 ) -> DataFrame:
-    """Rebuild everything in one run and report the stored tables' sizes.
+    """Rebuild everything in one run; report the stored tables' sizes, observed while writing them.
 
     Loads dimensions, stores raw_flights (feed plus cleaned CSV history,
     self-routes repaired), exposes stg_flights, stores the marts, runs the
     not-null checks (warn, or fail with ``fail_on_check``) and exports.  A
     build error aborts the run; a rerun replaces every table.
     """
-    dims = load_dimensions(spark, inputs.airlines_csv, inputs.airports_csv, wh)
+    counts: dict[str, int] = {}
+    dims = load_dimensions(spark, inputs.airlines_csv, inputs.airports_csv, wh, counts)
     history = cleaning.clean_flights(files.read_flights_csv(spark, inputs.history_csv))
-    raw, _ = load_feed_warehouse(spark, inputs.feed_json, history, wh, inputs.feed_multi_line, raw_partition_by)
-    tables = {"raw_flights": raw, **build_marts(raw, dims["airlines"], dims["airports"], wh), **dims}
-    quality.enforce(quality.quality_report(tables), fail=fail_on_check)
+    raw, counts["raw_flights"] = load_feed_warehouse(
+        spark, inputs.feed_json, history, wh, inputs.feed_multi_line, raw_partition_by
+    )
+    counts["stg_flights"] = counts["raw_flights"]  # staging is a view: one row per raw row
+    tables = {"raw_flights": raw, **build_marts(raw, dims["airlines"], dims["airports"], wh, counts), **dims}
+    quality.run_checks(tables, fail=fail_on_check)
     if export_dir is not None:
         export_tables(spark, tables, export_dir)
     order = ("raw_flights", "stg_flights", *MART_TABLES, "airlines", "airports")
-    return quality.table_counts({t: tables[t] for t in order})
+    return quality.counts_frame(spark, {t: counts[t] for t in order})
 
 
 def with_retries(job: Callable[[], DataFrame], retries: int = 2, wait_seconds: float = 5.0) -> DataFrame:
@@ -171,8 +185,6 @@ def daily_csv_refresh(
     def run() -> DataFrame:
         raw = clean_flight_csv(spark, csv_path, cleaned_path)
         tables = build_marts(raw, airlines, airports, wh)
-        report = quality.quality_report(tables)
-        quality.enforce(report)
-        return report
+        return quality.run_checks(tables)
 
     return with_retries(run, retries)
