@@ -14,6 +14,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from aerolake import schemas
 from aerolake.operators import cleaning, marts, quality
 from aerolake.sources import files, sinks
 
@@ -32,6 +33,15 @@ class Warehouse:
         return f"{self.root}/{table}"
 
 
+def load_seed(spark: SparkSession, path: str, schema, name: str, location: str) -> tuple[DataFrame, int]:
+    """Load a headered lookup file into table ``name`` at ``location``, replacing it.
+
+    Returns the stored table and the rows loaded.
+    """
+    rows = sinks.materialize_table(files.read_lookup_csv(spark, path, schema), name, location)
+    return spark.table(name), rows
+
+
 def load_dimensions(
     spark: SparkSession, airlines_csv: str, airports_csv: str, wh: Warehouse, counts: dict[str, int] | None = None
 ) -> dict[str, DataFrame]:
@@ -41,14 +51,13 @@ def load_dimensions(
     Rows loaded per table are added to ``counts`` when it is given.
     """
     out = {}
-    for name, frame in (
-        ("airlines", files.read_airlines_csv(spark, airlines_csv)),
-        ("airports", files.read_airports_csv(spark, airports_csv)),
+    for name, path, schema in (
+        ("airlines", airlines_csv, schemas.AIRLINES),
+        ("airports", airports_csv, schemas.AIRPORTS),
     ):
-        rows = sinks.materialize_table(frame, name, wh.path(name))
+        out[name], rows = load_seed(spark, path, schema, name, wh.path(name))
         if counts is not None:
             counts[name] = rows
-        out[name] = spark.table(name)
     return out
 
 

@@ -44,6 +44,11 @@ def read_flights_csv(spark: SparkSession, path: Paths) -> DataFrame:
     return _csv_reader(spark, schemas.FLIGHT_CSV).csv(_paths(path))
 
 
+def read_lookup_csv(spark: SparkSession, path: Paths, schema) -> DataFrame:
+    """Scan a headered lookup file with a declared schema; values kept exactly."""
+    return _csv_reader(spark, schema).csv(_paths(path))
+
+
 def read_airlines_csv(spark: SparkSession, path: Paths) -> DataFrame:
     """Scan a headered airline lookup file (carrier_code, airline_name)."""
     return _csv_reader(spark, schemas.AIRLINES).csv(_paths(path))
