@@ -20,14 +20,14 @@ def _paths(path: Paths) -> list[str]:
     return [path] if isinstance(path, str) else list(path)
 
 
-def _csv_reader(spark: SparkSession, schema):
+def _csv_reader(spark: SparkSession, schema, mode: str = "FAILFAST"):
     # Standard CSV: quotes inside a quoted field are doubled.  Text is kept
     # as written (no trimming); an empty field reads as null.
     return (
         spark.read.schema(schema)
         .option("header", True)
         .option("escape", '"')
-        .option("mode", "FAILFAST")
+        .option("mode", mode)
         .option("encoding", "UTF-8")
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
@@ -35,13 +35,15 @@ def _csv_reader(spark: SparkSession, schema):
     )
 
 
-def read_flights_csv(spark: SparkSession, path: Paths) -> DataFrame:
+def read_flights_csv(spark: SparkSession, path: Paths, mode: str = "FAILFAST") -> DataFrame:
     """Scan headered flight CSV files (18 columns) into typed rows.
 
     Clock times stay text, so ``0830`` and ``830`` are read as written.
-    Files split across tasks, so a large drop scans in parallel.
+    Files split across tasks, so a large drop scans in parallel.  A
+    malformed line fails the scan (``mode="FAILFAST"``); ``"PERMISSIVE"``
+    reads it as nulls instead.
     """
-    return _csv_reader(spark, schemas.FLIGHT_CSV).csv(_paths(path))
+    return _csv_reader(spark, schemas.FLIGHT_CSV, mode).csv(_paths(path))
 
 
 def read_lookup_csv(spark: SparkSession, path: Paths, schema) -> DataFrame:
@@ -59,19 +61,21 @@ def read_airports_csv(spark: SparkSession, path: Paths) -> DataFrame:
     return _csv_reader(spark, schemas.AIRPORTS).csv(_paths(path))
 
 
-def read_feed_json(spark: SparkSession, path: Paths, multi_line: bool = True) -> DataFrame:
+def read_feed_json(spark: SparkSession, path: Paths, multi_line: bool = True, mode: str = "FAILFAST") -> DataFrame:
     """Scan flight-feed JSON with the declared nested record schema.
 
     ``multi_line=True`` reads files that each hold one (pretty-printed)
     top-level array of records; such a file cannot be split, so parallelism
     comes from the number of files.  ``multi_line=False`` reads JSON Lines
     (one record or one array per line), which splits freely.  A missing
-    path fails the scan.
+    path fails the scan, and so does malformed JSON: read permissively it
+    would become an empty record, which the feed defaults would turn into
+    a made-up flight.
     """
     return (
         spark.read.schema(schemas.FEED_RECORD)
         .option("multiLine", multi_line)
-        .option("mode", "PERMISSIVE")
+        .option("mode", mode)
         .json(_paths(path))
     )
 

@@ -83,6 +83,12 @@ def test_feed_json_arrays_and_lines(spark, scratch):
     assert _bag(files.read_feed_json(spark, lines, multi_line=False)) == _bag(files.read_feed_json(spark, os.path.join(arrays, "page0.json")))
     with pytest.raises(Exception):
         files.read_feed_json(spark, os.path.join(scratch, "missing")).count()
+    bad = os.path.join(scratch, "bad")
+    os.makedirs(bad)
+    with open(os.path.join(bad, "page.json"), "w") as fh:
+        fh.write('[{"flight_date": "2025-03-01", "departure": {')  # deliberately truncated JSON for the test
+    with pytest.raises(Exception):
+        files.read_feed_json(spark, bad).count()
 
 
 def test_pages_of_a_failed_pull_load_nothing(spark):
