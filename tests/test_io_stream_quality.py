@@ -228,6 +228,11 @@ def test_plans_broadcast_lookups_and_shuffle_once(spark):
     assert plan.count("Exchange hashpartitioning") == 1
     fct = _plan(marts.fct_delays(jobs.staged(spark, d), jobs.table(spark, d, "airlines")))
     assert fct.count("Exchange hashpartitioning") == 1
+    read_schema = fct.split("ReadSchema: ")[1].splitlines()[0]
+    assert "carrier_delay" in read_schema
+    assert "dep_time" not in read_schema and "origin_city" not in read_schema, read_schema
+    one_pass = _plan(marts.all_mart_partials(jobs.staged(spark, d)))
+    assert one_pass.count("Exchange hashpartitioning") == 1 and one_pass.count("FileScan parquet") == 1
     for job in (jobs.congestion_grid, jobs.airline_delay_ranking, jobs.flatten_feed, jobs.hourly_profile, jobs.cause_share_long):
         assert "EvalPython" not in _plan(job(spark, d)), job.__name__
 
