@@ -226,7 +226,11 @@ def test_plans_broadcast_lookups_and_shuffle_once(spark):
     plan = _plan(route)
     assert plan.count("BroadcastHashJoin") == 2
     assert plan.count("Exchange hashpartitioning") == 1
-    fct = _plan(marts.fct_delays(jobs.staged(spark, d), jobs.table(spark, d, "airlines")))
+    spark.conf.set("spark.sql.maxMetadataStringLength", "10000")
+    try:
+        fct = _plan(marts.fct_delays(jobs.staged(spark, d), jobs.table(spark, d, "airlines")))
+    finally:
+        spark.conf.unset("spark.sql.maxMetadataStringLength")
     assert fct.count("Exchange hashpartitioning") == 1
     read_schema = fct.split("ReadSchema: ")[1].splitlines()[0]
     assert "carrier_delay" in read_schema
