@@ -14,10 +14,16 @@ from pyspark.sql import SparkSession
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder, as the session names it."""
+    """The cluster's shared checkpoint folder, as the session names it.
+
+    Read from ``spark.checkpoint.dir``, or from the checkpoint folder set
+    on the SparkContext at run time.
+    """
     root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     if not root:
         root = spark.conf.get("spark.checkpoint.dir", None)
+    if not root:
+        root = spark.sparkContext.getCheckpointDir()
     if not root:
         raise RuntimeError("spark.checkpoint.dir is not set; set it to a folder every executor can reach")
     return root.rstrip("/")
