@@ -3,6 +3,7 @@
     python -m aerolake refresh --feed F --history H --airlines A --airports P --warehouse W [--export E]
     python -m aerolake daily   --history H --airlines A --airports P --cleaned C --warehouse W
     python -m aerolake live    --arrivals S --history H --airlines A --airports P --out O [--fact F]
+    python -m aerolake report  NAME --tables T --out O [--format json|csv|parquet]
 
 Paths may be on any file system Spark can reach.  ``live`` runs until it is
 stopped, one micro-batch about every 10 seconds; its checkpoints live under
@@ -17,8 +18,8 @@ import sys
 from pyspark.sql import SparkSession
 
 from aerolake.operators import cleaning
-from aerolake.plans import warehouse
-from aerolake.sources import files
+from aerolake.plans import jobs, warehouse
+from aerolake.sources import files, sinks
 from aerolake.streaming import live
 
 
@@ -52,9 +53,24 @@ def _parser() -> argparse.ArgumentParser:
     s.add_argument("--airports", required=True)
     s.add_argument("--out", required=True, help="folder for live marts, history partials and checkpoints")
     s.add_argument("--fact", help="Parquet fact folder for the ingested arrivals (default: OUT/fact)")
+
+    q = sub.add_parser("report", help="run one report over a folder of Parquet tables and write it")
+    q.add_argument("name", choices=REPORTS, help="the report to run")
+    q.add_argument("--tables", required=True, help="folder holding flight_records, airlines, ... as <name>.parquet")
+    q.add_argument("--out", required=True, help="output folder, replaced")
+    q.add_argument("--format", choices=("json", "csv", "parquet"), default="json")
     return p
 
 
+# Reports runnable from the command line: every job of aerolake.plans.jobs.
+REPORTS = tuple(
+    name
+    for name, fn in vars(jobs).items()
+    if callable(fn) and not name.startswith("_") and getattr(fn, "__module__", "") == jobs.__name__
+    and name not in ("table", "history", "staged")
+)
+
+
 def main(argv: list[str] | None = None) -> int:
     args = _parser().parse_args(argv)
     spark = SparkSession.builder.appName(f"aerolake-{args.command}").getOrCreate()
@@ -69,6 +85,14 @@ def main(argv: list[str] | None = None) -> int:
             raw_partition_by=["flight_date"] if args.partition_by_date else None,
         )
         counts.show(truncate=False)
+    elif args.command == "report":
+        result = getattr(jobs, args.name)(spark, args.tables)
+        if args.format == "csv":
+            result.write.mode("overwrite").options(**sinks.CSV_EXPORT_OPTIONS).csv(args.out)
+        elif args.format == "json":
+            result.write.mode("overwrite").option("ignoreNullFields", "false").json(args.out)
+        else:
+            result.write.mode("overwrite").parquet(args.out)
     elif args.command == "daily":
         airlines = files.read_airlines_csv(spark, args.airlines)
         airports = files.read_airports_csv(spark, args.airports)

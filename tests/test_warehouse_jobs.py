@@ -107,3 +107,15 @@ def test_command_line_runs_the_refresh_and_daily_jobs(spark, scratch):
     assert os.path.isdir(f"{scratch}/out/fct_delays")
     assert main(["daily", *args, "--cleaned", f"{scratch}/clean", "--warehouse", f"{scratch}/wh2"]) == 0
     assert spark.read.parquet(f"{scratch}/clean").count() == 4
+
+
+def test_command_line_writes_a_report(spark, scratch):
+    from aerolake.__main__ import REPORTS, main
+
+    from .conftest import sf_dir
+
+    assert "top_routes" in REPORTS and "table" not in REPORTS
+    out = f"{scratch}/top"
+    assert main(["report", "top_routes", "--tables", sf_dir("sf0.001"), "--out", out]) == 0
+    rows = [json.loads(line) for f in os.listdir(out) if f.endswith(".json") for line in open(os.path.join(out, f))]
+    assert len(rows) == 25 and set(rows[0]) >= {"route", "total_flights", "on_time_arrival_pct"}
