@@ -106,10 +106,12 @@ def build_marts(
     stg = sinks.register_view(cleaning.stage_flights(raw), "stg_flights")
     sinks.write_parquet(marts.all_mart_partials(stg), wh.path("mart_partials"))
     all_partials = spark.read.parquet(wh.path("mart_partials"))
+    finished = {n: marts.finish(n, marts.mart_partials_of(all_partials, n), airlines, airports) for n in MART_TABLES}
+    stored = sinks.run_concurrently(
+        [lambda n=n: sinks.materialize_table(finished[n], n, wh.path(n)) for n in MART_TABLES]
+    )
     out = {"stg_flights": stg}
-    for name in MART_TABLES:
-        mart = marts.finish(name, marts.mart_partials_of(all_partials, name), airlines, airports)
-        rows = sinks.materialize_table(mart, name, wh.path(name))
+    for name, rows in zip(MART_TABLES, stored):
         if counts is not None:
             counts[name] = rows
         out[name] = spark.table(name)

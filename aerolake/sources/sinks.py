@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Mapping
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -97,25 +98,43 @@ EXPORT_STATUS = T.StructType(
 )
 
 
-def export_csv(spark: SparkSession, tables: Mapping[str, DataFrame], out_dir: str) -> DataFrame:
+def export_csv(
+    spark: SparkSession, tables: Mapping[str, DataFrame], out_dir: str, concurrent: int = 4
+) -> DataFrame:
     """Export each table as a headered CSV folder ``out_dir/<name>``.
 
     Each table is written by the executors in parallel parts; integers stay
-    integers.  A failing table is reported as ``failed`` and does not stop
-    the others.  Returns one status row per table.
+    integers.  Up to ``concurrent`` tables are written at once, so small
+    marts do not wait behind the large staging table.  A failing table is
+    reported as ``failed`` and does not stop the others.  Returns one status
+    row per table, in the order given.
     """
-    status = []
-    for name, df in tables.items():
+
+    def export(name: str, df: DataFrame) -> tuple[str, str, int | None]:
         try:
             observed, obs = _observed(df, f"export_{name}")
             observed.write.mode("overwrite").options(**CSV_EXPORT_OPTIONS).csv(f"{out_dir}/{name}")
-            status.append((name, "ok", int(obs.get["rows"])))
+            return (name, "ok", int(obs.get["rows"]))
         except Exception as exc:  # one failed export must not stop the rest
             log.warning("export of %s failed: %s", name, exc)
-            status.append((name, "failed", None))
+            return (name, "failed", None)
+
+    status = run_concurrently([lambda n=n, d=d: export(n, d) for n, d in tables.items()], concurrent)
     return spark.createDataFrame(status, EXPORT_STATUS)
 
 
+def run_concurrently(tasks, concurrent: int = 4) -> list:
+    """Run independent Spark writes from a few threads; results in task order.
+
+    Spark schedules jobs submitted from several threads side by side, which
+    keeps the cluster busy when each write alone needs only a few tasks.
+    """
+    if concurrent <= 1 or len(tasks) <= 1:
+        return [t() for t in tasks]
+    with ThreadPoolExecutor(max_workers=concurrent) as pool:
+        return list(pool.map(lambda t: t(), tasks))
+
+
 # Marks a quoted empty field while reading, so that it stays an empty string
 # instead of becoming null like an unquoted empty field.
 _EMPTY_MARK = "\u0000"
