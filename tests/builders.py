@@ -1,4 +1,4 @@
-"""Small hand-built inputs for operator tests."""
+"""Small hand-built inputs for operator tests; every row is made up for the tests."""
 
 from __future__ import annotations
 
