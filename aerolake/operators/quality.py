@@ -36,13 +36,25 @@ def null_violations(df: DataFrame, column: str) -> DataFrame:
 def quality_report(
     tables: Mapping[str, DataFrame],
     rules: Mapping[str, Sequence[str]] = DEFAULT_RULES,
+    known: Mapping[tuple[str, str], int] | None = None,
 ) -> DataFrame:
     """One row per rule: failures, should_warn, should_error.
 
-    Both flags are true exactly when the rule has failures.
+    Both flags are true exactly when the rule has failures.  ``known``
+    holds failure counts already measured, for example null counts
+    observed while a table was written; those rules scan nothing.
     """
+    known = dict(known or {})
     parts = []
     for table, columns in rules.items():
+        done = [col for col in columns if (table, col) in known]
+        if done:
+            spark = tables[table].sparkSession
+            rows = [(table, col, int(known[(table, col)])) for col in done]
+            parts.append(spark.createDataFrame(rows, "table_name string, column_name string, failures bigint"))
+        columns = [col for col in columns if (table, col) not in known]
+        if not columns:
+            continue
         counts = tables[table].agg(
             *[F.count_if(F.col(col).isNull()).cast("long").alias(col) for col in columns]
         )
@@ -76,13 +88,14 @@ def run_checks(
     tables: Mapping[str, DataFrame],
     rules: Mapping[str, Sequence[str]] = DEFAULT_RULES,
     fail: bool = False,
+    known: Mapping[tuple[str, str], int] | None = None,
 ) -> DataFrame:
     """Run the rules once, warn (or with ``fail`` raise) on failures, return the report.
 
     The report has one row per rule, so it is collected once and returned
     as a small DataFrame of those rows; the tables are not scanned again.
     """
-    rows = [tuple(r) for r in quality_report(tables, rules).collect()]
+    rows = [tuple(r) for r in quality_report(tables, rules, known).collect()]
     report = next(iter(tables.values())).sparkSession.createDataFrame(rows, REPORT_SCHEMA)
     _warn_or_fail([(t, col, n) for t, col, n, _, _ in rows if n > 0], fail)
     return report

@@ -12,7 +12,8 @@ import time
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from aerolake import schemas
 from aerolake.operators import cleaning, marts, quality
@@ -69,6 +70,18 @@ def clean_flight_csv(spark: SparkSession, csv_path: str, out_path: str, partitio
     return spark.read.parquet(out_path)
 
 
+# Staging columns checked for nulls, by the raw column they are renamed from.
+STAGED_FROM_RAW = {staged: raw for raw, staged in cleaning.STAGE_RENAMES}
+
+
+def staging_null_counts(rules=quality.DEFAULT_RULES) -> dict[str, Column]:
+    """Null counts of the staging rules' columns, as metrics over raw rows."""
+    return {
+        f"nulls:{col}": F.count_if(F.col(STAGED_FROM_RAW[col]).isNull())
+        for col in rules.get("stg_flights", ())
+    }
+
+
 def load_feed_warehouse(
     spark: SparkSession,
     feed_json: str,
@@ -76,6 +89,7 @@ def load_feed_warehouse(
     wh: Warehouse,
     multi_line: bool = True,
     partition_by: list[str] | None = None,
+    observed: dict | None = None,
 ) -> tuple[DataFrame, int]:
     """Store raw_flights = self-routes repaired over feed rows plus history rows.
 
@@ -83,11 +97,18 @@ def load_feed_warehouse(
     written once, so the table is never rewritten in place.  History causes
     are not back-filled: their zero carrier shares are real.  A missing
     feed path fails the job.  ``partition_by=["flight_date"]`` lays a large
-    table out for date pruning.  Returns the stored table and its row count.
+    table out for date pruning.  The staging rules' null counts are
+    observed during the write and added to ``observed`` when it is given.
+    Returns the stored table and its row count.
     """
     feed = cleaning.flatten_feed(files.read_feed_json(spark, feed_json, multi_line))
     raw = cleaning.repair_self_routes(cleaning.combine_flights(feed, history))
-    rows = sinks.materialize_table(raw, "raw_flights", wh.path("raw_flights"), partition_by=partition_by)
+    metrics = sinks.materialize_table_observed(
+        raw, "raw_flights", wh.path("raw_flights"), staging_null_counts(), partition_by=partition_by
+    )
+    rows = int(metrics["rows"])
+    if observed is not None:
+        observed.update({("stg_flights", k.split(":", 1)[1]): int(v) for k, v in metrics.items() if k.startswith("nulls:")})
     log.info("stored %d rows in raw_flights", rows)
     return spark.table("raw_flights"), rows
 
@@ -153,12 +174,13 @@ def refresh_warehouse(
     counts: dict[str, int] = {}
     dims = load_dimensions(spark, inputs.airlines_csv, inputs.airports_csv, wh, counts)
     history = cleaning.clean_flights(files.read_flights_csv(spark, inputs.history_csv))
+    known: dict[tuple[str, str], int] = {}
     raw, counts["raw_flights"] = load_feed_warehouse(
-        spark, inputs.feed_json, history, wh, inputs.feed_multi_line, raw_partition_by
+        spark, inputs.feed_json, history, wh, inputs.feed_multi_line, raw_partition_by, known
     )
     counts["stg_flights"] = counts["raw_flights"]  # staging is a view: one row per raw row
     tables = {"raw_flights": raw, **build_marts(raw, dims["airlines"], dims["airports"], wh, counts), **dims}
-    quality.run_checks(tables, fail=fail_on_check)
+    quality.run_checks(tables, fail=fail_on_check, known=known)
     if export_dir is not None:
         export_tables(spark, tables, export_dir)
     order = ("raw_flights", "stg_flights", *MART_TABLES, "airlines", "airports")

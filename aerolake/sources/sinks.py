@@ -12,7 +12,7 @@ import logging
 from collections.abc import Mapping
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -51,7 +51,25 @@ def materialize_table(
     The table is external (its data lives at ``path``), so any session can
     re-register it.  The input must not read the table it replaces.
     """
-    observed, obs = _observed(df, f"materialize_{name}")
+    return int(materialize_table_observed(df, name, path, {}, fmt, options, partition_by)["rows"])
+
+
+def materialize_table_observed(
+    df: DataFrame,
+    name: str,
+    path: str,
+    metrics: Mapping[str, Column],
+    fmt: str = "parquet",
+    options: Mapping[str, str] | None = None,
+    partition_by: list[str] | None = None,
+) -> dict:
+    """:func:`materialize_table`, also computing aggregate ``metrics`` of the rows written.
+
+    The metrics (for example null counts) are observed in the same pass as
+    the write, so they cost no extra scan.  Returns ``rows`` and each metric.
+    """
+    obs = Observation(f"materialize_{name}")
+    observed = df.observe(obs, F.count(F.lit(1)).alias("rows"), *[m.alias(k) for k, m in metrics.items()])
     writer = observed.write.format(fmt).mode("overwrite").option("path", path)
     for k, v in (options or {}).items():
         writer = writer.option(k, v)
@@ -60,7 +78,7 @@ def materialize_table(
     spark = df.sparkSession
     spark.sql(f"DROP TABLE IF EXISTS `{name}`")
     writer.saveAsTable(name)
-    return int(obs.get["rows"])
+    return dict(obs.get)
 
 
 def register_view(df: DataFrame, name: str) -> DataFrame:

@@ -7,9 +7,9 @@ import os
 
 import pytest
 
-from aerolake.operators import quality
+from aerolake.operators import cleaning, quality
 from aerolake.plans import warehouse
-from aerolake.sources import sinks
+from aerolake.sources import files, sinks
 
 from .builders import airlines, airports, csv_rows
 
@@ -119,3 +119,16 @@ def test_command_line_writes_a_report(spark, scratch):
     assert main(["report", "top_routes", "--tables", sf_dir("sf0.001"), "--out", out]) == 0
     rows = [json.loads(line) for f in os.listdir(out) if f.endswith(".json") for line in open(os.path.join(out, f))]
     assert len(rows) == 25 and set(rows[0]) >= {"route", "total_flights", "on_time_arrival_pct"}
+
+
+def test_observed_staging_nulls_equal_a_scan(spark, scratch):
+    inputs = _land(spark, f"{scratch}/in")
+    history = cleaning.clean_flights(files.read_flights_csv(spark, inputs.history_csv))
+    known: dict = {}
+    raw, rows = warehouse.load_feed_warehouse(spark, inputs.feed_json, history, warehouse.Warehouse(f"{scratch}/wh"), observed=known)
+    stg = cleaning.stage_flights(raw)
+    scanned = {
+        ("stg_flights", r.column_name): r.failures
+        for r in quality.quality_report({"stg_flights": stg}, {"stg_flights": quality.DEFAULT_RULES["stg_flights"]}).collect()
+    }
+    assert known == scanned and known[("stg_flights", "carrier_code")] == 2 and rows == 6
