@@ -62,14 +62,6 @@ def load_dimensions(
     return out
 
 
-def clean_flight_csv(spark: SparkSession, csv_path: str, out_path: str, partition_by: list[str] | None = None) -> DataFrame:
-    """Read flight CSV, clean it and overwrite the raw_flights Parquet dataset at ``out_path``."""
-    raw = cleaning.clean_flights(files.read_flights_csv(spark, csv_path))
-    rows = sinks.write_parquet(raw, out_path, partition_by)
-    log.info("cleaned %d flight rows into %s", rows, out_path)
-    return spark.read.parquet(out_path)
-
-
 # Staging columns checked for nulls, by the raw column they are renamed from.
 STAGED_FROM_RAW = {staged: raw for raw, staged in cleaning.STAGE_RENAMES}
 
@@ -82,6 +74,30 @@ def staging_null_counts(rules=quality.DEFAULT_RULES) -> dict[str, Column]:
     }
 
 
+def clean_flight_csv(
+    spark: SparkSession,
+    csv_path: str,
+    out_path: str,
+    partition_by: list[str] | None = None,
+    observed: dict | None = None,
+) -> DataFrame:
+    """Read flight CSV, clean it and overwrite the raw_flights Parquet dataset at ``out_path``.
+
+    The staging rules' null counts are observed during the write and added
+    to ``observed`` when it is given.
+    """
+    raw = cleaning.clean_flights(files.read_flights_csv(spark, csv_path))
+    metrics = sinks.write_parquet(raw, out_path, partition_by, metrics=staging_null_counts())
+    if observed is not None:
+        observed.update(_staging_failures(metrics))
+    log.info("cleaned %d flight rows into %s", metrics["rows"], out_path)
+    return spark.read.parquet(out_path)
+
+
+def _staging_failures(metrics: dict) -> dict[tuple[str, str], int]:
+    return {("stg_flights", k.split(":", 1)[1]): int(v) for k, v in metrics.items() if k.startswith("nulls:")}
+
+
 def load_feed_warehouse(
     spark: SparkSession,
     feed_json: str,
@@ -108,7 +124,7 @@ def load_feed_warehouse(
     )
     rows = int(metrics["rows"])
     if observed is not None:
-        observed.update({("stg_flights", k.split(":", 1)[1]): int(v) for k, v in metrics.items() if k.startswith("nulls:")})
+        observed.update(_staging_failures(metrics))
     log.info("stored %d rows in raw_flights", rows)
     return spark.table("raw_flights"), rows
 
@@ -216,8 +232,9 @@ def daily_csv_refresh(
     """
 
     def run() -> DataFrame:
-        raw = clean_flight_csv(spark, csv_path, cleaned_path)
+        known: dict[tuple[str, str], int] = {}
+        raw = clean_flight_csv(spark, csv_path, cleaned_path, observed=known)
         tables = build_marts(raw, airlines, airports, wh)
-        return quality.run_checks(tables)
+        return quality.run_checks(tables, known=known)
 
     return with_retries(run, retries)

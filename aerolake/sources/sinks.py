@@ -24,18 +24,23 @@ def _observed(df: DataFrame, name: str) -> tuple[DataFrame, Observation]:
     return df.observe(obs, F.count(F.lit(1)).alias("rows")), obs
 
 
-def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = None) -> int:
+def write_parquet(
+    df: DataFrame, path: str, partition_by: list[str] | None = None, metrics: Mapping[str, Column] | None = None
+) -> int | dict:
     """Overwrite the Parquet dataset at ``path``; returns the rows written.
 
     ``partition_by`` (for example ``["flight_date"]``) lays the dataset out
-    for partition pruning on large facts.
+    for partition pruning on large facts.  With ``metrics`` (aggregates
+    observed in the same pass as the write) a dict of ``rows`` and each
+    metric is returned instead.
     """
-    observed, obs = _observed(df, "write_parquet")
+    obs = Observation("write_parquet")
+    observed = df.observe(obs, F.count(F.lit(1)).alias("rows"), *[m.alias(k) for k, m in (metrics or {}).items()])
     writer = observed.write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
-    return int(obs.get["rows"])
+    return dict(obs.get) if metrics is not None else int(obs.get["rows"])
 
 
 def materialize_table(
