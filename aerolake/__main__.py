@@ -53,6 +53,7 @@ def _parser() -> argparse.ArgumentParser:
     s.add_argument("--airports", required=True)
     s.add_argument("--out", required=True, help="folder for live marts, history partials and checkpoints")
     s.add_argument("--fact", help="Parquet fact folder for the ingested arrivals (default: OUT/fact)")
+    s.add_argument("--max-files-per-trigger", type=int, help="cap on new arrival files per micro-batch")
 
     q = sub.add_parser("report", help="run one report over a folder of Parquet tables and write it")
     q.add_argument("name", choices=REPORTS, help="the report to run")
@@ -106,7 +107,7 @@ def main(argv: list[str] | None = None) -> int:
         airports = files.read_airports_csv(spark, args.airports)
         history_raw = cleaning.clean_flights(files.read_flights_csv(spark, args.history))
         history = live.history_all_partials(history_raw, f"{out}/history-{spark.sparkContext.applicationId}")
-        stream = live.read_flight_stream(spark, args.arrivals)
+        stream = live.read_flight_stream(spark, args.arrivals, max_files_per_trigger=args.max_files_per_trigger)
         queries = [
             live.start_stream_ingest(stream, args.fact or f"{out}/fact", f"{out}/_checkpoints/ingest"),
             live.start_live_count(stream, f"{out}/count", f"{out}/_checkpoints/count"),
