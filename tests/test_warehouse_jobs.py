@@ -4,14 +4,19 @@ from __future__ import annotations
 
 import json
 import os
+import threading
+import time
 
 import pytest
 
+from aerolake.__main__ import REPORTS, main
 from aerolake.operators import cleaning, quality
 from aerolake.plans import warehouse
 from aerolake.sources import files, sinks
+from aerolake.streaming.publish import read_published
 
 from .builders import airlines, airports, csv_rows
+from .conftest import sf_dir
 
 
 def _land(spark, root):
@@ -98,8 +103,6 @@ def test_retries_then_gives_up(spark):
 
 
 def test_command_line_runs_the_refresh_and_daily_jobs(spark, scratch):
-    from aerolake.__main__ import main
-
     inputs = _land(spark, f"{scratch}/in")
     args = ["--history", inputs.history_csv, "--airlines", inputs.airlines_csv, "--airports", inputs.airports_csv]
     assert main(["refresh", "--feed", inputs.feed_json, *args, "--warehouse", f"{scratch}/wh", "--export", f"{scratch}/out"]) == 0
@@ -110,10 +113,6 @@ def test_command_line_runs_the_refresh_and_daily_jobs(spark, scratch):
 
 
 def test_command_line_writes_a_report(spark, scratch):
-    from aerolake.__main__ import REPORTS, main
-
-    from .conftest import sf_dir
-
     assert "top_routes" in REPORTS and "table" not in REPORTS
     out = f"{scratch}/top"
     assert main(["report", "top_routes", "--tables", sf_dir("sf0.001"), "--out", out]) == 0
@@ -132,3 +131,28 @@ def test_observed_staging_nulls_equal_a_scan(spark, scratch):
         for r in quality.quality_report({"stg_flights": stg}, {"stg_flights": quality.DEFAULT_RULES["stg_flights"]}).collect()
     }
     assert known == scanned and known[("stg_flights", "carrier_code")] == 2 and rows == 6
+
+
+def test_command_line_live_job(spark, scratch):
+    src = sf_dir("sf0.001")
+    for t in ("flight_records", "airlines", "airports"):
+        spark.read.parquet(f"{src}/{t}.parquet").write.options(**sinks.CSV_EXPORT_OPTIONS).csv(f"{scratch}/{t}")
+    spark.read.parquet(f"{src}/flight_stream.parquet").write.parquet(f"{scratch}/arrivals")
+    args = ["live", "--arrivals", f"{scratch}/arrivals", "--history", f"{scratch}/flight_records",
+            "--airlines", f"{scratch}/airlines", "--airports", f"{scratch}/airports", "--out", f"{scratch}/live"]
+    runner = threading.Thread(target=main, args=(args,), daemon=True)
+    runner.start()
+    deadline = time.time() + 180
+    while time.time() < deadline:
+        time.sleep(2)
+        active = spark.streams.active
+        if len(active) == 3 and all(q.lastProgress is not None and not q.status["isDataAvailable"] for q in active):
+            break
+    for q in spark.streams.active:
+        q.stop()
+    runner.join(60)
+    arrivals = spark.read.parquet(f"{scratch}/arrivals").count()
+    assert spark.read.parquet(f"{scratch}/live/fact").count() == arrivals
+    assert read_published(spark, f"{scratch}/live/count", "live_count").first().live_streamed_count == arrivals
+    fct = read_published(spark, f"{scratch}/live/marts", "fct_delays")
+    assert fct.agg({"total_flights": "sum"}).first()[0] == arrivals + spark.read.parquet(f"{src}/flight_records.parquet").count()
