@@ -93,8 +93,9 @@ def register_view(df: DataFrame, name: str) -> DataFrame:
 
 
 def append_flights(df: DataFrame, name: str) -> int:
-    """Append rows to an existing table; duplicates are kept."""
-    observed, obs = _observed(df, f"append_{name}")
+    """Append rows to an existing table, matching columns by name; duplicates are kept."""
+    columns = df.sparkSession.table(name).columns
+    observed, obs = _observed(df.select(*[F.col(f"`{c}`") for c in columns]), f"append_{name}")
     observed.write.mode("append").insertInto(name)
     return int(obs.get["rows"])
 

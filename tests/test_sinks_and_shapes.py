@@ -36,7 +36,9 @@ def test_append_keeps_duplicates(spark, scratch):
     spark.sql("DROP TABLE IF EXISTS appended_flights")
     first = raw_rows(spark, {"flight_num": "1"})
     sinks.materialize_table(first, "appended_flights", os.path.join(scratch, "t"))
-    assert sinks.append_flights(raw_rows(spark, {"flight_num": "1"}, {"flight_num": "2"}), "appended_flights") == 2
+    shuffled = raw_rows(spark, {"flight_num": "1"}, {"flight_num": "2"})
+    shuffled = shuffled.select(*reversed(shuffled.columns))
+    assert sinks.append_flights(shuffled, "appended_flights") == 2
     assert sorted(r.flight_num for r in spark.table("appended_flights").collect()) == ["1", "1", "2"]
     assert sinks.materialize_table(first, "appended_flights", os.path.join(scratch, "t")) == 1
     assert spark.table("appended_flights").count() == 1
