@@ -10,8 +10,13 @@
   so late rows of any age are counted and nothing is dropped); after each
   micro-batch the state is added to the history partials, finished and
   published as a new version.
+* ``start_stream_marts`` does the same for all three marts with one query:
+  one read of the stream, one state store (grouping sets), and one commit
+  per micro-batch for the three marts' versions.
 
-No watermark is used: dropping late rows would change the marts.
+Versions are published with :mod:`aerolake.streaming.publish`, in bounded
+space, and read with ``read_published``.  No watermark is used: dropping
+late rows would change the marts.
 """
 
 from __future__ import annotations
