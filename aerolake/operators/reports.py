@@ -299,6 +299,8 @@ def search_routes(routes: DataFrame, text: str, region: str = ALL_REGIONS) -> Da
     ``_`` match themselves; a null city never matches; empty text keeps all.
     """
     kept = filter_region(routes, region)
+    if text == "":
+        return kept
     q = F.upper(F.lit(text))
     hit = (
         c("origin_airport").contains(q)

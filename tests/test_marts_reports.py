@@ -151,11 +151,11 @@ def test_region_membership(spark):
 
 def test_search_is_literal_and_case_insensitive(spark):
     df = spark.createDataFrame(
-        [("LAX", "JFK", "Los Angeles, CA", None), ("ORD", "ATL", "Chicago, IL", "Atlanta, GA")],
+        [("LAX", "JFK", "Los Angeles, CA", None), ("ORD", "ATL", "Chicago, IL", "Atlanta, GA"), (None, None, None, None)],
         "origin_airport string, dest_airport string, origin_city string, dest_city string",
     )
     assert reports.search_routes(df, "%").count() == 0
-    assert reports.search_routes(df, "").count() == 2
+    assert reports.search_routes(df, "").count() == 3
     assert [r.origin_airport for r in reports.search_routes(df, "atlanta").collect()] == ["ORD"]
     assert [r.origin_airport for r in reports.search_routes(df, "la").collect()] == ["LAX", "ORD"]
 
