@@ -196,7 +196,7 @@ def from_hubs(stg: DataFrame, hubs: Iterable[str] | DataFrame) -> DataFrame:
     if isinstance(hubs, DataFrame):
         codes = hubs.select(hubs.columns[0]).withColumnRenamed(hubs.columns[0], "origin_airport").distinct()
         return stg.join(sized_broadcast(codes), "origin_airport", "left_semi")
-    codes = sorted(set(hubs))
+    codes = sorted({h for h in hubs if h is not None})  # a null code matches no flight
     if not codes:
         return stg.where(F.lit(False))
     return stg.where(c("origin_airport").isin(codes))

@@ -113,6 +113,7 @@ def test_hub_filters_use_origin_only(spark):
     got = {r.airline_name: r.flights for r in reports.hub_drilldown(stg, airlines(spark), {"ATL", "LHR"}).collect()}
     assert got == {"Alpha Air": 1, "BB": 1}
     assert reports.hub_drilldown(stg, airlines(spark), set()).count() == 0
+    assert reports.hub_drilldown(stg, airlines(spark), [None, "ATL"]).first().flights == 1
 
 
 def test_weighted_kpis(spark):
