@@ -7,6 +7,7 @@ it was running and later steps never recompute earlier ones.
 
 from __future__ import annotations
 
+import os
 import tempfile
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -50,3 +51,8 @@ def ascii_lower(text: Column) -> Column:
     """``text`` with A-Z in lower case and every other character unchanged."""
     only_ascii = F.char_length(text) == F.octet_length(text)
     return F.when(only_ascii, F.lower(text)).otherwise(F.translate(text, ASCII_UPPER, ASCII_UPPER.lower()))
+
+
+def default_model() -> str:
+    """The 32k SentencePiece merge model in the folder that ``TOKENIZER_DIR`` names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
