@@ -23,7 +23,7 @@ from aerolake.llm.tables import read_table, stored
 
 LENGTH = 50
 # Bytes of the short strings whose smallest hash marks a long one.
-SHORT = 12
+SHORT = 24
 # Text that one suffix array covers.
 ARRAY_BYTES = 1 << 16
 
@@ -34,15 +34,16 @@ def marks(text: bytes) -> np.ndarray:
     """The mark of the 50-byte string at every start in ``text``."""
     if len(text) < LENGTH:
         return np.zeros(0, np.int64)
-    powers = [np.uint64(pow(0x9E3779B97F4A7C15, 1 << i, 1 << 64)) for i in range(4)]
+    powers = [np.uint64(pow(0x9E3779B97F4A7C15, 1 << i, 1 << 64)) for i in range(5)]
     factor = powers[0]
-    h = np.frombuffer(text, np.uint8).astype(np.uint64) + np.uint64(1)
-    h1 = h * factor
+    h1 = (np.frombuffer(text, np.uint8).astype(np.uint64) + np.uint64(1)) * factor
     h1 ^= h1 >> np.uint64(29)
-    h2 = h1[:-1] + h1[1:] * powers[0]
-    h4 = h2[:-2] + h2[2:] * powers[1]
-    h8 = h4[:-4] + h4[4:] * powers[2]
-    low = h8[: len(h8) - 4] + h4[8:] * powers[3]
+    # Polynomial hashes of 2, 4, 8 and 16 bytes, each from two of half the length; then of 24 bytes.
+    hashes = [h1]
+    for i, power in enumerate(powers[:4]):
+        half = hashes[-1]
+        hashes.append(half[: -(1 << i)] + half[1 << i :] * power)
+    low = hashes[4][:-8] + hashes[3][16:] * powers[4]
     low ^= low >> np.uint64(32)
     low *= factor
     low ^= low >> np.uint64(29)
@@ -108,6 +109,8 @@ def repeated_strings(docs: DataFrame) -> DataFrame:
     ``count`` consecutive bytes from ``start``.
     """
     ranges = range_count(docs)
+    # Sorting takes far longer than matching marks, so it is dealt out more finely.
+    shares = 8 * ranges
     docs = docs.where(F.octet_length("text") >= LENGTH)
 
     def mark_keys(batch: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray]]:
@@ -128,9 +131,9 @@ def repeated_strings(docs: DataFrame) -> DataFrame:
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             least, covered = _settle(stretches(batch))
-            rows = [(m % ranges, m, s, doc, a) for (m, s), (doc, starts) in least.items() for a in starts]
+            rows = [(m % shares, m, s, doc, a) for (m, s), (doc, starts) in least.items() for a in starts]
             # Settled ones pass through: no stretch, and the count in place of the mark.
-            rows += [(doc % ranges, count, None, doc, a) for doc, a, count in covered]
+            rows += [(doc % shares, count, None, doc, a) for doc, a, count in covered]
             if rows:
                 yield pa.record_batch([pa.array(c, t) for c, t in zip(zip(*rows), types)], names)
 

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Text bytes whose keys one range should receive.
-RANGE_BYTES = 16 << 20
+RANGE_BYTES = 4 << 20
 
 # Stands for a missing document id; such documents come after all others.
 NO_ID = 2**63 - 1
