@@ -239,7 +239,7 @@ def toxicity_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
     labels = read_table(spark, tables_dir, "labels").select(F.col("doc_id").alias("label_id"), "toxic")
     labelled = docs.where(~held_out(F.col("doc_id"))).join(labels, F.col("doc_id") == F.col("label_id"))
-    scored = score_toxicity(docs, stored(labelled.select("text", "toxic"), "labelled"))
+    scored = score_toxicity(docs, labelled.select("text", "toxic"))
     return scored.select(
         "doc_id", held_out(F.col("doc_id")).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted")
     )
