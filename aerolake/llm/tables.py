@@ -34,7 +34,7 @@ def shared_folder(spark: SparkSession, *parts: str) -> str:
     try:
         return fresh_folder(spark, *parts)
     except RuntimeError:
-        if not spark.sparkContext.master.startswith(("local[", "local-")) and spark.sparkContext.master != "local":
+        if not (spark.sparkContext.master == "local" or spark.sparkContext.master.startswith("local[")):
             raise
         spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="corpus-"))
         return fresh_folder(spark, *parts)
