@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 
 def pad_hhmm(col: Column) -> Column:
-    """Left-pad an HHMM text with ``0`` to four characters; null stays null."""
-    return F.lpad(col, 4, "0")
+    """Left-pad an HHMM text with ``0`` to four characters; null and longer text stay as they are."""
+    return F.when(F.char_length(col) < 4, F.lpad(col, 4, "0")).otherwise(col)
 
 
 def hhmm_on_date(date: Column, hhmm: Column) -> Column:

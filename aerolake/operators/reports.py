@@ -8,6 +8,8 @@ aggregate per carrier first and join the airline names afterwards.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -402,6 +404,16 @@ def route_dashboard(routes: DataFrame, region: str = ALL_REGIONS, k: int = 25) -
     return regional_kpis(filter_region(top_routes(routes, k), region))
 
 
+def dashboard_by_region(routes: DataFrame, k: int = 25) -> DataFrame:
+    """Headline KPIs of every region over the network's busiest ``k`` routes.
+
+    The routes are chosen before any region is applied; a region that none of
+    them touches keeps its row.
+    """
+    rows = [route_dashboard(routes, r, k).select(F.lit(r).alias("region"), "*") for r in (ALL_REGIONS, *REGIONS)]
+    return reduce(DataFrame.unionByName, rows)
+
+
 def route_map_layers(routes: DataFrame, region: str = ALL_REGIONS, k: int = 25, divisor: float = ROUTE_WEIGHT_DIVISOR) -> DataFrame:
     """Drawable top routes of a region with colour band and line weight.
 

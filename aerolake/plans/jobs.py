@@ -13,6 +13,8 @@ timestamps built); staged rows are those renamed and typed.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,6 +24,8 @@ from aerolake.plans import warehouse
 from aerolake.plans.folders import fresh_folder
 from aerolake.sources import files, sinks
 
+log = logging.getLogger(__name__)
+
 SOURCE_TABLES = ("flight_records", "feed_records", "feed_pages", "flight_stream", "airlines", "airports")
 
 # Hub airports of the hub drill-downs.
@@ -122,8 +126,14 @@ def flatten_feed(spark: SparkSession, d: str) -> DataFrame:
 
 
 def read_feed_pages(spark: SparkSession, d: str) -> DataFrame:
-    """Records of the landed API pages, loading only pulls whose pages all succeeded."""
-    records, _failures = files.read_feed_pages(spark, f"{d.rstrip('/')}/feed_pages.parquet")
+    """Records of the landed API pages, loading only pulls whose pages all succeeded.
+
+    The error pages of the others are stored as table ``failed_feed_pulls``.
+    """
+    records, failures = files.read_feed_pages(spark, f"{d.rstrip('/')}/feed_pages.parquet")
+    failed = _store(failures, "failed_feed_pulls").count()
+    if failed:
+        log.warning("%d failed feed pages were set aside in failed_feed_pulls", failed)
     return records
 
 
@@ -261,8 +271,12 @@ def cause_breakdown(spark: SparkSession, d: str) -> DataFrame:
 
 
 def carrier_delay_json(spark: SparkSession, d: str) -> DataFrame:
-    """One JSON object per airline with nested cause shares, as the carrier API serves it."""
-    return reports.carrier_delay_json(reports.delays_by_carrier(_fct(spark, d)))
+    """One JSON object per airline with nested cause shares, as the carrier API serves it.
+
+    The records are also written as JSON Lines, to a new folder under ``exports/carrier_delay_json``.
+    """
+    folder = fresh_folder(spark, "exports", "carrier_delay_json")
+    return reports.carrier_delay_json(reports.delays_by_carrier(_fct(spark, d)), folder)
 
 
 def top_carriers(spark: SparkSession, d: str, k: int = 7) -> DataFrame:

@@ -161,6 +161,42 @@ def export_tables(spark: SparkSession, tables: dict[str, DataFrame], export_dir:
     return sinks.export_csv(spark, {t: tables[t] for t in order if t in tables}, export_dir)
 
 
+FOLDED_SCHEMA = "arrival_file string"
+
+
+def fold_arrivals(
+    spark: SparkSession, fact_path: str, airlines: DataFrame, airports: DataFrame, wh: Warehouse, export_dir: str | None = None
+) -> dict[str, DataFrame]:
+    """Append ingested live arrivals to raw_flights, then rebuild and export the marts.
+
+    ``fact_path`` is the folder that the stream ingest writes.  Its files are
+    complete and never change, so the names of those already appended, kept in
+    ``folded_arrivals`` in the warehouse folder, tell which are new: a second
+    run adds only what has arrived since, and repeated arrivals stay repeated.
+    The names are recorded right after the append; after a crash between the
+    two, rebuild raw_flights before folding again.
+
+    Live marts take their history from the batch sources, not from
+    raw_flights, so folded arrivals count once there too.
+    """
+    log_path = wh.path("folded_arrivals")
+    spark.createDataFrame([], FOLDED_SCHEMA).write.mode("append").parquet(log_path)
+    folded = spark.read.schema(FOLDED_SCHEMA).parquet(log_path)
+    arrivals = spark.read.parquet(fact_path).withColumn("arrival_file", F.col("_metadata.file_path"))
+    files_now = arrivals.select("arrival_file").distinct().join(folded, "arrival_file", "left_anti")
+    # Stored first: the append and the record must name the same files, also if more arrive meanwhile.
+    fold = wh.path(f"folds/{time.time_ns()}")
+    files_now.write.parquet(fold)
+    new_files = spark.read.schema(FOLDED_SCHEMA).parquet(fold)
+    rows = sinks.append_flights(arrivals.join(new_files, "arrival_file", "left_semi"), "raw_flights")
+    new_files.write.mode("append").parquet(log_path)
+    log.info("appended %d live arrivals to raw_flights", rows)
+    tables = build_marts(spark.table("raw_flights"), airlines, airports, wh)
+    if export_dir is not None:
+        export_tables(spark, {**tables, "airlines": airlines, "airports": airports}, export_dir)
+    return tables
+
+
 @dataclass(frozen=True)
 class WarehouseInputs:
     """Landed inputs of a full rebuild."""
@@ -184,8 +220,8 @@ def refresh_warehouse(
 
     Loads dimensions, stores raw_flights (feed plus cleaned CSV history,
     self-routes repaired), exposes stg_flights, stores the marts, runs the
-    not-null checks (warn, or fail with ``fail_on_check``) and exports.  A
-    build error aborts the run; a rerun replaces every table.
+    not-null checks (warn, or fail with ``fail_on_check``) and exports.  The
+    tables ``check_report`` and ``export_status`` keep their outcomes.  A build error aborts the run; a rerun replaces every table.
     """
     counts: dict[str, int] = {}
     dims = load_dimensions(spark, inputs.airlines_csv, inputs.airports_csv, wh, counts)
@@ -196,9 +232,10 @@ def refresh_warehouse(
     )
     counts["stg_flights"] = counts["raw_flights"]  # staging is a view: one row per raw row
     tables = {"raw_flights": raw, **build_marts(raw, dims["airlines"], dims["airports"], wh, counts), **dims}
-    quality.run_checks(tables, fail=fail_on_check, known=known)
+    report = quality.run_checks(tables, fail=fail_on_check, known=known)
+    sinks.materialize_table(report, "check_report", wh.path("check_report"))
     if export_dir is not None:
-        export_tables(spark, tables, export_dir)
+        sinks.materialize_table(export_tables(spark, tables, export_dir), "export_status", wh.path("export_status"))
     order = ("raw_flights", "stg_flights", *MART_TABLES, "airlines", "airports")
     return quality.counts_frame(spark, {t: counts[t] for t in order})
 

@@ -1,14 +1,15 @@
 """Writers: Parquet datasets, catalog tables, views, CSV exports and JSON.
 
-Tables are stored as Parquet at an explicit location and registered in the
-session catalog under their name.  Overwrites replace earlier contents;
-appends keep duplicates.  Row counts are taken with ``DataFrame.observe``
+Tables are stored as Parquet below an explicit location and registered in the
+session catalog under their name.  Replacing a table writes a new folder and
+then moves the name; appends keep duplicates.  Row counts are taken with ``DataFrame.observe``
 while the data is written, so no second pass over the output is needed.
 """
 
 from __future__ import annotations
 
 import logging
+import uuid
 from collections.abc import Mapping
 from concurrent.futures import ThreadPoolExecutor
 
@@ -24,6 +25,14 @@ def _observed(df: DataFrame, name: str) -> tuple[DataFrame, Observation]:
     return df.observe(obs, F.count(F.lit(1)).alias("rows")), obs
 
 
+def _gathered(df: DataFrame, partition_by: list[str] | None) -> DataFrame:
+    """Bring the rows of a partition together, so that it is written in few files.
+
+    Adaptive execution splits large partitions over several tasks.
+    """
+    return df.hint("rebalance", *partition_by) if partition_by else df
+
+
 def write_parquet(
     df: DataFrame, path: str, partition_by: list[str] | None = None, metrics: Mapping[str, Column] | None = None
 ) -> int | dict:
@@ -35,7 +44,8 @@ def write_parquet(
     metric is returned instead.
     """
     obs = Observation("write_parquet")
-    observed = df.observe(obs, F.count(F.lit(1)).alias("rows"), *[m.alias(k) for k, m in (metrics or {}).items()])
+    metrics_of = [m.alias(k) for k, m in (metrics or {}).items()]
+    observed = _gathered(df, partition_by).observe(obs, F.count(F.lit(1)).alias("rows"), *metrics_of)
     writer = observed.write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -51,10 +61,11 @@ def materialize_table(
     options: Mapping[str, str] | None = None,
     partition_by: list[str] | None = None,
 ) -> int:
-    """Create or replace table ``name`` stored at ``path``; returns its rows.
+    """Create or replace table ``name``, stored in a new folder below ``path``; returns its rows.
 
-    The table is external (its data lives at ``path``), so any session can
-    re-register it.  The input must not read the table it replaces.
+    The new data is complete before the name moves to it.  A failed build
+    leaves the old table as it was, and whoever still reads the old version
+    can finish.
     """
     return int(materialize_table_observed(df, name, path, {}, fmt, options, partition_by)["rows"])
 
@@ -74,15 +85,18 @@ def materialize_table_observed(
     the write, so they cost no extra scan.  Returns ``rows`` and each metric.
     """
     obs = Observation(f"materialize_{name}")
-    observed = df.observe(obs, F.count(F.lit(1)).alias("rows"), *[m.alias(k) for k, m in metrics.items()])
-    writer = observed.write.format(fmt).mode("overwrite").option("path", path)
+    metrics_of = [m.alias(k) for k, m in metrics.items()]
+    observed = _gathered(df, partition_by).observe(obs, F.count(F.lit(1)).alias("rows"), *metrics_of)
+    version = uuid.uuid4().hex
+    writer = observed.write.format(fmt).option("path", f"{path}/{version}")
     for k, v in (options or {}).items():
         writer = writer.option(k, v)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     spark = df.sparkSession
+    writer.saveAsTable(f"{name}_{version}")
     spark.sql(f"DROP TABLE IF EXISTS `{name}`")
-    writer.saveAsTable(name)
+    spark.sql(f"ALTER TABLE `{name}_{version}` RENAME TO `{name}`")
     return dict(obs.get)
 
 

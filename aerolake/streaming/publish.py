@@ -1,22 +1,19 @@
 """Atomic publication of versions of small result tables, in bounded space.
 
-A publisher (one per running stream) owns a run folder for each table and
-a commit file under ``<root>/_commits/<run>``.  For each micro-batch it
-writes every table to a slot of a ring of ``keep`` slots in its own run
-folder, then replaces its commit file with one row per table naming the
-batch and the slot.  Readers take the newest commit over all runs:
-
-* they never see a half-written table, because a commit names a slot only
-  after the slot is fully written, and the slot being rewritten is never
-  the committed one;
-* tables published together (the marts of one micro-batch) are always read
-  at the same batch;
-* space stays bounded: ``keep`` versions per table and one commit file per
-  run, however long the stream runs.  A publisher overwrites only folders
-  it created itself during the same run.
-
-A replayed micro-batch whose commit exists is skipped, which makes
-publication idempotent across restarts.
+A publisher (one per running stream) writes each version of its tables to
+the next slot of a ring, and then a commit that names the version to a slot
+of its own.  Readers take the newest commit: of the run that started last,
+the version written last.
+
+* Readers never see a half-written table, and always find a commit: one is
+  written only after its tables are complete, and replaces only the oldest
+  of the run, never the one in use.
+* Tables published together (the marts of one micro-batch) are always read
+  at the same batch.
+* Space stays bounded: ``keep`` versions per table and run, however long the
+  stream runs.  A publisher overwrites only what it wrote itself.
+
+A replayed micro-batch is published again with the same result.
 """
 
 from __future__ import annotations
@@ -31,9 +28,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 COMMITS = "_commits"
-DEFAULT_KEEP = 30
+# An hour of micro-batches ten seconds apart: the time a reader has to finish with a version.
+DEFAULT_KEEP = 360
 _COMMIT_SCHEMA = T.StructType(
     [
+        T.StructField("run", T.StringType(), False),
+        T.StructField("version", T.LongType(), False),
         T.StructField("batch_id", T.LongType(), False),
         T.StructField("table_name", T.StringType(), False),
         T.StructField("path", T.StringType(), False),
@@ -41,33 +41,12 @@ _COMMIT_SCHEMA = T.StructType(
 )
 
 
-def _commits(spark: SparkSession, root: str) -> DataFrame | None:
-    try:
-        return (
-            spark.read.schema(_COMMIT_SCHEMA)
-            .option("recursiveFileLookup", "true")
-            .option("ignoreMissingFiles", "true")
-            .parquet(f"{root}/{COMMITS}")
-        )
-    except AnalysisException:
-        return None
-
-
-def last_batch(spark: SparkSession, root: str) -> int | None:
-    """The newest committed batch id under ``root``, or None."""
-    commits = _commits(spark, root)
-    if commits is None:
-        return None
-    return commits.agg(F.max("batch_id")).first()[0]
-
-
 class Publisher:
     """Publishes the micro-batches of one stream run under ``root``.
 
-    The commit log is read once, when the first batch arrives (for example
-    after a restart); later batches use the id kept in memory.  ``keep``
-    bounds the versions kept per table; a reader must finish reading a
-    version within ``keep`` micro-batches.
+    Runs are ordered by their start, so a restarted stream takes over from
+    the run before it, with the same checkpoint or a new one.  A reader must
+    finish reading a version within ``keep`` micro-batches.
     """
 
     def __init__(self, root: str, keep: int = DEFAULT_KEEP):
@@ -75,40 +54,40 @@ class Publisher:
             raise ValueError("keep must be at least 2")
         self.root = root
         self.keep = keep
-        self.run = f"run-{time.strftime('%Y%m%dT%H%M%S')}-{uuid.uuid4().hex[:8]}"
-        self._last: int | None = None
-        self._loaded = False
+        self.run = f"run-{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+        self.versions = 0
 
-    def __call__(self, tables: Mapping[str, DataFrame], batch_id: int) -> bool:
+    def __call__(self, tables: Mapping[str, DataFrame], batch_id: int) -> None:
         spark = next(iter(tables.values())).sparkSession
-        if not self._loaded:
-            self._last = last_batch(spark, self.root)
-            self._loaded = True
-        if self._last is not None and batch_id <= self._last:
-            return False
-        slot = f"slot-{batch_id % self.keep:04d}"
+        slot = f"slot-{self.versions % self.keep:04d}"
         rows = []
         for name, df in tables.items():
             path = f"{self.root}/{name}/{self.run}/{slot}"
-            df.write.mode("overwrite").parquet(path)  # this run's own slot, last used keep batches ago
-            rows.append((int(batch_id), name, path))
+            df.write.mode("overwrite").parquet(path)  # this run's own slot, last used keep versions ago
+            rows.append((self.run, self.versions, int(batch_id), name, path))
         commit = spark.createDataFrame(rows, _COMMIT_SCHEMA).coalesce(1)
-        commit.write.mode("overwrite").parquet(f"{self.root}/{COMMITS}/{self.run}")
-        self._last = batch_id
-        return True
+        commit.write.mode("overwrite").parquet(f"{self.root}/{COMMITS}/{self.run}/{slot}")
+        self.versions += 1
 
 
-def publish(tables: Mapping[str, DataFrame], root: str, batch_id: int) -> bool:
-    """Publish ``tables`` once as batch ``batch_id``; False if already committed."""
-    return Publisher(root)(tables, batch_id)
+def publish(tables: Mapping[str, DataFrame], root: str, batch_id: int) -> None:
+    """Publish ``tables`` once, as a run of its own."""
+    Publisher(root)(tables, batch_id)
 
 
 def read_published(spark: SparkSession, root: str, table: str) -> DataFrame:
     """The newest committed version of ``table`` under ``root``."""
-    commits = _commits(spark, root)
-    row = None
-    if commits is not None:
-        row = commits.where(F.col("table_name") == table).orderBy(F.col("batch_id").desc()).limit(1).first()
+    try:
+        commits = (
+            spark.read.schema(_COMMIT_SCHEMA)
+            .option("recursiveFileLookup", "true")
+            .option("ignoreMissingFiles", "true")
+            .parquet(f"{root}/{COMMITS}")
+        )
+    except AnalysisException as exc:
+        raise FileNotFoundError(f"nothing has been published under {root}") from exc
+    newest = F.max(F.struct("run", "version", "path")).alias("newest")
+    row = commits.where(F.col("table_name") == table).agg(newest).first()["newest"]
     if row is None:
         raise FileNotFoundError(f"nothing has been published as {table} under {root}")
     return spark.read.parquet(row["path"])

@@ -29,16 +29,19 @@ def _key(row):
     return tuple((x is None, repr(x)) for x in row)
 
 
-def duckdb_rows(tables_dir: str, sql: str):
+def duckdb_rows(tables_dir: str, sql: str, stored: dict[str, str] | None = None):
+    """``stored`` names further Parquet files that the statement may read, by table name."""
     con = duckdb.connect()
     for t in ("flight_records", "feed_records", "feed_pages", "flight_stream", "airlines", "airports"):
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{tables_dir}/{t}.parquet')")
+    for t, path in (stored or {}).items():
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
     rel = con.sql(sql)
     return rel.columns, rel.fetchall()
 
 
-def assert_same_bag(spark_df, tables_dir: str, sql: str) -> None:
-    cols, expected = duckdb_rows(tables_dir, sql)
+def assert_same_bag(spark_df, tables_dir: str, sql: str, stored: dict[str, str] | None = None) -> None:
+    cols, expected = duckdb_rows(tables_dir, sql, stored)
     assert spark_df.columns == list(cols), (spark_df.columns, cols)
     got = sorted((normalize(r) for r in spark_df.collect()), key=_key)
     want = sorted((normalize(r) for r in expected), key=_key)

@@ -142,3 +142,13 @@ def test_combine_keeps_every_copy(spark):
     a = raw_rows(spark, {"flight_num": "1"}, {"flight_num": "1"})
     b = raw_rows(spark, {"flight_num": "1"})
     assert cleaning.combine_flights(a, b).count() == 3
+
+
+def test_clock_text_is_never_cut(spark):
+    from aerolake.functions.clock import hhmm_on_date, pad_hhmm
+
+    rows = spark.createDataFrame([("12345",), ("08:30",), ("830",), ("",), (None,)], "t string")
+    got = rows.select(pad_hhmm(F.col("t")), hhmm_on_date(F.lit("2025-03-01").cast("date"), F.col("t")).cast("string")).collect()
+    assert [tuple(r) for r in got] == [
+        ("12345", None), ("08:30", None), ("0830", "2025-03-01 08:30:00"), ("0000", "2025-03-01 00:00:00"), (None, None),
+    ]

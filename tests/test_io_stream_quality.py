@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import json
 import os
+import threading
 
 import pytest
 from pyspark.sql import functions as F
@@ -14,7 +15,7 @@ from aerolake.operators import cleaning, marts, quality, reports
 from aerolake.plans import jobs, warehouse
 from aerolake.sources import files, sinks
 from aerolake.streaming import live
-from aerolake.streaming.publish import publish, read_published
+from aerolake.streaming.publish import Publisher, publish, read_published
 
 from .builders import airlines, airports, csv_rows, raw_rows
 from .conftest import sf_dir
@@ -190,32 +191,47 @@ def test_stream_marts_equal_batch_across_restart(spark, scratch):
 
 
 def test_ring_of_versions_stays_bounded(spark, scratch):
-    from aerolake.streaming.publish import Publisher
-
     root = os.path.join(scratch, "ring")
     pub = Publisher(root, keep=3)
     for b in range(7):
-        assert pub({"t": spark.range(b + 1)}, b)
+        pub({"t": spark.range(b + 1)}, b)
         assert read_published(spark, root, "t").count() == b + 1
     assert len(os.listdir(os.path.join(root, "t", pub.run))) == 3
-    assert len(os.listdir(os.path.join(root, "_commits"))) == 1
-    again = Publisher(root, keep=3)
-    assert not again({"t": spark.range(100)}, 6)
-    assert again({"t": spark.range(8)}, 7)
-    assert read_published(spark, root, "t").count() == 8
+    assert len([f for f in os.listdir(os.path.join(root, "_commits", pub.run)) if f.startswith("slot")]) == 3
 
 
-def test_replayed_batch_is_not_published_twice(spark, scratch):
+def test_a_new_run_takes_over_whatever_its_batch_ids(spark, scratch):
     root = os.path.join(scratch, "pub")
-    assert publish({"t": spark.range(2), "u": spark.range(1)}, root, 0)
-    assert not publish({"t": spark.range(5)}, root, 0)
-    assert read_published(spark, root, "t").count() == 2
-    assert publish({"t": spark.range(3), "u": spark.range(4)}, root, 1)
-    assert (read_published(spark, root, "t").count(), read_published(spark, root, "u").count()) == (3, 4)
+    Publisher(root)({"t": spark.range(2), "u": spark.range(1)}, 9)
+    assert (read_published(spark, root, "t").count(), read_published(spark, root, "u").count()) == (2, 1)
+    publish({"t": spark.range(5)}, root, 0)
+    assert read_published(spark, root, "t").count() == 5
     with pytest.raises(FileNotFoundError):
         read_published(spark, root, "missing")
 
 
+def test_readers_always_find_a_version_that_never_goes_back(spark, scratch):
+    root = os.path.join(scratch, "busy")
+    pub = Publisher(root, keep=10)
+    pub({"t": spark.range(1)}, 0)
+    done, seen, errors = threading.Event(), [], []
+
+    def read():
+        while not done.is_set():
+            try:
+                seen.append(read_published(spark, root, "t").count())
+            except Exception as exc:
+                errors.append(exc)
+
+    reader = threading.Thread(target=read)
+    reader.start()
+    for b in range(1, 26):
+        pub({"t": spark.range(b + 1)}, b)
+    done.set()
+    reader.join()
+    assert not errors and len(seen) > 5 and seen == sorted(seen)
+
+
 def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 

@@ -5,6 +5,8 @@ from __future__ import annotations
 import json
 import os
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from aerolake import schemas
@@ -44,6 +46,23 @@ def test_append_keeps_duplicates(spark, scratch):
     assert spark.table("appended_flights").count() == 1
 
 
+def test_failed_rebuild_keeps_the_old_table(spark, scratch):
+    sinks.materialize_table(spark.range(3), "rebuilt", scratch)
+    broken = spark.range(5).select(F.raise_error(F.lit("no")).cast("long").alias("id"))
+    with pytest.raises(Exception, match="no"):
+        sinks.materialize_table(broken, "rebuilt", scratch)
+    before = spark.table("rebuilt")
+    assert before.count() == 3
+    sinks.materialize_table(spark.range(4), "rebuilt", scratch)
+    assert (before.count(), spark.table("rebuilt").count()) == (3, 4)
+
+
+def test_partition_is_written_in_few_files(spark, scratch):
+    rows = spark.range(4000, numPartitions=16).select("id", (F.col("id") % 5).alias("part"))
+    sinks.write_parquet(rows, f"{scratch}/p", partition_by=["part"])
+    assert len(spark.read.parquet(f"{scratch}/p").inputFiles()) <= 10
+
+
 def test_partitioned_parquet_write(spark, scratch):
     import datetime as dt
 

@@ -66,7 +66,7 @@ def test_partitioned_raw_flights(spark, scratch):
     wh = warehouse.Warehouse(f"{scratch}/wh")
     counts = {r.table_name: r.row_count for r in warehouse.refresh_warehouse(spark, inputs, wh, raw_partition_by=["flight_date"]).collect()}
     assert counts["raw_flights"] == 6
-    assert any(p.startswith("flight_date=") for p in os.listdir(wh.path("raw_flights")))
+    assert any("/flight_date=" in f for f in spark.table("raw_flights").inputFiles())
 
 
 def test_missing_feed_fails_the_load(spark, scratch):
