@@ -26,7 +26,7 @@ from aerolake.llm.tables import default_model, read_table
 
 SPACE = "▁"
 # Distinct stretches of text whose encoding a task keeps at hand.
-CACHE_ENTRIES = 100_000
+CACHE_ENTRIES = 400_000
 
 
 class BacktrackingEncoder:
