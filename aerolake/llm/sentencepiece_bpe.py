@@ -25,7 +25,7 @@ from sentencepiece import sentencepiece_model_pb2
 from aerolake.llm.tables import default_model, read_table
 
 SPACE = "▁"
-# Distinct stretches of text whose encoding a task keeps at hand.
+# Distinct stretches of text whose encoding a Python worker keeps at hand.
 CACHE_ENTRIES = 400_000
 
 
@@ -58,10 +58,16 @@ class BacktrackingEncoder:
             if len(piece) == 1 or len(self.merge(piece)) == 1:
                 self.matcher.add_word(piece, len(piece))
         self.matcher.make_automaton()
+        # The next shorter match after each one: its longest proper prefix that is a piece too.
+        self.shorter = {}
+        for piece in self.matcher.keys():
+            prefixes = (piece[:k] for k in range(len(piece) - 1, 0, -1))
+            self.shorter[piece] = next((p for p in prefixes if p in self.matcher), None)
         joined = {c for p in self.ids if len(p) > 1 for c in p}
         inside = "".join(re.escape(c) for c in sorted(joined - {SPACE}))
         self.cuts = re.compile(f"{SPACE}*[{inside}]+|{SPACE}+|[^{SPACE}{inside}]")
         self.compatible = lru_cache(maxsize=CACHE_ENTRIES)(self._compatible)
+        self.parts = EncodedParts(self)
 
     def merge(self, text: str) -> list[str]:
         """The pieces of ``text`` by merging the best-scored pair again and again.
@@ -95,36 +101,31 @@ class BacktrackingEncoder:
 
     def backtrack(self, text: str) -> list[str]:
         """The pieces of ``text`` by longest matches and compatibility checks."""
-        size = len(text)
-        # Longest match that starts at each position; characters outside the vocabulary stand alone.
-        matches: list[list[int]] = [[] for _ in range(size)]
+        # Length of the longest match that starts at each position; later matches are longer.
+        # Characters outside the vocabulary stand alone.
+        longest = [1] * len(text)
         for end, length in self.matcher.iter(text):
-            matches[end - length + 1].append(length)
+            longest[end - length + 1] = length
         failed = 0
         found: list[str] = []
-        tried: list[int] = []
-        at, option = 0, size
-        while at < size:
-            lengths = matches[at] or [1]
-            option = min(option, len(lengths) - 1)
-            while option >= 0:
-                piece = text[at : at + lengths[option]]
-                if not failed >> (at + len(piece)) & 1 and (not found or self.compatible(found[-1], piece)):
-                    break
-                option -= 1
-            if option >= 0:
+        at = 0
+        piece: str | None = text[: longest[0]]
+        while True:
+            after = at + len(piece)
+            if not failed >> after & 1 and (not found or self.compatible(found[-1], piece)):
                 found.append(piece)
-                tried.append(option)
-                at += len(piece)
-                option = size
-            else:
+                at = after
+                if at == len(text):
+                    return found
+                piece = text[at : at + longest[at]]
+                continue
+            while (piece := self.shorter.get(piece)) is None:
                 # No continuation fits the token before this position: step back.
                 failed |= 1 << at
                 if not found:
                     raise ValueError("no valid encoding")
-                at -= len(found.pop())
-                option = tried.pop() - 1
-        return found
+                piece = found.pop()
+                at -= len(piece)
 
     def stretch_ids(self, text: str) -> list[int]:
         """Ids of a stretch of text whose neighbours cannot merge with it."""
@@ -136,11 +137,9 @@ class BacktrackingEncoder:
             ids.extend([known] if known is not None else [self.bytes[b] for b in piece.encode()])
         return ids
 
-    def stretches(self, text: str) -> Iterator[str]:
+    def stretches(self, text: str) -> list[str]:
         """Cut a text with its dummy prefix where no piece can reach across."""
-        if text:
-            marked = (" " + text).replace(" ", SPACE)
-            yield from self.cuts.findall(marked)
+        return self.cuts.findall((" " + text).replace(" ", SPACE)) if text else []
 
     def encode(self, text: str) -> list[int]:
         return [i for stretch in self.stretches(text) for i in self.stretch_ids(stretch)]
@@ -158,6 +157,23 @@ class BacktrackingEncoder:
         return out.decode("utf-8", "replace")
 
 
+class EncodedParts(dict[str, tuple[int, str, str]]):
+    """Number of ids, ids joined by commas and decoded text of each stretch, worked out on first use."""
+
+    def __init__(self, encoder: BacktrackingEncoder):
+        super().__init__()
+        self.encoder = encoder
+
+    def __missing__(self, stretch: str) -> tuple[int, str, str]:
+        ids = self.encoder.stretch_ids(stretch)
+        part = (len(ids), ",".join(map(str, ids)), self.encoder.surface(ids))
+        if len(stretch) <= 64:
+            if len(self) >= CACHE_ENTRIES:
+                self.clear()
+            self[stretch] = part
+        return part
+
+
 @lru_cache(maxsize=2)
 def encoder_for(content: bytes) -> BacktrackingEncoder:
     """The encoder of a model, built once in each Python worker."""
@@ -178,28 +194,18 @@ def encode_documents(docs: DataFrame, model_file: str, with_ids: bool = True) ->
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = encoder_for(content.value)
-        known: dict[str, tuple[int, str, str, list[int]]] = {}
         for batch in batches:
             rows = []
             for text in batch.column("text").to_pylist():
-                parts = []
-                for stretch in encoder.stretches(text or ""):
-                    part = known.get(stretch)
-                    if part is None:
-                        ids = encoder.stretch_ids(stretch)
-                        part = (len(ids), ",".join(map(str, ids)), encoder.surface(ids), ids if with_ids else None)
-                        if len(stretch) <= 64:
-                            if len(known) >= CACHE_ENTRIES:
-                                known.clear()
-                            known[stretch] = part
-                    parts.append(part)
+                parts = [encoder.parts[stretch] for stretch in encoder.stretches(text or "")]
+                joined = ",".join([p[1] for p in parts])
                 decoded = "".join([p[2] for p in parts])[1:]
                 row = [
                     sum([p[0] for p in parts]),
-                    hashlib.sha256(",".join([p[1] for p in parts]).encode()).hexdigest(),
+                    hashlib.sha256(joined.encode()).hexdigest(),
                     hashlib.sha256(decoded.encode()).hexdigest(),
                 ]
-                rows.append(row + ([[i for p in parts for i in p[3]], decoded] if with_ids else []))
+                rows.append(row + ([[int(i) for i in joined.split(",") if i], decoded] if with_ids else []))
             columns = list(zip(*rows)) if rows else [[]] * len(types)
             yield pa.record_batch(
                 [batch.column("doc_id"), *(pa.array(c, t) for c, t in zip(columns, types))], ["doc_id", *names]
