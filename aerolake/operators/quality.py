@@ -139,3 +139,26 @@ def table_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out.select("table_name", F.col("row_count").cast("long").alias("row_count"))
+
+
+def unmatched_codes(stg: DataFrame, airlines: DataFrame, airports: DataFrame) -> DataFrame:
+    """Carrier and airport codes that flights use but the lookups lack, with the flights affected.
+
+    Codes compare as exact text.  A flight counts once for each code it
+    uses; null codes are not listed.
+    """
+
+    def code(lookup: str, column: str):
+        return F.struct(F.lit(lookup).alias("lookup"), F.col(column).alias("code"))
+
+    uses = F.array(code("airlines", "carrier_code"), code("airports", "origin_airport"), code("airports", "dest_airport"))
+    used = (
+        stg.select(F.inline(F.array_distinct(uses)))
+        .where(F.col("code").isNotNull())
+        .groupBy("lookup", "code")
+        .agg(F.count(F.lit(1)).alias("flights"))
+    )
+    known = airlines.select(F.inline(F.array(code("airlines", "carrier_code")))).unionByName(
+        airports.select(F.inline(F.array(code("airports", "iata_code"))))
+    )
+    return used.join(known, ["lookup", "code"], "left_anti")

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from aerolake.functions.clock import iso_clock, iso_wall_clock, pad_hhmm
 from aerolake.operators import cleaning, marts, quality, reports
-from aerolake.plans import warehouse
+from aerolake.plans import dashboard, warehouse
 from aerolake.plans.folders import fresh_folder
 from aerolake.sources import files, sinks
 
@@ -385,3 +385,33 @@ def feed_pull_failures(spark: SparkSession, d: str) -> DataFrame:
     """Error pages of failed API pulls: pull, page and the error's code and message."""
     _records, failures = files.read_feed_pages(spark, f"{d.rstrip('/')}/feed_pages.parquet")
     return failures
+
+
+# --------------------------------------------------------------- warehouse
+
+
+def _all_flights(spark: SparkSession, d: str) -> DataFrame:
+    """Feed and history rows with self-routes repaired, as the warehouse stores them."""
+    return cleaning.repair_self_routes(combine_flights(spark, d))
+
+
+def unmatched_codes(spark: SparkSession, d: str) -> DataFrame:
+    """Codes that flights use but the hand-kept lookups lack, so a team knows which rows to add."""
+    stg = cleaning.stage_flights(_all_flights(spark, d))
+    return quality.unmatched_codes(stg, table(spark, d, "airlines"), table(spark, d, "airports"))
+
+
+def load_api_pulls(spark: SparkSession, d: str) -> DataFrame:
+    """Bring landed API pulls into a warehouse that holds the history; the refreshed route mart."""
+    wh = warehouse.Warehouse(fresh_folder(spark, "warehouse"))
+    sinks.materialize_table(repair_self_routes(spark, d), "raw_flights", wh.path("raw_flights"))
+    pages = table(spark, d, "feed_pages")
+    built = warehouse.load_pulls(spark, pages, table(spark, d, "airlines"), table(spark, d, "airports"), wh)
+    return built["mart_route_performance"]
+
+
+def publish_dashboard(spark: SparkSession, d: str) -> DataFrame:
+    """Store the marts over feed and history, and publish the dashboard's JSON documents from them."""
+    wh = warehouse.Warehouse(fresh_folder(spark, "warehouse"))
+    built = warehouse.build_marts(_all_flights(spark, d), table(spark, d, "airlines"), table(spark, d, "airports"), wh)
+    return dashboard.publish_dashboard({name: built[name] for name in warehouse.MART_TABLES}, wh)

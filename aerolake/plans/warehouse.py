@@ -197,6 +197,39 @@ def fold_arrivals(
     return tables
 
 
+def load_pulls(spark: SparkSession, pages: DataFrame, airlines: DataFrame, airports: DataFrame, wh: Warehouse) -> dict[str, DataFrame]:
+    """Append the records of newly landed API pulls to raw_flights, then rebuild and check the marts.
+
+    ``pages`` holds whole pulls.  Only pulls without an error page are loaded;
+    the error pages of the others are stored as table ``failed_feed_pulls``.
+    ``loaded_pulls`` in the warehouse folder names the pulls already in
+    raw_flights, so that loading the same pages again adds nothing.  It is
+    written right after the append; after a crash between the two, rebuild
+    raw_flights before loading again.
+    """
+    log_path = wh.path("loaded_pulls")
+    schema = pages.select(F.col("pull_id").alias("loaded")).schema
+    spark.createDataFrame([], schema).write.mode("append").parquet(log_path)
+    loaded = spark.read.schema(schema).parquet(log_path)
+    records, failures = files.pages_to_records(pages)
+    failed = sinks.materialize_table(failures, "failed_feed_pulls", wh.path("failed_feed_pulls"))
+    if failed:
+        log.warning("%d failed feed pages were set aside in failed_feed_pulls", failed)
+
+    pulls = records.select("pull_id").distinct()
+    # Stored first: the append and the record must name the same pulls, also if more land meanwhile.
+    batch = wh.path(f"pull_batches/{time.time_ns()}")
+    pulls.join(loaded, F.col("pull_id").eqNullSafe(F.col("loaded")), "left_anti").toDF("loaded").write.parquet(batch)
+    new = spark.read.schema(schema).parquet(batch)
+    added = records.join(new, F.col("pull_id").eqNullSafe(F.col("loaded")), "left_semi")
+    rows = sinks.append_flights(cleaning.repair_self_routes(cleaning.flatten_feed(added)), "raw_flights")
+    new.write.mode("append").parquet(log_path)
+    log.info("appended %d feed records to raw_flights", rows)
+    tables = build_marts(spark.table("raw_flights"), airlines, airports, wh)
+    sinks.materialize_table(quality.run_checks(tables), "check_report", wh.path("check_report"))
+    return tables
+
+
 @dataclass(frozen=True)
 class WarehouseInputs:
     """Landed inputs of a full rebuild."""

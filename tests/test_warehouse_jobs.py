@@ -9,13 +9,15 @@ import time
 
 import pytest
 
+from aerolake import schemas
 from aerolake.__main__ import REPORTS, main
 from aerolake.operators import cleaning, quality
 from aerolake.plans import warehouse
+from aerolake.plans.dashboard import publish_dashboard
 from aerolake.sources import files, sinks
 from aerolake.streaming.publish import read_published
 
-from .builders import airlines, airports, csv_rows
+from .builders import airlines, airports, csv_rows, raw_rows
 from .conftest import sf_dir
 
 
@@ -156,3 +158,53 @@ def test_command_line_live_job(spark, scratch):
     assert read_published(spark, f"{scratch}/live/count", "live_count").first().live_streamed_count == arrivals
     fct = read_published(spark, f"{scratch}/live/marts", "fct_delays")
     assert fct.agg({"total_flights": "sum"}).first()[0] == arrivals + spark.read.parquet(f"{src}/flight_records.parquet").count()
+
+
+def test_unmatched_codes_compare_exact_text(spark):
+    flights = raw_rows(
+        spark,
+        {"carrier": "aa"},
+        {"carrier": "BB", "dest": "XXX"},
+        {"carrier": "BB", "origin": "XXX", "dest": "XXX"},
+        {"carrier": None, "origin": None, "dest": "ATL "},
+    )
+    found = quality.unmatched_codes(cleaning.stage_flights(flights), airlines(spark), airports(spark))
+    assert {tuple(r) for r in found.collect()} == {("airlines", "aa", 1), ("airports", "XXX", 2), ("airports", "ATL ", 1)}
+
+
+def _page(pull, number, records, error=None):
+    """A made-up API page."""
+    return {"pull_id": pull, "page_num": number, "data": records, "error": error}
+
+
+def test_pulls_load_once_and_failed_ones_stay_out(spark, scratch):
+    record = {"flight_date": "2025-03-01", "departure": {"iata": "JFK"}, "arrival": {"iata": "JFK"}}
+    failed = {"code": "rate_limit", "message": "too many requests"}
+    schema = schemas.FEED_PAGE
+    first = [_page(1, 1, [record, record]), _page(1, 2, [record]), _page(2, 1, [record]), _page(2, 2, None, failed)]
+    later = [*first, _page(3, 1, [record])]
+    wh = warehouse.Warehouse(f"{scratch}/wh")
+    sinks.materialize_table(raw_rows(spark, {}), "raw_flights", wh.path("raw_flights"))
+    for pages, rows in ((first, 4), (first, 4), (later, 5)):
+        built = warehouse.load_pulls(spark, spark.createDataFrame(pages, schema), airlines(spark), airports(spark), wh)
+        raw = spark.table("raw_flights")
+        assert raw.count() == rows and raw.where("origin = dest").count() == 0
+        assert built["mart_route_performance"].agg({"total_flights": "sum"}).first()[0] == rows
+        assert [r.error_message for r in spark.table("failed_feed_pulls").collect()] == ["too many requests"]
+
+
+def test_dashboard_documents_replace_earlier_ones(spark, scratch):
+    wh = warehouse.Warehouse(f"{scratch}/wh")
+    for n in (3, 2):
+        raw = raw_rows(spark, *[{"carrier": "AA"}] * n, {"carrier": "ZZ", "origin": "JFK", "dest": "Ünï"})
+        built = warehouse.build_marts(raw, airlines(spark), airports(spark), wh)
+        records = publish_dashboard({t: built[t] for t in warehouse.MART_TABLES}, wh).collect()
+        documents = {r.document: json.loads(r.value) for r in spark.table("dashboard_documents").collect()}
+        assert documents["summary"]["total_flights"] == n + 1
+        assert [r["flights"] for r in documents["delays_by_carrier"]] == [n, 1]
+        assert [r["total_flights"] for r in documents["route_performance"]] == [n, 1]
+        assert documents["route_performance"][1]["dest_airport"] == "Ünï"
+        for name, content in documents.items():
+            listed = sorted((r.position, r.record) for r in records if r.document == name)
+            assert [p for p, _ in listed] == list(range(1, len(listed) + 1))
+            assert [json.loads(r) for _, r in listed] == (content if isinstance(content, list) else [content])
