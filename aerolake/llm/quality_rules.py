@@ -4,8 +4,9 @@ A public vocabulary, built on ordinary text, cuts clean prose into fewer and
 more varied tokens than markup, shouting or noise.  Three measures of a
 document use this: characters per token, the share of tokens that fall back
 to single bytes, and the entropy of its tokens.  What is usual differs by
-language, so the band for characters per token is placed around the middle
-of all documents of the same language.
+language, and long documents differ less from each other than short ones.  So
+the bands for characters per token and for entropy are placed around the
+middle of all documents of the same language and a similar length.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from itertools import chain
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from aerolake.functions.joins import sized_broadcast
@@ -26,10 +27,16 @@ MIN_WORDS = 50
 # Distinct words whose tokens a task keeps at hand.
 CACHE_ENTRIES = 300_000
 
-# Bands: standard deviations below and above the language's median characters per token, the least
-# width of both sides as a share of that median, and absolute limits of the other two measures.
-BELOW, ABOVE = 5.0, 15.0
-LEAST_BELOW, LEAST_ABOVE = 0.08, 0.5
+# Bands: standard deviations below and above the median characters per token, the least width of
+# both sides as a share of that median, and the same below the median entropy, there in bits.
+BELOW, ABOVE = 6.0, 12.0
+LEAST_BELOW, LEAST_ABOVE = 0.05, 0.5
+ENTROPY_BELOW, LEAST_ENTROPY_BELOW = 2.5, 0.2
+# Few documents say little about what is usual: bands of n documents are wider by this over the root of n, ...
+FEW = 2.0
+# ... and their median characters per token counts as much as the language's when they are so many.
+EVEN = 10
+# Limits that hold whatever is usual.
 MAX_BYTE_SHARE = 0.2
 MIN_ENTROPY = 3.5
 
@@ -116,23 +123,45 @@ def measure_documents(docs: DataFrame, model_file: str) -> DataFrame:
     return docs.withColumn("measures", measures("text"))
 
 
-def language_bands(measured: DataFrame) -> DataFrame:
-    """Lowest and highest usual characters per token for each language.
+def fails_base_rules() -> Column:
+    """Fewer than 50 words, or more than half of them in repeated 3-word windows."""
+    m = F.col("measures")
+    return (m.n_words < MIN_WORDS) | (100 * m.n_repeat_words > 50 * m.n_words)
+
+
+def length_class() -> Column:
+    """Documents whose token counts have the same number of binary digits are of similar length."""
+    return F.length(F.bin("measures.n_tokens"))
 
-    The spread is taken from the upper half of the language's documents,
-    because noise gathers in the lower half.
+
+def usual_bands(measured: DataFrame) -> DataFrame:
+    """Usual characters per token and least usual entropy for each language and length.
+
+    The spread is taken from the upper half of the documents, because noise
+    gathers in the lower half.  Where few documents have a length, the middle
+    leans on the whole language, so that lone noise does not make itself usual.
     """
     per_token = F.try_divide("measures.word_chars", "measures.n_tokens")
-    middle, upper = F.col("q")[0], F.col("q")[1]
-    spread = (upper - middle) / 0.6745
+    spread, entropy_spread = ((F.col(c)[1] - F.col(c)[0]) / 0.6745 for c in ("q", "e"))
+    language = Window.partitionBy("band_lang")
+    whole = F.sum(F.col("n") * F.col("q")[0]).over(language) / F.sum("n").over(language)
+    middle, entropy = F.col("middle"), F.col("e")[0]
+    wider = 1 + FEW / F.sqrt("n")
     return (
-        measured.where((F.col("measures.n_words") >= MIN_WORDS) & (F.col("measures.n_tokens") > 0))
-        .groupBy(F.col("lang").alias("band_lang"))
-        .agg(F.percentile_approx(per_token, [0.5, 0.75], 10_000).alias("q"))
+        measured.where(~fails_base_rules())
+        .groupBy(F.col("lang").alias("band_lang"), length_class().alias("band_length"))
+        .agg(
+            F.percentile_approx(per_token, [0.5, 0.75], 10_000).alias("q"),
+            F.percentile_approx("measures.token_entropy", [0.5, 0.75], 10_000).alias("e"),
+            F.count("*").alias("n"),
+        )
+        .withColumn("middle", (F.col("n") * F.col("q")[0] + EVEN * whole) / (F.col("n") + EVEN))
         .select(
             "band_lang",
-            (middle - F.greatest(BELOW * spread, LEAST_BELOW * middle)).alias("lowest"),
-            (middle + F.greatest(ABOVE * spread, LEAST_ABOVE * middle)).alias("highest"),
+            "band_length",
+            (middle - wider * F.greatest(BELOW * spread, LEAST_BELOW * middle)).alias("lowest"),
+            (middle + wider * F.greatest(ABOVE * spread, LEAST_ABOVE * middle)).alias("highest"),
+            (entropy - wider * F.greatest(ENTROPY_BELOW * entropy_spread, F.lit(LEAST_ENTROPY_BELOW))).alias("lowest_entropy"),
         )
     )
 
@@ -140,25 +169,25 @@ def language_bands(measured: DataFrame) -> DataFrame:
 def judge(measured: DataFrame) -> DataFrame:
     """Add ``base_failed`` and ``kept`` to rows with ``lang`` and ``measures``.
 
-    A document fails the base rules with fewer than 50 words or with more
-    than half of its words in repeated 3-word windows.  Of the others those
-    inside all bands are kept.  ``measured`` is read twice; store it first.
-    Null and empty texts fail.  A null language is a language of its own.
+    Of the documents that pass the base rules those inside all bands are kept.
+    ``measured`` is read twice; store it first.  Null and empty texts fail.
+    A null language is a language of its own.
     """
-    bands = stored(language_bands(measured), "fertility-bands")
+    bands = stored(usual_bands(measured), "fertility-bands")
     m = F.col("measures")
-    failed = (m.n_words < MIN_WORDS) | (100 * m.n_repeat_words > 50 * m.n_words)
+    failed = fails_base_rules()
     per_token = F.try_divide(m.word_chars, m.n_tokens)
     usual = (
         per_token.between(F.col("lowest"), F.col("highest"))
         & (m.n_byte_tokens <= MAX_BYTE_SHARE * m.n_tokens)
-        & (m.token_entropy >= MIN_ENTROPY)
+        & (m.token_entropy >= F.greatest("lowest_entropy", F.lit(MIN_ENTROPY)))
     )
+    same = F.col("lang").eqNullSafe(F.col("band_lang")) & (length_class() == F.col("band_length"))
     return (
-        measured.join(sized_broadcast(bands), F.col("lang").eqNullSafe(F.col("band_lang")), "left")
+        measured.join(sized_broadcast(bands), same, "left")
         .withColumn("base_failed", failed)
         .withColumn("kept", ~failed & F.coalesce(usual, F.lit(False)))
-        .drop("band_lang", "lowest", "highest")
+        .drop(*bands.columns)
     )
 
 

@@ -58,6 +58,22 @@ def test_quality_rules_reject_noise_and_keep_prose(spark):
     assert quality_rules.good_documents(corpus(spark, []), default_model()).count() == 0
 
 
+def test_quality_rules_compare_documents_of_like_length(spark):
+    rng = random.Random(6)
+    parts = "the and tion er an re en on at sh nd ing ou th ea ed".split()
+    words = ["".join(rng.choices(parts, k=rng.randrange(1, 7))) for _ in range(3000)]
+
+    def prose():
+        return rng.choices(words, k=rng.randrange(600, 900))
+
+    clean = [(i, " ".join(prose())) for i in range(300)]
+    # Made-up junk: words cut apart by bars.
+    junk = [(1000 + i, " ".join(w + " |" * (rng.random() < 0.45) for w in prose())) for i in range(30)]
+    kept = {r.doc_id for r in quality_rules.good_documents(corpus(spark, clean + junk), default_model()).collect()}
+    assert len([i for i in kept if i < 1000]) >= 297
+    assert len([i for i in kept if i >= 1000]) <= 3
+
+
 def test_text_measures():
     known = quality_rules._WordTokens(open(default_model(), "rb").read())
     text = "a b c d a b c\nx | y\n \nx | y"
