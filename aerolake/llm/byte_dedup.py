@@ -4,19 +4,23 @@ Equal strings have equal *marks*: the smallest hash of the short strings in
 them.  Marks that occur in one document only rule out most of the corpus.
 Stretches of text around the others meet by mark, equal stretches are
 collapsed, and a suffix array over the distinct ones finds the strings they
-share, wherever those begin.
+share, wherever those begin.  A mark with more text than one suffix array
+takes, such as that of a line in very many documents, is split: its 50-byte
+strings meet one by one, by a hash of all their bytes.
 """
 
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from aerolake.functions.joins import sized_broadcast
 from aerolake.llm.shared_keys import doc_key, range_count, shared_keys
 from aerolake.llm.suffix_array import suffix_array
 from aerolake.llm.tables import read_table, stored
@@ -24,7 +28,7 @@ from aerolake.llm.tables import read_table, stored
 LENGTH = 50
 # Bytes of the short strings whose smallest hash marks a long one.
 SHORT = 24
-# Text that one suffix array covers.
+# Text that one suffix array covers, and the most that the stretches of one mark may have.
 ARRAY_BYTES = 1 << 16
 
 STRETCHES = "range int, mark long, stretch binary, doc long, start int"
@@ -128,9 +132,15 @@ def repeated_strings(docs: DataFrame) -> DataFrame:
             for m, a, b in zip(mark[firsts[hit]].tolist(), firsts[hit].tolist(), ends[hit].tolist()):
                 yield m, text[a : b + LENGTH - 1], doc, a
 
-    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def strings(batch: pa.RecordBatch) -> Iterator[tuple[int, bytes, int, int]]:
+        for stretch, doc, start in zip(*(batch.column(c).to_pylist() for c in names[2:])):
+            for i in range(len(stretch) - LENGTH + 1):
+                string = stretch[i : i + LENGTH]
+                yield int.from_bytes(blake2b(string, digest_size=8).digest(), "little", signed=True), string, doc, start + i
+
+    def send(batches: Iterator[pa.RecordBatch], parts: Callable = stretches) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            least, covered = _settle(stretches(batch))
+            least, covered = _settle(parts(batch))
             rows = [(m % shares, m, s, doc, a) for (m, s), (doc, starts) in least.items() for a in starts]
             # Settled ones pass through: no stretch, and the count in place of the mark.
             rows += [(doc % shares, count, None, doc, a) for doc, a, count in covered]
@@ -172,7 +182,13 @@ def repeated_strings(docs: DataFrame) -> DataFrame:
     types = [pa.int32(), pa.int64(), pa.binary(), pa.int64(), pa.int32()]
     matched = stored(shared_keys(docs, mark_keys, ranges, later_only=False), "shared-marks")
     candidates = docs.join(matched.hint("shuffle_hash"), F.col("doc") == F.col("shared_doc")).select("doc", "text", "shared")
-    hits = candidates.mapInArrow(send, STRETCHES).groupBy("range").applyInArrow(meet, "doc long, start int, count int")
+    sent = stored(candidates.mapInArrow(send, STRETCHES), "shared-stretches")
+    sizes = sent.where("stretch is not null").groupBy(F.col("mark").alias("large")).agg(F.sum(F.length("stretch")).alias("size"))
+    large = sized_broadcast(stored(sizes.where(F.col("size") > ARRAY_BYTES).select("large"), "large-marks"))
+    is_large = F.col("stretch").isNotNull() & (F.col("mark") == F.col("large"))
+    split = sent.join(large, is_large, "left_semi").mapInArrow(lambda batches: send(batches, strings), STRETCHES)
+    dealt = sent.join(large, is_large, "left_anti").unionByName(split)
+    hits = dealt.groupBy("range").applyInArrow(meet, "doc long, start int, count int")
     found = hits.groupBy(F.col("doc").alias("covered_doc")).agg(F.collect_list(F.struct("start", "count")).alias("covered"))
     return stored(found, "repeated-strings")
 

@@ -56,6 +56,24 @@ def test_repeated_bytes_are_removed(spark):
         assert r.n_spans == sum(g and not (i and gone[i - 1]) for i, g in enumerate(gone))
 
 
+def test_a_line_in_many_documents_is_sorted_in_parts(spark, monkeypatch):
+    limit, whole = 4000, byte_dedup.covered_starts
+
+    def bounded(stretches):
+        assert sum(len(s) for s, _ in stretches) <= 2 * limit
+        return whole(stretches)
+
+    monkeypatch.setattr(byte_dedup, "ARRAY_BYTES", limit)
+    monkeypatch.setattr(byte_dedup, "covered_starts", bounded)
+    rng = random.Random(8)
+    line = "This line stands in every document, between neighbours that differ."
+    docs = {i: f"{rng.randbytes(40).hex()} {line} {rng.randbytes(40).hex()}" for i in range(300)}
+    wanted = covered(str.encode, 50, docs)
+    for r in byte_dedup.remove_repeats(corpus(spark, list(docs.items()))).collect():
+        own, gone = wanted[r.doc_id]
+        assert bytes(r.kept) == bytes(b for b, g in zip(own, gone) if not g)
+
+
 def test_repeated_word_windows_are_removed(spark):
     docs = dict(texts())
     wanted = covered(split, 13, docs)
