@@ -1,7 +1,8 @@
-"""Prepare the ``documents`` table for training, from raw text to token counts.
+"""Prepare the ``documents`` table for training, from raw text to token ids.
 
 Each stage takes the documents that the previous one kept and returns the
-documents it keeps, with the same columns; the last returns token digests.
+documents it keeps, with the same columns; the last returns their token ids,
+the decoded text and digests of both.
 The result of every stage is written to the cluster's shared folder, so a
 failed run loses one stage at most.
 """
@@ -45,7 +46,7 @@ def source_mixing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 def tokenization(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Encode every document of the mix."""
-    return encode_documents(docs, default_model(), with_ids=False)
+    return encode_documents(docs, default_model())
 
 
 STAGES = [
