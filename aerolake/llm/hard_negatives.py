@@ -16,8 +16,8 @@ rest of the tree by itself and reads the queries one batch at a time.
 
 from __future__ import annotations
 
-import heapq
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -40,6 +40,8 @@ TOP_SPLITS = 16
 SPLITS = 8
 LEAF_ROWS = 64
 SHARD_ROWS = 16_384
+# Queries that go down a tree together.
+QUERIES_AT_ONCE = 1024
 
 ANY = 2**62
 # Distances are widened by this share before groups are left out: more than rounding can take away.
@@ -70,13 +72,13 @@ class _Aim:
 def _ring(away: np.ndarray, near: np.ndarray, far: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """How near and how far each group's rows can lie from a query.
 
-    ``away`` is the query's distance from each split point; ``near`` and
+    ``away`` is a query's distance from each split point, or a row of them for each query; ``near`` and
     ``far`` hold the distances of each group's rows (column) from it (row).
     A group outside the ring between two distances cannot hold a row inside it.
     """
-    away = away[:, None]
-    closest = np.maximum(near - away, away - far).max(axis=0)
-    farthest = (away + far).min(axis=0)
+    away = away[..., None]
+    closest = np.maximum(near - away, away - far).max(axis=-2)
+    farthest = (away + far).min(axis=-2)
     slack = SLACK * (1 + farthest)
     return closest - slack, farthest + slack
 
@@ -103,37 +105,80 @@ class SplitTree:
         far = np.array([away[group == g].max(axis=0) for g in kept]).T
         return splits, kept, near, far, [self._grow(rows[group == g]) for g in kept]
 
-    def search(self, anchor: np.ndarray, own: int, label: int, same: bool, low: int, high: int, k: int):
-        """The ``k`` best rows with a product from ``low`` to ``high``, as (minus product, id), best first.
+    def search(self, queries: Queries, same: bool, k: int) -> Found:
+        """The ``k`` best rows for each query with a product from its ``low`` to its ``high``.
 
-        Rows have the anchor's label or another one, as ``same`` says; ``own`` is the anchor's id.
+        Rows have the anchor's label or another one, as ``same`` says, and another id.
         """
-        aim = _Aim(anchor[None].astype(float), self.level)
-        best: list[tuple[int, int]] = []
-        inner = aim.distance(high)[0]
-        # Nodes by how near their rows can be, then by the distance of their split point.
-        ahead = [(0.0, 0.0, 0, self.root)]
-        pushed = 0
-        while ahead:
-            closest, _, _, node = heapq.heappop(ahead)
-            if closest > aim.distance(low)[0]:
-                break
+        aim = _Aim(queries.anchors.astype(float), self.level)
+        found = Found(queries.low.copy(), k)
+
+        def visit(node, waiting: np.ndarray) -> None:
             if isinstance(node, np.ndarray):
-                products = self.vectors[node] @ anchor
-                fits = (products >= low) & (products <= high) & ((self.labels[node] == label) == same)
-                fits &= self.ids[node] != own
-                if fits.any():
-                    best = sorted([*best, *zip((-products[fits]).tolist(), self.ids[node[fits]].tolist())])[:k]
-                    if len(best) == k:
-                        low = max(low, -best[-1][0])  # ties are still wanted
-                continue
+                self._compare(node, queries, waiting, same, found)
+                return
             splits, own_splits, near, far, groups = node
-            away = _distances(aim.points, np.zeros(1), self.reals[splits], self.lifts[splits])[0]
+            away = _distances(aim.points[waiting], np.zeros(len(waiting)), self.reals[splits], self.lifts[splits])
             closest, farthest = _ring(away, near, far)
-            for g in np.flatnonzero(farthest >= inner):
-                pushed += 1
-                heapq.heappush(ahead, (max(closest[g], inner), away[own_splits[g]], pushed, groups[g]))
-        return best
+            inner = aim.distance(queries.high)[waiting]
+            # The groups near most of the queries come first and narrow the rings for the others.
+            for g in np.argsort(away[:, own_splits].sum(axis=0)):
+                keep = (farthest[:, g] >= inner) & (closest[:, g] <= aim.distance(found.low)[waiting])
+                if keep.any():
+                    visit(groups[g], waiting[keep])
+
+        visit(self.root, np.arange(len(queries.low)))
+        return found
+
+    def _compare(self, rows: np.ndarray, queries: Queries, waiting: np.ndarray, same: bool, found: Found) -> None:
+        anchors = queries.anchors[waiting]
+        if self.level < 2**53:  # no partial sum is larger, so floating-point products are exact
+            products = (anchors.astype(float) @ self.reals[rows].T).astype(np.int64)
+        else:
+            products = anchors @ self.vectors[rows].T
+        fits = (products >= found.low[waiting][:, None]) & (products <= queries.high[waiting][:, None])
+        fits &= (self.labels[rows] == queries.labels[waiting][:, None]) == same
+        fits &= self.ids[rows] != queries.ids[waiting][:, None]
+        q, r = np.nonzero(fits)
+        if len(q):
+            found.add(waiting[q], products[q, r], self.ids[rows[r]])
+
+
+@dataclass(frozen=True)
+class Queries:
+    """Anchors with the products wanted of them."""
+
+    anchors: np.ndarray
+    ids: np.ndarray
+    labels: np.ndarray
+    low: np.ndarray
+    high: np.ndarray
+
+
+class Found:
+    """The ``k`` best rows of each query so far: its number, the product and the row's id."""
+
+    def __init__(self, low: np.ndarray, k: int):
+        self.low, self.k = low, k
+        self.query, self.product, self.id = (np.zeros(0, np.int64) for _ in range(3))
+
+    def add(self, query: np.ndarray, product: np.ndarray, ids: np.ndarray) -> None:
+        """Take in more rows; ``low`` rises to the worst of ``k`` rows, whose equals are still wanted."""
+        changed = np.isin(self.query, query)
+        query, product, ids = (
+            np.concatenate([old[changed], new])
+            for old, new in ((self.query, query), (self.product, product), (self.id, ids))
+        )
+        order = np.lexsort((ids, -product, query))
+        query, product, ids = query[order], product[order], ids[order]
+        rank = np.arange(len(query)) - np.searchsorted(query, query)
+        last = rank == self.k - 1
+        self.low[query[last]] = np.maximum(self.low[query[last]], product[last])
+        best = rank < self.k
+        self.query, self.product, self.id = (
+            np.concatenate([old[~changed], new[best]])
+            for old, new in ((self.query, query), (self.product, product), (self.id, ids))
+        )
 
 
 class _Top:
@@ -223,7 +268,6 @@ class ShardedRows:
                 is_row = batch.column("query").is_null().to_numpy(zero_copy_only=False)
                 # Stretches of one shard and one kind.
                 cuts = np.flatnonzero((np.diff(shard) != 0) | np.diff(is_row)) + 1
-                found = []
                 for start, stop in zip([0, *cuts], [*cuts, len(shard)]):
                     part = batch.slice(start, stop - start)
                     if shard[start] != current:
@@ -238,12 +282,13 @@ class ShardedRows:
                         waiting = []
                     if tree is None:
                         continue
-                    fields = [part.column(c).to_pylist() for c in ("query", "id", "label", "low", "high")]
-                    for anchor, query, own, label, low, high in zip(_matrix(part.column("vector")), *fields):
-                        best = tree.search(anchor, own, label, same, low, high, k)
-                        found.extend((query, i, -product) for product, i in best)
-                columns = zip(*found) if found else [[]] * 3
-                yield pa.record_batch([pa.array(c, pa.int64()) for c in columns], ["query", "found", "score"])
+                    ids, labels, low, high = (part.column(c).to_numpy() for c in ("id", "label", "low", "high"))
+                    for at in range(0, part.num_rows, QUERIES_AT_ONCE):
+                        now = slice(at, at + QUERIES_AT_ONCE)
+                        queries = Queries(_matrix(part.column("vector"))[now], ids[now], labels[now], low[now], high[now])
+                        best = tree.search(queries, same, k)
+                        columns = [part.column("query").to_numpy()[now][best.query], best.id, best.product]
+                        yield pa.record_batch([pa.array(c) for c in columns], ["query", "found", "score"])
 
         hits = together.mapInArrow(run, "query long, found long, score long")
         order = Window.partitionBy("query").orderBy(F.desc("score"), "found")

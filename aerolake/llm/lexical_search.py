@@ -34,8 +34,8 @@ RESULTS = 50
 
 # Queries that one pass over the documents answers; more of them take further passes.
 QUERIES_PER_PASS = 500
-# A tree holds fewer documents when the queries have many terms, to bound its memory.
-TREE_CELLS = 3_000_000
+# A tree holds fewer documents when the queries have many terms, to bound the memory of its centres.
+TREE_CELLS = 1_000_000
 TREE_DOCUMENTS = 4096
 LEAF_DOCUMENTS = 32
 
@@ -48,57 +48,89 @@ def terms(text: str | None) -> list[bytes]:
     return TERM.findall((text or "").encode().lower())
 
 
+class Cells:
+    """Sparse rows of whole numbers: the columns and values of all rows, one row after another."""
+
+    def __init__(self, lengths: np.ndarray, columns: np.ndarray, values: np.ndarray):
+        self.lengths, self.columns, self.values = lengths, columns, values
+        self.starts = np.cumsum(lengths) - lengths
+
+    def take(self, rows: np.ndarray) -> Cells:
+        lengths = self.lengths[rows]
+        shift = self.starts[rows] - (np.cumsum(lengths) - lengths)
+        at = np.repeat(shift, lengths) + np.arange(lengths.sum())
+        return Cells(lengths, self.columns[at], self.values[at])
+
+    def times(self, weights: np.ndarray) -> np.ndarray:
+        """The product of every row with one weight a column; no row may be empty."""
+        return np.add.reduceat(self.values * weights[self.columns], self.starts)
+
+
 class BallTree:
-    """Documents as rows of ``cells`` (whole numbers), halved until few are left together.
+    """Documents halved until few are left together, each node with its centre and radius.
 
     Distances are measured with every column divided by its ``scale``; a
     query's length counts the columns it uses times their scale, so their
     product bounds the score whatever the scale is.
     """
 
-    def __init__(self, cells: np.ndarray, ids: np.ndarray, scale: np.ndarray):
-        points = cells / scale
-        order = np.arange(len(cells))
+    def __init__(self, cells: Cells, ids: np.ndarray, scale: np.ndarray):
+        self.scale = scale
+        scaled = Cells(cells.lengths, cells.columns, cells.values / scale[cells.columns])
+        squares = np.add.reduceat(scaled.values**2, scaled.starts)
+        order = np.arange(len(ids))
         self.spans: list[tuple[int, int]] = []
         self.children: list[tuple[int, int] | None] = []
         self.centres: list[np.ndarray] = []
         self.radii: list[float] = []
-        self.used: list[np.ndarray] = []
+
+        def away(mine: Cells, rows: np.ndarray, point: np.ndarray) -> np.ndarray:
+            """Distances from a point, too large by more than rounding can take away."""
+            both = squares[rows] + point @ point
+            return np.sqrt(np.maximum(both - 2 * mine.times(point), 0) + 1e-12 * both)
+
+        def dense(row: int) -> np.ndarray:
+            one = scaled.take(np.array([row]))
+            return np.bincount(one.columns, one.values, len(scale))
 
         def grow(start: int, stop: int) -> int:
             node = len(self.spans)
             rows = order[start:stop]
-            mine = points[rows]
-            centre = mine.mean(axis=0)
-            away = np.sqrt(((mine - centre) ** 2).sum(axis=1))
+            mine = scaled.take(rows)
+            centre = np.bincount(mine.columns, mine.values, len(scale)) / len(rows)
+            distances = away(mine, rows, centre)
             self.spans.append((start, stop))
             self.children.append(None)
-            self.centres.append(centre * scale)
-            self.radii.append(away.max())
-            self.used.append(cells[rows].any(axis=0))
-            if stop - start > LEAF_DOCUMENTS and away.max() > 0:
+            self.centres.append(centre)
+            self.radii.append(distances.max())
+            if stop - start > LEAF_DOCUMENTS:
                 # Halve along the line between two documents far apart.
-                one = mine[away.argmax()]
-                other = mine[((mine - one) ** 2).sum(axis=1).argmax()]
-                order[start:stop] = rows[np.argsort(mine @ (other - one), kind="stable")]
+                one = dense(rows[distances.argmax()])
+                other = dense(rows[away(mine, rows, one).argmax()])
+                order[start:stop] = rows[np.argsort(mine.times(other - one), kind="stable")]
                 half = (start + stop) // 2
                 self.children[node] = (grow(start, half), grow(half, stop))
             return node
 
-        grow(0, len(cells))
-        self.cells, self.ids, self.scale = cells[order], ids[order], scale
+        grow(0, len(ids))
+        self.ids = ids[order]
+        ordered = cells.take(order)
+        self.leaves = {
+            node: ordered.take(np.arange(*span)) for node, span in enumerate(self.spans) if not self.children[node]
+        }
 
     def bounds(self, queries: np.ndarray) -> np.ndarray:
         """The most that a document below each node can score, by node and query (0/1 rows).
 
-        Widened by more than rounding can take away.
+        Only columns that both a node and a query use take part.  Widened by
+        more than rounding can take away.
         """
-        centre = np.array(self.centres) @ queries.T
-        length = np.sqrt(np.array(self.used, float) @ (queries * self.scale**2).T)
-        return (centre + np.array(self.radii)[:, None] * length) * (1 + 1e-9) + 1
+        centres = np.array(self.centres)
+        length = np.sqrt((centres != 0) @ (queries * self.scale**2).T)
+        return (centres @ (queries * self.scale).T + np.array(self.radii)[:, None] * length) * (1 + 1e-9) + 1
 
-    def search(self, columns: np.ndarray, bounds: np.ndarray, best: list[tuple[int, int]], k: int) -> int:
-        """Bring ``best``, a heap of (score, minus id), up to date for one query; returns the leaves visited."""
+    def search(self, query: np.ndarray, bounds: np.ndarray, best: list[tuple[int, int]], k: int) -> int:
+        """Bring ``best``, a heap of (score, minus id), up to date for a 0/1 query; returns the leaves visited."""
         leaves = 0
         ahead = [(-bounds[0], 0)]
         while ahead:
@@ -110,8 +142,8 @@ class BallTree:
                     heapq.heappush(ahead, (-bounds[child], child))
                 continue
             leaves += 1
-            start, stop = self.spans[node]
-            scores = self.cells[start:stop, columns].sum(axis=1)
+            start = self.spans[node][0]
+            scores = self.leaves[node].times(query)
             for i in np.flatnonzero(scores >= (best[0][0] if len(best) == k else 1)):
                 found = (int(scores[i]), -int(self.ids[start + i]))
                 if len(best) < k:
@@ -161,34 +193,28 @@ def _search_pass(docs: DataFrame, queries: list[list[bytes]], k: int) -> DataFra
     for row in holding:
         weights[row["term"]] = math.floor(1000 * math.log((2 * n_docs + 2) / (2 * row["count"] + 1)))
 
-    columns = [np.array([vocabulary[t] for t in q], np.int64) for q in queries]
-    sent = spark.sparkContext.broadcast((weights, columns))
-    tree_documents = max(LEAF_DOCUMENTS, min(TREE_DOCUMENTS, TREE_CELLS // max(len(vocabulary), 1)))
+    wanted = np.zeros((len(queries), len(vocabulary)), np.int8)
+    for row, query in zip(wanted, queries):
+        row[[vocabulary[t] for t in query]] = 1
+    sent = spark.sparkContext.broadcast((weights, wanted))
+    tree_documents = max(LEAF_DOCUMENTS, min(TREE_DOCUMENTS, TREE_CELLS * LEAF_DOCUMENTS // max(len(vocabulary), 1)))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        weights, columns = sent.value
-        wanted = np.zeros((len(columns), len(weights)))
-        for row, used in zip(wanted, columns):
-            row[used] = 1
+        weights, wanted = sent.value
+        wanted = wanted.astype(np.int64)
         scale = np.sqrt(np.maximum(weights, 1))
-        best: list[list[tuple[int, int]]] = [[] for _ in columns]
+        best: list[list[tuple[int, int]]] = [[] for _ in wanted]
         for batch in batches:
             for at in range(0, batch.num_rows, tree_documents):
                 part = batch.slice(at, tree_documents)
-                n, ids = part.column("n").to_numpy(), part.column("doc_id").to_numpy()
-                used = part.column("terms")
-                rows = np.repeat(np.arange(len(n)), used.value_lengths().to_numpy())
-                terms = used.flatten().to_numpy()
-                times = part.column("times").flatten().to_numpy()
-                length = 50 + (50 * n * n_docs) // n_terms
-                cells = np.zeros((len(n), len(weights)), np.int64)
-                cells[rows, terms] = weights[terms] * (1_000_000_000 * times // (1000 * times + 20 * length[rows]))
-                some = cells.any(axis=1)
-                if some.any():
-                    tree = BallTree(cells[some], ids[some], scale)
-                    bounds = tree.bounds(wanted)
-                    for q, used in enumerate(columns):
-                        tree.search(used, bounds[:, q], best[q], k)
+                lengths = part.column("terms").value_lengths().to_numpy()
+                terms, times = (part.column(c).flatten().to_numpy() for c in ("terms", "times"))
+                damping = 50 + (50 * part.column("n").to_numpy() * n_docs) // n_terms
+                shares = 1_000_000_000 * times // (1000 * times + 20 * np.repeat(damping, lengths))
+                tree = BallTree(Cells(lengths, terms, weights[terms] * shares), part.column("doc_id").to_numpy(), scale)
+                bounds = tree.bounds(wanted)
+                for q, query in enumerate(wanted):
+                    tree.search(query, bounds[:, q], best[q], k)
         found = [(q, -doc, score) for q, heap in enumerate(best) for score, doc in heap]
         yield pa.record_batch(
             [pa.array(c, pa.int64()) for c in (zip(*found) if found else [[]] * 3)], ["query", "doc_id", "score"]

@@ -13,25 +13,30 @@ them, and the tasks' counts add up to where each task's numbers begin.
 
 from __future__ import annotations
 
+import base64
 import os
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 from functools import lru_cache
 
-import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from aerolake.llm.tables import read_table, stored
 
 SEQUENCE_TOKENS = 1024
 END_OF_DOCUMENT = 2
 
-# Characters of text that are tokenized at once, unless one document has more.
-CHUNK_CHARS = 1_000_000
+# How byte-level vocabularies of this kind split a text into words: contractions, letters, digits, other signs, blanks.
+WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# The token behind the ranked ones, where a text names it.
+END_OF_TEXT = "<|endoftext|>"
+
+# Rows of output that are put together at once.
+ROWS_AT_ONCE = 1000
 
 PLACES = "length long, first_rank long, end_rank long, per_sequence long, first_sequence long, first_offset long"
 
@@ -69,22 +74,10 @@ def plan_places(counts: dict[int, int], size: int) -> list[tuple[int, int, int,
 
 
 @lru_cache(maxsize=2)
-def tokenizer_for(content: str) -> Tokenizer:
-    """The tokenizer of a file's content, built once in each Python worker."""
-    return Tokenizer.from_str(content)
-
-
-def _chunks(texts: list[str]) -> Iterator[list[str]]:
-    chunk: list[str] = []
-    chars = 0
-    for text in texts:
-        if chunk and chars + len(text) > CHUNK_CHARS:
-            yield chunk
-            chunk, chars = [], 0
-        chunk.append(text)
-        chars += len(text)
-    if chunk:
-        yield chunk
+def tokenizer_for(content: bytes) -> tiktoken.Encoding:
+    """The tokenizer of a file of ranked tokens, built once in each Python worker."""
+    ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, content.splitlines())}
+    return tiktoken.Encoding("ranks", pat_str=WORDS, mergeable_ranks=ranks, special_tokens={END_OF_TEXT: len(ranks)})
 
 
 def tokenized_pieces(docs: DataFrame, tokenizer_file: str, size: int, end_id: int) -> DataFrame:
@@ -92,29 +85,30 @@ def tokenized_pieces(docs: DataFrame, tokenizer_file: str, size: int, end_id: in
 
     ``task`` and ``nth`` number the pieces of each length within a task.
     """
-    with open(tokenizer_file, encoding="utf-8") as f:
+    with open(tokenizer_file, "rb") as f:
         content = docs.sparkSession.sparkContext.broadcast(f.read())
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task for every core
         tokenizer = tokenizer_for(content.value)
         task = TaskContext.get().partitionId()
         seen: Counter[int] = Counter()
         for batch in batches:
-            done = 0
-            for texts in _chunks([t or "" for t in batch.column("text").to_pylist()]):
-                owners, rows = [], []
-                for i, encoded in enumerate(tokenizer.encode_batch_fast(texts, add_special_tokens=False), done):
-                    ids = np.array([*encoded.ids, end_id], "<u4")
-                    # Whole sequences at the end; the rest comes first.
-                    cuts = range(len(ids) % size or size, len(ids), size)
-                    for piece, (start, stop) in enumerate(zip([0, *cuts], [*cuts, len(ids)])):
-                        owners.append(i)
-                        rows.append((piece, start, stop - start, ids[start:stop].tobytes(), task, seen[stop - start]))
-                        seen[stop - start] += 1
-                done += len(texts)
-                columns = [pa.array(c, t) for c, t in zip(zip(*rows), types)]
-                yield pa.record_batch([batch.column("doc_id").take(pa.array(owners)), *columns], names)
+            owners: list[int] = []
+            rows: list[tuple] = []
+            for i, text in enumerate(batch.column("text")):
+                ids = tokenizer.encode_to_numpy(text.as_py() or "", allowed_special="all").astype("<u4").tobytes()
+                ids += end_id.to_bytes(4, "little")
+                n = len(ids) // 4
+                # Whole sequences at the end; the rest comes first.
+                cuts = range(n % size or size, n, size)
+                for piece, (start, stop) in enumerate(zip([0, *cuts], [*cuts, n])):
+                    owners.append(i)
+                    rows.append((piece, start, stop - start, ids[4 * start : 4 * stop], task, seen[stop - start]))
+                    seen[stop - start] += 1
+                if len(rows) >= ROWS_AT_ONCE or i == batch.num_rows - 1:
+                    columns = [pa.array(c, t) for c, t in zip(zip(*rows), types)]
+                    yield pa.record_batch([batch.column("doc_id").take(pa.array(owners)), *columns], names)
+                    owners, rows = [], []
 
     names = ["doc_id", "piece", "start", "length", "ids", "task", "nth"]
     types = [pa.int32(), pa.int64(), pa.int64(), pa.binary(), pa.int32(), pa.int64()]
@@ -172,7 +166,7 @@ def sequences(packed: DataFrame) -> DataFrame:
 
 def default_tokenizer() -> str:
     """The byte-level vocabulary in the folder that ``TOKENIZER_DIR`` names."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
 
 
 def packing_report(spark: SparkSession, tables_dir: str) -> DataFrame:

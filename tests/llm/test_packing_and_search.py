@@ -57,7 +57,7 @@ def test_packed_documents(spark, scratch):
     docs = spark.read.parquet(f"{scratch}/documents.parquet")
     size = 128
     packed = packing.pack_documents(docs, packing.default_tokenizer(), size)
-    tokenizer = Tokenizer.from_file(packing.default_tokenizer())
+    tokenizer = Tokenizer.from_file(packing.default_tokenizer().replace(".tiktoken", ".json"))
     wanted = Counter()
     for doc_id, text in rows:
         ids = tokenizer.encode(text or "", add_special_tokens=False).ids + [packing.END_OF_DOCUMENT]
@@ -135,11 +135,13 @@ def test_ball_tree_leaves_documents_out():
     cells = np.zeros((1000, 80), np.int64)
     for row, topic in zip(cells, topics):
         row[topic * 10 + rng.choice(10, 6, replace=False)] = rng.integers(1, 1000, 6)
-    tree = lexical_search.BallTree(cells, np.arange(1000), np.ones(80))
-    query = np.zeros((1, 80))
+    rows, columns = np.nonzero(cells)
+    sparse = lexical_search.Cells(np.bincount(rows), columns, cells[rows, columns])
+    tree = lexical_search.BallTree(sparse, np.arange(1000), np.ones(80))
+    query = np.zeros((1, 80), np.int64)
     query[0, 30:40] = 1
     best = []
-    visited = tree.search(np.arange(30, 40), tree.bounds(query)[:, 0], best, 10)
+    visited = tree.search(query[0], tree.bounds(query)[:, 0], best, 10)
     scores = cells[:, 30:40].sum(axis=1)
     assert sorted((-s, -i) for s, i in best) == sorted((-int(s), i) for i, s in enumerate(scores))[:10]
     assert visited < sum(c is None for c in tree.children) / 2
@@ -191,18 +193,15 @@ def test_split_tree_leaves_rows_out(monkeypatch):
     vectors = np.floor(256 * vectors / np.linalg.norm(vectors, axis=1)[:, None]).astype(int)
     tree = hn.SplitTree(np.arange(5000), np.zeros(5000, int), vectors, float((vectors**2).sum(axis=1).max()))
     compared = []
-
-    class Counted(np.ndarray):
-        def __getitem__(self, rows):
-            compared.append(len(rows))
-            return np.asarray(self)[rows]
-
-    tree.vectors = vectors.view(Counted)
+    compare = tree._compare
+    monkeypatch.setattr(tree, "_compare", lambda rows, *rest: (compared.append(len(rows)), compare(rows, *rest)))
     anchor = vectors[17]
     products = vectors @ anchor
     half = int(anchor @ anchor) // 2
     for low, high, most in ((-hn.ANY, hn.ANY, 500), (half // 2, half, 4000)):
         compared.clear()
-        best = tree.search(anchor, 17, 0, True, low, high, 10)
-        assert best == sorted((-int(p), i) for i, p in enumerate(products) if low <= p <= high and i != 17)[:10]
+        one = hn.Queries(anchor[None], *(np.array([x]) for x in (17, 0, low, high)))
+        best = tree.search(one, True, 10)
+        fits = sorted((-int(p), i) for i, p in enumerate(products) if low <= p <= high and i != 17)
+        assert list(zip((-best.product).tolist(), best.id.tolist())) == fits[:10]
         assert sum(compared) < most
