@@ -6,6 +6,8 @@ whole-stage-codegen pipeline and run wherever the data is read.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -104,13 +106,14 @@ ORIGIN_CITY_SUFFIX = " Hub Airport"
 DEST_CITY_SUFFIX = " Destination Airport"
 
 
-def flatten_feed(feed: DataFrame) -> DataFrame:
+def flatten_feed(feed: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Nested feed records -> raw_flights (one select, no shuffle).
 
     A null sub-object acts as all its fields null.  Missing numbers and
     airports take the feed defaults; cities default only when null (an
     empty name is kept); delays default to 0; flags come from the exact
-    status text; causes are attributed from the arrival delay.
+    status text; causes are attributed from the arrival delay.  The feed's
+    columns in ``keep`` stay, behind the others.
     """
     dep, arr = F.col("departure"), F.col("arrival")
     origin = F.coalesce(_non_empty(dep.getField("iata")), F.lit(DEFAULT_ORIGIN))
@@ -135,7 +138,7 @@ def flatten_feed(feed: DataFrame) -> DataFrame:
         "dep_timestamp": iso_wall_clock(dep.getField("scheduled")),
         "arr_timestamp": iso_wall_clock(arr.getField("scheduled")),
     }
-    return feed.select(*[base[c].alias(c) for c in schemas.RAW_COLUMNS])
+    return feed.select(*[base[c].alias(c) for c in schemas.RAW_COLUMNS], *keep)
 
 
 # ------------------------------------------------------- combined raw rows

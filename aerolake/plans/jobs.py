@@ -404,7 +404,7 @@ def unmatched_codes(spark: SparkSession, d: str) -> DataFrame:
 def load_api_pulls(spark: SparkSession, d: str) -> DataFrame:
     """Bring landed API pulls into a warehouse that holds the history; the refreshed route mart."""
     wh = warehouse.Warehouse(fresh_folder(spark, "warehouse"))
-    sinks.materialize_table(repair_self_routes(spark, d), "raw_flights", wh.path("raw_flights"))
+    warehouse.store_flights(repair_self_routes(spark, d), wh)
     pages = table(spark, d, "feed_pages")
     built = warehouse.load_pulls(spark, pages, table(spark, d, "airlines"), table(spark, d, "airports"), wh)
     return built["mart_route_performance"]

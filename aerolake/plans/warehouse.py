@@ -1,5 +1,15 @@
 """Warehouse jobs: land inputs, store raw_flights, stage, build marts, check, export.
 
+``raw_flights`` shows two kinds of rows: those of the last refresh, which the
+next one replaces, and those added since from other sources (API pulls, live
+arrivals), which stay.  Added rows name their source, so what is already there
+is read from the rows themselves.  An addition becomes visible by one change of
+the catalog, whole or not at all.  Every part is stored with its mart partials,
+so after an addition the marts are rebuilt without reading old flights.
+
+A warehouse used by several applications needs a catalog that outlives them,
+such as a Hive metastore, and one writing job at a time.
+
 Each job is one Spark plan per stored table.  Flight rows never reach the
 Spark driver: only row counts (observed during writes) and the few rows of the
 check report do.
@@ -9,6 +19,7 @@ from __future__ import annotations
 
 import logging
 import time
+import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -98,6 +109,90 @@ def _staging_failures(metrics: dict) -> dict[tuple[str, str], int]:
     return {("stg_flights", k.split(":", 1)[1]): int(v) for k, v in metrics.items() if k.startswith("nulls:")}
 
 
+# Table of the flights added since the last refresh and before; one partition an addition.
+ADDITIONS = "flight_additions"
+
+
+def _additions(spark: SparkSession, wh: Warehouse) -> DataFrame:
+    """The flights added to this warehouse, with their ``source`` and ``load``."""
+    root = wh.path(ADDITIONS)
+    if spark.catalog.tableExists(ADDITIONS):
+        if spark.sql(f"SHOW TBLPROPERTIES {ADDITIONS} ('warehouse')").first()["value"] == root:
+            return spark.table(ADDITIONS)
+        # The name stands for another warehouse's additions; its files stay.
+        spark.sql(f"DROP TABLE {ADDITIONS}")
+    columns = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in schemas.RAW_FLIGHTS)
+    spark.sql(
+        f"CREATE TABLE {ADDITIONS} ({columns}, source string, load string) USING parquet "
+        f"PARTITIONED BY (load) TBLPROPERTIES ('warehouse' = '{root}') LOCATION '{root}'"
+    )
+    return spark.table(ADDITIONS)
+
+
+def _write_flights(
+    flights: DataFrame, folder: str, metrics: dict[str, Column] | None = None, partition_by: list[str] | None = None
+) -> dict:
+    """Write flights and, beside them, their mart partials; returns ``rows`` and the metrics."""
+    observed = sinks.write_parquet(flights, f"{folder}/flights", partition_by, metrics=metrics or {})
+    stored = flights.sparkSession.read.schema(flights.schema).parquet(f"{folder}/flights")
+    sinks.write_parquet(marts.all_mart_partials(cleaning.stage_flights(stored)), f"{folder}/partials")
+    return observed
+
+
+def store_flights(
+    flights: DataFrame, wh: Warehouse, metrics: dict[str, Column] | None = None, partition_by: list[str] | None = None
+) -> dict:
+    """Replace the refreshed rows of raw_flights by ``flights``; added rows stay.
+
+    Returns the ``rows`` written and the ``metrics`` observed over them.
+    """
+    spark = flights.sparkSession
+    version = sinks.next_version(spark, "raw_flights")
+    folder = wh.path(f"raw_flights/v{version}")
+    flights = flights.select(*schemas.RAW_COLUMNS)
+    observed = _write_flights(flights, folder, metrics, partition_by)
+    if partition_by and not observed["rows"]:
+        _write_flights(flights, folder)  # without rows there are no partitions to read columns from
+    _additions(spark, wh)
+    # A partition's values are read from folder names, so every column is given its type.
+    typed = ", ".join(f"CAST({f.name} AS {f.dataType.simpleString()}) AS {f.name}" for f in schemas.RAW_FLIGHTS)
+    shown = f"SELECT {typed} FROM parquet.`{folder}/flights` UNION ALL SELECT {typed} FROM {ADDITIONS}"
+    sinks.point_table(spark, "raw_flights", version, shown)
+    return observed
+
+
+def add_flights(flights: DataFrame, wh: Warehouse) -> int:
+    """Append flights to raw_flights, each ``source`` once; returns the rows added.
+
+    ``flights`` has the columns of raw_flights, in any order, and ``source``,
+    the name of the file or pull that a row comes from.  A source must come
+    whole: rows of one that is already there are left out.  Repeated rows stay.
+    """
+    spark = flights.sparkSession
+    new = unseen(flights, wh).select(*schemas.RAW_COLUMNS, "source")
+    load = f"{time.time_ns()}-{uuid.uuid4().hex[:8]}"
+    folder = wh.path(f"{ADDITIONS}/{load}")
+    rows = int(_write_flights(new, folder)["rows"])
+    if rows:
+        spark.sql(f"ALTER TABLE {ADDITIONS} ADD PARTITION (load = '{load}') LOCATION '{folder}/flights'")
+    return rows
+
+
+def unseen(rows: DataFrame, wh: Warehouse) -> DataFrame:
+    """The rows whose ``source`` has not been added to the warehouse."""
+    return rows.join(_additions(rows.sparkSession, wh).select("source").distinct(), "source", "left_anti")
+
+
+def flight_partials(spark: SparkSession, wh: Warehouse) -> DataFrame:
+    """The stored mart partials of every row in raw_flights."""
+    _additions(spark, wh)
+    version = spark.sql("SHOW TBLPROPERTIES raw_flights ('version')").first()["value"]
+    loads = [r["partition"].split("=", 1)[1] for r in spark.sql(f"SHOW PARTITIONS {ADDITIONS}").collect()]
+    parts = [wh.path(f"raw_flights/v{version}/partials"), *(wh.path(f"{ADDITIONS}/{load}/partials") for load in loads)]
+    stored = spark.read.parquet(*parts)
+    return marts.merge_partials(stored, ["grouping_set", *marts.all_mart_keys()])
+
+
 def load_feed_warehouse(
     spark: SparkSession,
     feed_json: str,
@@ -110,40 +205,47 @@ def load_feed_warehouse(
     """Store raw_flights = self-routes repaired over feed rows plus history rows.
 
     The feed rows, the appended history and the repair form one lazy plan
-    written once, so the table is never rewritten in place.  History causes
-    are not back-filled: their zero carrier shares are real.  A missing
-    feed path fails the job.  ``partition_by=["flight_date"]`` lays a large
-    table out for date pruning.  The staging rules' null counts are
-    observed during the write and added to ``observed`` when it is given.
-    Returns the stored table and its row count.
+    written once, so the table is never rewritten in place.  Rows added from
+    other sources stay.  History causes are not back-filled: their zero
+    carrier shares are real.  A missing feed path fails the job.
+    ``partition_by=["flight_date"]`` lays a large table out for date pruning.
+    The staging rules' null counts are observed during the write and added to
+    ``observed`` when it is given.  Returns the stored table and its row count.
     """
     feed = cleaning.flatten_feed(files.read_feed_json(spark, feed_json, multi_line))
     raw = cleaning.repair_self_routes(cleaning.combine_flights(feed, history))
-    metrics = sinks.materialize_table_observed(
-        raw, "raw_flights", wh.path("raw_flights"), staging_null_counts(), partition_by=partition_by
-    )
-    rows = int(metrics["rows"])
+    metrics = store_flights(raw, wh, staging_null_counts(), partition_by)
+    counts = [F.count(F.lit(1)).alias("rows"), *(m.alias(k) for k, m in staging_null_counts().items())]
+    added = _additions(spark, wh).agg(*counts).first().asDict()
+    total = {k: int(v) + int(added[k]) for k, v in metrics.items()}
     if observed is not None:
-        observed.update(_staging_failures(metrics))
-    log.info("stored %d rows in raw_flights", rows)
-    return spark.table("raw_flights"), rows
+        observed.update(_staging_failures(total))
+    log.info("stored %d rows in raw_flights, %d of them added earlier", total["rows"], added["rows"])
+    return spark.table("raw_flights"), total["rows"]
 
 
 def build_marts(
-    raw: DataFrame, airlines: DataFrame, airports: DataFrame, wh: Warehouse, counts: dict[str, int] | None = None
+    raw: DataFrame,
+    airlines: DataFrame,
+    airports: DataFrame,
+    wh: Warehouse,
+    counts: dict[str, int] | None = None,
+    partials: DataFrame | None = None,
 ) -> dict[str, DataFrame]:
     """Expose stg_flights as a view and store the three marts as tables.
 
-    raw_flights is scanned once: the partials of all three marts come from
-    one grouping-sets aggregation, stored as ``mart_partials`` (a few rows
-    per group), and each mart is finished from that small table.  Rows
-    stored per mart are added to ``counts`` when it is given.
+    The marts are finished from the partials of all three, a few rows per
+    group.  ``partials`` are those of ``raw`` where they are stored already;
+    otherwise raw rows are scanned once, and the partials of one grouping-sets
+    aggregation are stored as table ``mart_partials``.  Rows stored per mart
+    are added to ``counts`` when it is given.
     """
     spark = raw.sparkSession
     stg = sinks.register_view(cleaning.stage_flights(raw), "stg_flights")
-    sinks.write_parquet(marts.all_mart_partials(stg), wh.path("mart_partials"))
-    all_partials = spark.read.parquet(wh.path("mart_partials"))
-    finished = {n: marts.finish(n, marts.mart_partials_of(all_partials, n), airlines, airports) for n in MART_TABLES}
+    if partials is None:
+        sinks.materialize_table(marts.all_mart_partials(stg), "mart_partials", wh.path("mart_partials"))
+        partials = spark.table("mart_partials")
+    finished = {n: marts.finish(n, marts.mart_partials_of(partials, n), airlines, airports) for n in MART_TABLES}
     stored = sinks.run_concurrently(
         [lambda n=n: sinks.materialize_table(finished[n], n, wh.path(n)) for n in MART_TABLES]
     )
@@ -155,43 +257,39 @@ def build_marts(
     return out
 
 
+def rebuild_marts(
+    spark: SparkSession, airlines: DataFrame, airports: DataFrame, wh: Warehouse, counts: dict[str, int] | None = None
+) -> dict[str, DataFrame]:
+    """Bring the marts up to date with raw_flights, from stored partials; no flight is read."""
+    return build_marts(spark.table("raw_flights"), airlines, airports, wh, counts, flight_partials(spark, wh))
+
+
 def export_tables(spark: SparkSession, tables: dict[str, DataFrame], export_dir: str) -> DataFrame:
     """Export staging, marts and dimensions as headered CSV folders; one status per table."""
     order = ("stg_flights", *MART_TABLES, "airlines", "airports")
     return sinks.export_csv(spark, {t: tables[t] for t in order if t in tables}, export_dir)
 
 
-FOLDED_SCHEMA = "arrival_file string"
-
-
 def fold_arrivals(
     spark: SparkSession, fact_path: str, airlines: DataFrame, airports: DataFrame, wh: Warehouse, export_dir: str | None = None
 ) -> dict[str, DataFrame]:
     """Append ingested live arrivals to raw_flights, then rebuild and export the marts.
 
     ``fact_path`` is the folder that the stream ingest writes.  Its files are
-    complete and never change, so the names of those already appended, kept in
-    ``folded_arrivals`` in the warehouse folder, tell which are new: a second
-    run adds only what has arrived since, and repeated arrivals stay repeated.
-    The names are recorded right after the append; after a crash between the
-    two, rebuild raw_flights before folding again.
+    complete and never change, so each is a source of its own: a second run
+    reads and adds only files that have arrived since, and repeated arrivals
+    stay repeated.
 
     Live marts take their history from the batch sources, not from
     raw_flights, so folded arrivals count once there too.
     """
-    log_path = wh.path("folded_arrivals")
-    spark.createDataFrame([], FOLDED_SCHEMA).write.mode("append").parquet(log_path)
-    folded = spark.read.schema(FOLDED_SCHEMA).parquet(log_path)
-    arrivals = spark.read.parquet(fact_path).withColumn("arrival_file", F.col("_metadata.file_path"))
-    files_now = arrivals.select("arrival_file").distinct().join(folded, "arrival_file", "left_anti")
-    # Stored first: the append and the record must name the same files, also if more arrive meanwhile.
-    fold = wh.path(f"folds/{time.time_ns()}")
-    files_now.write.parquet(fold)
-    new_files = spark.read.schema(FOLDED_SCHEMA).parquet(fold)
-    rows = sinks.append_flights(arrivals.join(new_files, "arrival_file", "left_semi"), "raw_flights")
-    new_files.write.mode("append").parquet(log_path)
-    log.info("appended %d live arrivals to raw_flights", rows)
-    tables = build_marts(spark.table("raw_flights"), airlines, airports, wh)
+    source = F.col("_metadata.file_path").alias("source")
+    # Names of new files, of which the Spark driver lists all anyway.
+    new = [r["source"] for r in unseen(spark.read.parquet(fact_path).select(source).distinct(), wh).collect()]
+    if new:
+        rows = add_flights(spark.read.schema(schemas.RAW_FLIGHTS).parquet(*new).select("*", source), wh)
+        log.info("appended %d live arrivals to raw_flights", rows)
+    tables = rebuild_marts(spark, airlines, airports, wh)
     if export_dir is not None:
         export_tables(spark, {**tables, "airlines": airlines, "airports": airports}, export_dir)
     return tables
@@ -202,30 +300,18 @@ def load_pulls(spark: SparkSession, pages: DataFrame, airlines: DataFrame, airpo
 
     ``pages`` holds whole pulls.  Only pulls without an error page are loaded;
     the error pages of the others are stored as table ``failed_feed_pulls``.
-    ``loaded_pulls`` in the warehouse folder names the pulls already in
-    raw_flights, so that loading the same pages again adds nothing.  It is
-    written right after the append; after a crash between the two, rebuild
-    raw_flights before loading again.
+    Each pull is a source of its own, so loading the same pages again adds
+    nothing.
     """
-    log_path = wh.path("loaded_pulls")
-    schema = pages.select(F.col("pull_id").alias("loaded")).schema
-    spark.createDataFrame([], schema).write.mode("append").parquet(log_path)
-    loaded = spark.read.schema(schema).parquet(log_path)
     records, failures = files.pages_to_records(pages)
     failed = sinks.materialize_table(failures, "failed_feed_pulls", wh.path("failed_feed_pulls"))
     if failed:
         log.warning("%d failed feed pages were set aside in failed_feed_pulls", failed)
-
-    pulls = records.select("pull_id").distinct()
-    # Stored first: the append and the record must name the same pulls, also if more land meanwhile.
-    batch = wh.path(f"pull_batches/{time.time_ns()}")
-    pulls.join(loaded, F.col("pull_id").eqNullSafe(F.col("loaded")), "left_anti").toDF("loaded").write.parquet(batch)
-    new = spark.read.schema(schema).parquet(batch)
-    added = records.join(new, F.col("pull_id").eqNullSafe(F.col("loaded")), "left_semi")
-    rows = sinks.append_flights(cleaning.repair_self_routes(cleaning.flatten_feed(added)), "raw_flights")
-    new.write.mode("append").parquet(log_path)
+    source = F.concat(F.lit("pull "), F.coalesce(F.col("pull_id").cast("string"), F.lit("without id")))
+    flights = cleaning.flatten_feed(records.withColumn("source", source), keep=["source"])
+    rows = add_flights(cleaning.repair_self_routes(flights), wh)
     log.info("appended %d feed records to raw_flights", rows)
-    tables = build_marts(spark.table("raw_flights"), airlines, airports, wh)
+    tables = rebuild_marts(spark, airlines, airports, wh)
     sinks.materialize_table(quality.run_checks(tables), "check_report", wh.path("check_report"))
     return tables
 
@@ -249,12 +335,14 @@ def refresh_warehouse(
     fail_on_check: bool = False,
     raw_partition_by: list[str] | None = None,
 ) -> DataFrame:
-    """Rebuild everything in one run; report the stored tables' sizes, observed while writing them.
+    """Rebuild everything in one run, keeping added flights; report the stored tables' sizes.
 
     Loads dimensions, stores raw_flights (feed plus cleaned CSV history,
     self-routes repaired), exposes stg_flights, stores the marts, runs the
     not-null checks (warn, or fail with ``fail_on_check``) and exports.  The
-    tables ``check_report`` and ``export_status`` keep their outcomes.  A build error aborts the run; a rerun replaces every table.
+    tables ``check_report`` and ``export_status`` keep their outcomes.  A build
+    error aborts the run; a rerun replaces every table.  Readers find each
+    table throughout.
     """
     counts: dict[str, int] = {}
     dims = load_dimensions(spark, inputs.airlines_csv, inputs.airports_csv, wh, counts)
@@ -264,7 +352,7 @@ def refresh_warehouse(
         spark, inputs.feed_json, history, wh, inputs.feed_multi_line, raw_partition_by, known
     )
     counts["stg_flights"] = counts["raw_flights"]  # staging is a view: one row per raw row
-    tables = {"raw_flights": raw, **build_marts(raw, dims["airlines"], dims["airports"], wh, counts), **dims}
+    tables = {"raw_flights": raw, **rebuild_marts(spark, dims["airlines"], dims["airports"], wh, counts), **dims}
     report = quality.run_checks(tables, fail=fail_on_check, known=known)
     sinks.materialize_table(report, "check_report", wh.path("check_report"))
     if export_dir is not None:

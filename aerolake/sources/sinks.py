@@ -1,15 +1,15 @@
 """Writers: Parquet datasets, catalog tables, views, CSV exports and JSON.
 
-Tables are stored as Parquet below an explicit location and registered in the
-session catalog under their name.  Replacing a table writes a new folder and
-then moves the name; appends keep duplicates.  Row counts are taken with ``DataFrame.observe``
-while the data is written, so no second pass over the output is needed.
+A stored table is a view, in the session catalog, of the newest version of its
+data.  Replacing it writes another version and then replaces the view, which is
+one change of the catalog: a reader finds the old rows or the new ones, and
+always one of them.  Row counts are taken with ``DataFrame.observe`` while the
+data is written, so no second pass over the output is needed.
 """
 
 from __future__ import annotations
 
 import logging
-import uuid
 from collections.abc import Mapping
 from concurrent.futures import ThreadPoolExecutor
 
@@ -53,51 +53,38 @@ def write_parquet(
     return dict(obs.get) if metrics is not None else int(obs.get["rows"])
 
 
+# Versions of a table kept on disk.  The oldest is written over, so a reader has two replacements' time to finish.
+KEPT_VERSIONS = 3
+
+
+def next_version(spark: SparkSession, name: str) -> int:
+    """The version to write next for table ``name``: never the one that readers find now."""
+    if not spark.catalog.tableExists(name):
+        return 0
+    now = spark.sql(f"SHOW TBLPROPERTIES `{name}` ('version')").first()["value"]
+    return (int(now) + 1) % KEPT_VERSIONS if now.isdigit() else 0
+
+
+def point_table(spark: SparkSession, name: str, version: int, query: str) -> None:
+    """Let table ``name`` show the rows of ``query`` from now on."""
+    spark.sql(f"CREATE OR REPLACE VIEW `{name}` TBLPROPERTIES ('version' = '{version}') AS {query}")
+
+
 def materialize_table(
-    df: DataFrame,
-    name: str,
-    path: str,
-    fmt: str = "parquet",
-    options: Mapping[str, str] | None = None,
-    partition_by: list[str] | None = None,
+    df: DataFrame, name: str, path: str, fmt: str = "parquet", partition_by: list[str] | None = None
 ) -> int:
-    """Create or replace table ``name``, stored in a new folder below ``path``; returns its rows.
+    """Create or replace table ``name``, stored in a version folder below ``path``; returns its rows.
 
-    The new data is complete before the name moves to it.  A failed build
-    leaves the old table as it was, and whoever still reads the old version
-    can finish.
-    """
-    return int(materialize_table_observed(df, name, path, {}, fmt, options, partition_by)["rows"])
-
-
-def materialize_table_observed(
-    df: DataFrame,
-    name: str,
-    path: str,
-    metrics: Mapping[str, Column],
-    fmt: str = "parquet",
-    options: Mapping[str, str] | None = None,
-    partition_by: list[str] | None = None,
-) -> dict:
-    """:func:`materialize_table`, also computing aggregate ``metrics`` of the rows written.
-
-    The metrics (for example null counts) are observed in the same pass as
-    the write, so they cost no extra scan.  Returns ``rows`` and each metric.
+    The new data is complete before readers find it.  A failed build leaves
+    the old table as it was.
     """
-    obs = Observation(f"materialize_{name}")
-    metrics_of = [m.alias(k) for k, m in metrics.items()]
-    observed = _gathered(df, partition_by).observe(obs, F.count(F.lit(1)).alias("rows"), *metrics_of)
-    version = uuid.uuid4().hex
-    writer = observed.write.format(fmt).option("path", f"{path}/{version}")
-    for k, v in (options or {}).items():
-        writer = writer.option(k, v)
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
     spark = df.sparkSession
-    writer.saveAsTable(f"{name}_{version}")
-    spark.sql(f"DROP TABLE IF EXISTS `{name}`")
-    spark.sql(f"ALTER TABLE `{name}_{version}` RENAME TO `{name}`")
-    return dict(obs.get)
+    version = next_version(spark, name)
+    folder = f"{path}/v{version}"
+    observed, obs = _observed(_gathered(df, partition_by), f"materialize_{name}")
+    observed.write.format(fmt).mode("overwrite").partitionBy(*partition_by or []).save(folder)
+    point_table(spark, name, version, f"SELECT * FROM {fmt}.`{folder}`")
+    return int(obs.get["rows"])
 
 
 def register_view(df: DataFrame, name: str) -> DataFrame:
@@ -106,14 +93,6 @@ def register_view(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.table(name)
 
 
-def append_flights(df: DataFrame, name: str) -> int:
-    """Append rows to an existing table, matching columns by name; duplicates are kept."""
-    columns = df.sparkSession.table(name).columns
-    observed, obs = _observed(df.select(*[F.col(f"`{c}`") for c in columns]), f"append_{name}")
-    observed.write.mode("append").insertInto(name)
-    return int(obs.get["rows"])
-
-
 # CSV layout shared by exports: header, null as an empty field, quotes
 # escaped by doubling, wall-clock timestamps without fractions or zones.
 CSV_EXPORT_OPTIONS = {

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import os
+import threading
 
 import pytest
 
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 
 from aerolake import schemas
 from aerolake.operators import cleaning, marts, reports
+from aerolake.plans import warehouse
 from aerolake.sources import sinks
 
 from .builders import airlines, raw_rows
@@ -35,15 +37,33 @@ def test_loosely_typed_rows_are_typed(spark):
 
 
 def test_append_keeps_duplicates(spark, scratch):
-    spark.sql("DROP TABLE IF EXISTS appended_flights")
+    wh = warehouse.Warehouse(scratch)
     first = raw_rows(spark, {"flight_num": "1"})
-    sinks.materialize_table(first, "appended_flights", os.path.join(scratch, "t"))
-    shuffled = raw_rows(spark, {"flight_num": "1"}, {"flight_num": "2"})
-    shuffled = shuffled.select(*reversed(shuffled.columns))
-    assert sinks.append_flights(shuffled, "appended_flights") == 2
-    assert sorted(r.flight_num for r in spark.table("appended_flights").collect()) == ["1", "1", "2"]
-    assert sinks.materialize_table(first, "appended_flights", os.path.join(scratch, "t")) == 1
-    assert spark.table("appended_flights").count() == 1
+    warehouse.store_flights(first, wh)
+    more = raw_rows(spark, {"flight_num": "1"}, {"flight_num": "2"}).withColumn("source", F.lit("more"))
+    assert warehouse.add_flights(more.select(*reversed(more.columns)), wh) == 2
+    assert sorted(r.flight_num for r in spark.table("raw_flights").collect()) == ["1", "1", "2"]
+
+
+def test_readers_always_find_a_replaced_table(spark, scratch):
+    sinks.materialize_table(spark.range(5), "replaced", f"{scratch}/t")
+    seen, failed, done = set(), [], threading.Event()
+
+    def read():
+        while not done.is_set():
+            try:
+                seen.add(spark.table("replaced").count())
+            except Exception as exc:
+                failed.append(exc)
+
+    reader = threading.Thread(target=read)
+    reader.start()
+    for n in range(6, 16):
+        sinks.materialize_table(spark.range(n), "replaced", f"{scratch}/t")
+    done.set()
+    reader.join()
+    assert not failed and seen <= set(range(5, 16))
+    assert len(os.listdir(f"{scratch}/t")) == sinks.KEPT_VERSIONS
 
 
 def test_failed_rebuild_keeps_the_old_table(spark, scratch):

@@ -8,6 +8,7 @@ import threading
 import time
 
 import pytest
+from pyspark.sql import functions as F
 
 from aerolake import schemas
 from aerolake.__main__ import REPORTS, main
@@ -184,7 +185,7 @@ def test_pulls_load_once_and_failed_ones_stay_out(spark, scratch):
     first = [_page(1, 1, [record, record]), _page(1, 2, [record]), _page(2, 1, [record]), _page(2, 2, None, failed)]
     later = [*first, _page(3, 1, [record])]
     wh = warehouse.Warehouse(f"{scratch}/wh")
-    sinks.materialize_table(raw_rows(spark, {}), "raw_flights", wh.path("raw_flights"))
+    warehouse.store_flights(raw_rows(spark, {}), wh)
     for pages, rows in ((first, 4), (first, 4), (later, 5)):
         built = warehouse.load_pulls(spark, spark.createDataFrame(pages, schema), airlines(spark), airports(spark), wh)
         raw = spark.table("raw_flights")
@@ -208,3 +209,61 @@ def test_dashboard_documents_replace_earlier_ones(spark, scratch):
             listed = sorted((r.position, r.record) for r in records if r.document == name)
             assert [p for p, _ in listed] == list(range(1, len(listed) + 1))
             assert [json.loads(r) for _, r in listed] == (content if isinstance(content, list) else [content])
+
+
+def test_added_flights_survive_a_refresh(spark, scratch, monkeypatch):
+    inputs = _land(spark, f"{scratch}/in")
+    wh = warehouse.Warehouse(f"{scratch}/wh")
+    dims = airlines(spark), airports(spark)
+    arrivals = raw_rows(spark, {"flight_num": "7"}, {"flight_num": "7"}, {"flight_num": None, "carrier": None})
+    record = {"flight_date": "2025-03-01", "departure": {"iata": "JFK"}, "arrival": {"iata": "JFK"}}
+    pages = spark.createDataFrame([_page(1, 1, [record] * 4)], schemas.FEED_PAGE)
+
+    def refresh():
+        return {r.table_name: r.row_count for r in warehouse.refresh_warehouse(spark, inputs, wh, f"{scratch}/out").collect()}
+
+    def flights():
+        built = {t: spark.table(t).agg({c: "sum"}).first()[0] for t, c in (("fct_delays", "total_flights"), ("mart_route_performance", "total_flights"))}
+        assert set(built.values()) == {spark.table("raw_flights").count()}
+        return built["fct_delays"]
+
+    assert refresh()["raw_flights"] == flights() == 6
+    arrivals.coalesce(1).write.parquet(f"{scratch}/fact")
+    for added in (9, 9):
+        warehouse.fold_arrivals(spark, f"{scratch}/fact", *dims, wh)
+        assert flights() == added
+    assert refresh()["raw_flights"] == refresh()["stg_flights"] == flights() == 9
+    nulls = {r.column_name: r.failures for r in spark.table("check_report").collect() if r.table_name == "stg_flights"}
+    assert (nulls["flight_number"], nulls["carrier_code"]) == (1, 3)
+    warehouse.load_pulls(spark, pages, *dims, wh)
+    assert flights() == 13
+
+    # A run that breaks off after writing its rows leaves nothing visible, and the next one adds them once.
+    arrivals.limit(2).coalesce(1).write.mode("append").parquet(f"{scratch}/fact")
+    with monkeypatch.context() as broken:
+        broken.setattr(warehouse, "_write_flights", lambda *a, write=warehouse._write_flights: (write(*a), 1 / 0))
+        with pytest.raises(ZeroDivisionError):
+            warehouse.fold_arrivals(spark, f"{scratch}/fact", *dims, wh)
+    assert flights() == 13
+    for _ in range(2):
+        warehouse.fold_arrivals(spark, f"{scratch}/fact", *dims, wh)
+        warehouse.load_pulls(spark, pages, *dims, wh)
+        assert refresh()["raw_flights"] == flights() == 15
+    # Another warehouse starts without these additions.
+    other = warehouse.Warehouse(f"{scratch}/other")
+    warehouse.store_flights(raw_rows(spark, {}), other)
+    assert spark.table("raw_flights").count() == 1
+
+
+def test_marts_after_an_addition_read_no_flights(spark, scratch):
+    wh = warehouse.Warehouse(f"{scratch}/wh")
+    warehouse.store_flights(raw_rows(spark, {}, {"carrier": "BB"}), wh)
+    more = raw_rows(spark, {"arr_delay": 50}, {"origin": None}).withColumn("source", F.lit("file"))
+    assert warehouse.add_flights(more.select(*reversed(more.columns)), wh) == 2
+    assert warehouse.add_flights(more, wh) == 0
+    partials = warehouse.flight_partials(spark, wh)
+    assert all("/partials/" in f for f in partials.inputFiles())
+    rebuilt = warehouse.rebuild_marts(spark, airlines(spark), airports(spark), wh)
+    kept = {t: sorted(map(repr, rebuilt[t].collect())) for t in warehouse.MART_TABLES}
+    whole = warehouse.build_marts(spark.table("raw_flights"), airlines(spark), airports(spark), wh)
+    assert kept == {t: sorted(map(repr, whole[t].collect())) for t in warehouse.MART_TABLES}
