@@ -191,3 +191,11 @@ def test_one_pass_partials_equal_per_mart_partials(spark):
         assert sorted(map(repr, got.collect())) == sorted(map(repr, expected.collect())), mart
     cong = marts.congestion(stg).collect()
     assert all(r.total_scheduled_flights > 0 for r in cong)
+
+
+def test_airlines_are_ranked_by_flight_weighted_delay(spark):
+    stg = staged(
+        spark, {"arr_delay": 10}, {"arr_delay": 40}, {"carrier": "BB", "arr_delay": 30}, {"carrier": "ZZ", "arr_delay": None}
+    )
+    rows = [tuple(r) for r in reports.airline_delay_ranking(stg, airlines(spark)).collect()]
+    assert rows == [("BB", 1, 30.0), ("Alpha Air", 2, 25.0), ("ZZ", 1, None)]
