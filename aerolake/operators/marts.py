@@ -235,8 +235,8 @@ def fct_delays_partials(stg: DataFrame, late_after: int = LATE_AFTER_MINUTES) ->
     return partials(stg, "fct_delays", late_after)
 
 
-def fct_delays_finish(partials: DataFrame, airlines: DataFrame) -> DataFrame:
-    """fct_delays columns from its partials, then the airline name."""
+def fct_measures(partials: DataFrame) -> DataFrame:
+    """fct_delays from its partials, without the airline name; no lookup is read."""
     cols = [c(k) for k in FCT_KEYS] + [
         c("total_flights").cast("long"),
         c("cancelled_flights").cast("long"),
@@ -248,7 +248,12 @@ def fct_delays_finish(partials: DataFrame, airlines: DataFrame) -> DataFrame:
     ]
     cols += [F.coalesce(c(f"{x}_sum"), F.lit(0)).cast("long").alias(f"total_{x}_delay_mins") for x in schemas.CAUSES]
     cols += [mean_of(c(f"{x}_sum"), c(f"{x}_n")).alias(f"avg_{x}_delay_mins") for x in schemas.CAUSES]
-    return with_airline(partials.select(*cols), airlines)
+    return partials.select(*cols)
+
+
+def fct_delays_finish(partials: DataFrame, airlines: DataFrame) -> DataFrame:
+    """fct_delays columns from its partials, then the airline name."""
+    return with_airline(fct_measures(partials), airlines)
 
 
 def fct_delays(stg: DataFrame, airlines: DataFrame) -> DataFrame:
@@ -316,6 +321,18 @@ def congestion(stg: DataFrame) -> DataFrame:
     return congestion_finish(congestion_partials(stg))
 
 
+def hub_cells(stg: DataFrame, late_after: int = LATE_AFTER_MINUTES) -> DataFrame:
+    """Operated and late-departing flights per date, departure hour and origin airport."""
+    return (
+        operated_flights(time_buckets(stg))
+        .groupBy("flight_date", "dep_hour", "day_of_week_num", "origin_airport")
+        .agg(
+            F.count(F.lit(1)).alias("flights"),
+            count_where(c("dep_delay_mins") > late_after).alias("delayed_flights"),
+        )
+    )
+
+
 def finish(mart: str, partials: DataFrame, airlines: DataFrame, airports: DataFrame) -> DataFrame:
     """Finish one mart from its partials (means, rates, lookups)."""
     if mart == "fct_delays":

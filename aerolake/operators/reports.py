@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from aerolake import schemas
 from aerolake.functions.joins import sized_broadcast
-from aerolake.functions.numeric import mean_of, round_half_away
+from aerolake.functions.numeric import mean_of, pct, round_half_away
 from aerolake.operators.marts import with_airline
 
 c = F.col
@@ -469,3 +469,27 @@ def hourly_profile(spark: SparkSession, cong: DataFrame) -> DataFrame:
         F.coalesce(c("_flights"), F.lit(0)).cast("long").alias("total_flights"),
         F.coalesce(mean, F.lit(0.0)).alias("avg_delay_rate_pct"),
     ).orderBy("dep_hour")
+
+
+# ------------------------------------------------------------ live congestion
+
+
+def hub_congestion(cells: DataFrame, usual: DataFrame) -> DataFrame:
+    """Late departures per date, hour and airport beside the rate that is usual for the hour and weekday.
+
+    ``cells`` come from :func:`aerolake.operators.marts.hub_cells`; ``usual``
+    is the congestion mart.  Hours and weekdays compare null-safe.
+    """
+    level = usual.select(
+        c("dep_hour").alias("_hour"), c("day_of_week_num").alias("_day"), c("dep_delay_rate_pct").alias("usual_delay_rate_pct")
+    )
+    same = cells["dep_hour"].eqNullSafe(c("_hour")) & cells["day_of_week_num"].eqNullSafe(c("_day"))
+    return cells.join(sized_broadcast(level, checked=usual), same, "left").select(
+        "flight_date",
+        "dep_hour",
+        "origin_airport",
+        "flights",
+        "delayed_flights",
+        round_half_away(pct(c("delayed_flights"), c("flights")), 2).alias("dep_delay_rate_pct"),
+        "usual_delay_rate_pct",
+    )

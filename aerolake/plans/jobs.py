@@ -7,6 +7,11 @@ report as a lazy DataFrame.  Jobs that store tables write each result to a
 new folder under the application's folder in the cluster's shared
 checkpoint folder.
 
+Reports read a mart (``fct_delays``, ``mart_route_performance``,
+``mart_congestion``) that is stored in the folder under its name, and build it
+from flight rows only where there is none.  Store it again after a change of
+the flights.
+
 History rows are the cleaned flight records (causes filled, clocks padded,
 timestamps built); staged rows are those renamed and typed.
 """
@@ -15,6 +20,7 @@ from __future__ import annotations
 
 import logging
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -59,18 +65,43 @@ def _store(df: DataFrame, name: str) -> DataFrame:
     return spark.table(name)
 
 
-def _fct(spark: SparkSession, d: str) -> DataFrame:
+def _stored_mart(spark: SparkSession, d: str, name: str) -> DataFrame | None:
+    """The mart ``name`` as stored in the folder, if it is."""
+    try:
+        return table(spark, d, name)  # Spark logs a warning where there is none
+    except AnalysisException as exc:
+        if exc.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
+def _build_fct(spark: SparkSession, d: str) -> DataFrame:
     return marts.fct_delays(staged(spark, d), table(spark, d, "airlines"))
 
 
-def _routes(spark: SparkSession, d: str) -> DataFrame:
+def _build_routes(spark: SparkSession, d: str) -> DataFrame:
     return marts.route_performance(staged(spark, d), table(spark, d, "airports"))
 
 
-def _cong(spark: SparkSession, d: str) -> DataFrame:
+def _build_congestion(spark: SparkSession, d: str) -> DataFrame:
     return marts.congestion(staged(spark, d))
 
 
+def _fct(spark: SparkSession, d: str) -> DataFrame:
+    stored = _stored_mart(spark, d, "fct_delays")
+    return _build_fct(spark, d) if stored is None else stored
+
+
+def _routes(spark: SparkSession, d: str) -> DataFrame:
+    stored = _stored_mart(spark, d, "mart_route_performance")
+    return _build_routes(spark, d) if stored is None else stored
+
+
+def _cong(spark: SparkSession, d: str) -> DataFrame:
+    stored = _stored_mart(spark, d, "mart_congestion")
+    return _build_congestion(spark, d) if stored is None else stored
+
+
 # ------------------------------------------------------------ feed records
 
 
@@ -201,17 +232,17 @@ def operated_flights(spark: SparkSession, d: str) -> DataFrame:
 
 def fct_delays(spark: SparkSession, d: str) -> DataFrame:
     """Daily carrier punctuality mart, stored as table fct_delays."""
-    return _store(_fct(spark, d), "fct_delays")
+    return _store(_build_fct(spark, d), "fct_delays")
 
 
 def route_performance(spark: SparkSession, d: str) -> DataFrame:
     """Directed route mart with airport attributes, stored as table mart_route_performance."""
-    return _store(_routes(spark, d), "mart_route_performance")
+    return _store(_build_routes(spark, d), "mart_route_performance")
 
 
 def congestion(spark: SparkSession, d: str) -> DataFrame:
     """Hour-by-weekday congestion mart of operated flights, stored as table mart_congestion."""
-    return _store(_cong(spark, d), "mart_congestion")
+    return _store(_build_congestion(spark, d), "mart_congestion")
 
 
 def with_airline(spark: SparkSession, d: str) -> DataFrame:
@@ -257,7 +288,8 @@ def hub_cause_share(spark: SparkSession, d: str, hubs=DEFAULT_HUBS) -> DataFrame
 
 def network_summary(spark: SparkSession, d: str) -> DataFrame:
     """One row of network KPIs from the daily carrier mart."""
-    return reports.network_summary(_fct(spark, d))
+    stored = _stored_mart(spark, d, "fct_delays")
+    return reports.network_summary(marts.fct_measures(marts.fct_delays_partials(staged(spark, d))) if stored is None else stored)
 
 
 def delays_by_carrier(spark: SparkSession, d: str) -> DataFrame:

@@ -14,13 +14,20 @@
   one read of the stream, one state store (grouping sets), and one commit
   per micro-batch for the three marts' versions.
 
-Versions are published with :mod:`aerolake.streaming.publish`, in bounded
+* A mart's query also refreshes the reports it is given, after every
+  micro-batch and from the mart just finished (:class:`LiveReport`).
+* ``start_hub_congestion`` compares live departures with what is usual.
+
+Mart versions are published with :mod:`aerolake.streaming.publish`, in bounded
 space, and read with ``read_published``.  No watermark is used: dropping
 late rows would change the marts.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -28,6 +35,8 @@ from pyspark.sql.streaming import StreamingQuery
 from aerolake import schemas
 from aerolake.operators import marts
 from aerolake.operators.cleaning import stage_flights, stream_rows_to_raw
+from aerolake.operators.reports import hub_congestion
+from aerolake.sources.sinks import materialize_table
 from aerolake.streaming.publish import Publisher
 
 DEFAULT_TRIGGER = {"processingTime": "10 seconds"}
@@ -79,6 +88,18 @@ def start_live_count(stream: DataFrame, out_root: str, checkpoint: str, trigger:
     )
 
 
+@dataclass(frozen=True)
+class LiveReport:
+    """A report that is derived from a mart and stored as table ``name`` after every micro-batch.
+
+    With ``fmt="text"`` its one column is written line by line, for example as JSON lines.
+    """
+
+    name: str
+    derive: Callable[[DataFrame], DataFrame]
+    fmt: str = "parquet"
+
+
 # The marts a live stream can keep current.
 LIVE_MARTS = tuple(marts.MART_KEYS)
 
@@ -92,10 +113,13 @@ def start_stream_mart(
     out_root: str,
     checkpoint: str,
     trigger: dict = DEFAULT_TRIGGER,
+    reports: Sequence[LiveReport] = (),
 ) -> StreamingQuery:
     """Keep ``mart`` equal to a batch build over history plus all arrivals.
 
-    Versions are published under ``out_root`` as table ``mart``.
+    Versions are published under ``out_root`` as table ``mart``.  The
+    ``reports`` are tables in the catalog, replaced after every micro-batch;
+    their data lies under ``out_root`` too.
 
     ``history_partials`` are the mart's partials over the history rows,
     computed once (see :func:`history_partials`) and stored, so a
@@ -106,7 +130,13 @@ def start_stream_mart(
 
     def refresh(state: DataFrame, batch_id: int) -> None:
         merged = marts.merge_partials(state.unionByName(history_partials), marts.MART_KEYS[mart])
-        publisher({mart: marts.finish(mart, merged, airlines, airports)}, batch_id)
+        finished = marts.finish(mart, merged, airlines, airports).persist()
+        try:
+            publisher({mart: finished}, batch_id)
+            for report in reports:
+                materialize_table(report.derive(finished), report.name, f"{out_root}/{report.name}", report.fmt)
+        finally:
+            finished.unpersist()
 
     return (
         live.writeStream.outputMode("complete")
@@ -166,3 +196,27 @@ def start_stream_marts(
         .trigger(**trigger)
         .start()
     )
+
+
+HUB_CONGESTION = "hub_congestion"
+
+
+def start_hub_congestion(
+    stream: DataFrame, usual: DataFrame, out_root: str, checkpoint: str, trigger: dict = DEFAULT_TRIGGER
+) -> StreamingQuery:
+    """Keep table ``hub_congestion`` current: live departures by date, hour and airport beside the usual late rate.
+
+    ``usual`` is a stored congestion mart.  A late arrival counts for its own date.
+    """
+    cells = marts.hub_cells(stage_flights(stream_rows_to_raw(stream)))
+
+    def refresh(state: DataFrame, batch_id: int) -> None:
+        materialize_table(hub_congestion(state, usual), HUB_CONGESTION, f"{out_root}/{HUB_CONGESTION}")
+
+    return (
+        cells.writeStream.outputMode("complete")
+        .option("checkpointLocation", checkpoint)
+        .foreachBatch(refresh)
+        .trigger(**trigger)
+        .start()
+    )

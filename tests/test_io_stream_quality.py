@@ -287,3 +287,52 @@ def test_one_query_keeps_all_marts_equal_to_batch(spark, scratch):
     for m in live.LIVE_MARTS:
         expected = marts.finish(m, marts.partials(stg, m), *dims)
         assert _bag(read_published(spark, root, m)) == _bag(expected), m
+
+
+def test_live_reports_follow_every_batch(spark, scratch):
+    history = raw_rows(spark, {"arr_delay": 30})
+    source, work = f"{scratch}/in", f"{scratch}/work"
+    partials = live.history_partials("mart_congestion", history, f"{work}/hist")
+    usual = spark.createDataFrame([(10, 0, 12.5), (None, None, 50.0)], "dep_hour int, day_of_week_num int, dep_delay_rate_pct double")
+    profile = live.LiveReport("test_live_profile", lambda cells: reports.hourly_profile(cells.sparkSession, cells))
+    lines = live.LiveReport("test_live_lines", lambda cells: sinks.to_json_records(cells), fmt="text")
+    now, day = dt.datetime(2025, 8, 31, 12, 0), dt.date(2025, 8, 31)
+    batches = [[_stream_row(now, day, 20)] * 2, [_stream_row(now, dt.date(2024, 1, 2), 90, "JFK"), _stream_row(now, day, 5, "LHR")]]
+    seen = []
+    for batch in batches:
+        _write_stream_file(spark, batch, source)
+        seen += batch
+        stream = live.read_flight_stream(spark, source)
+        for query in (
+            live.start_stream_mart("mart_congestion", stream, partials, airlines(spark), airports(spark), f"{work}/out",
+                                   f"{work}/ck/mart", live.AVAILABLE_NOW, [profile, lines]),
+            live.start_hub_congestion(stream, usual, f"{work}/out", f"{work}/ck/hubs", live.AVAILABLE_NOW),
+        ):
+            query.awaitTermination()
+        arrivals = cleaning.stream_rows_to_raw(spark.createDataFrame(seen, schemas.FLIGHT_STREAM))
+        cells = marts.congestion(cleaning.stage_flights(cleaning.combine_flights(history, arrivals)))
+        assert _bag(spark.table("test_live_profile")) == _bag(reports.hourly_profile(spark, cells))
+        written = [json.loads(r.value) for r in spark.table("test_live_lines").collect()]
+        assert sorted(map(repr, written)) == sorted(repr(r.asDict()) for r in cells.collect())
+        hubs = spark.table(live.HUB_CONGESTION)
+        assert hubs.agg({"flights": "sum"}).first()[0] == len(seen)
+        staged = {(r.flight_date, r.origin_airport) for r in cleaning.stage_flights(arrivals).collect()}
+        assert {(r.flight_date, r.origin_airport) for r in hubs.collect()} == staged
+
+
+def test_hub_congestion_takes_the_usual_rate_null_safe(spark):
+    cells = spark.createDataFrame(
+        [(None, 7, None, "ATL", 3, 1), (dt.date(2025, 8, 31), None, 0, None, 1, 0), (dt.date(2025, 8, 31), 7, 0, "ATL", 2, 1)],
+        "flight_date date, dep_hour int, day_of_week_num int, origin_airport string, flights long, delayed_flights long",
+    )
+    usual = spark.createDataFrame([(7, None, 50.0), (None, 0, 20.0)], "dep_hour int, day_of_week_num int, dep_delay_rate_pct double")
+    got = {(r.flight_date is None, r.dep_hour): (r.dep_delay_rate_pct, r.usual_delay_rate_pct) for r in reports.hub_congestion(cells, usual).collect()}
+    assert got == {(True, 7): (33.33, 50.0), (False, None): (0.0, 20.0), (False, 7): (50.0, None)}
+
+
+def test_reports_read_a_stored_mart(spark, scratch):
+    cells = marts.congestion(cleaning.stage_flights(raw_rows(spark, {}, {"dep_delay": 60})))
+    cells.write.parquet(f"{scratch}/mart_congestion.parquet")
+    grid = jobs.congestion_grid(spark, scratch)  # the folder holds no flights
+    assert all("/mart_congestion.parquet/" in f for f in grid.inputFiles())
+    assert grid.first().total_scheduled_flights == 2
