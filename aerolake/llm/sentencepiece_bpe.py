@@ -18,6 +18,7 @@ from collections.abc import Iterator
 from functools import lru_cache
 
 import ahocorasick
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from sentencepiece import sentencepiece_model_pb2
@@ -26,7 +27,9 @@ from aerolake.llm.tables import default_model, read_table
 
 SPACE = "▁"
 # Distinct stretches of text whose encoding a Python worker keeps at hand.
-CACHE_ENTRIES = 400_000
+CACHE_ENTRIES = 200_000
+# Characters of text after which a batch of results goes back to Spark.
+BATCH_CHARS = 4_000_000
 
 
 class BacktrackingEncoder:
@@ -157,16 +160,16 @@ class BacktrackingEncoder:
         return out.decode("utf-8", "replace")
 
 
-class EncodedParts(dict[str, tuple[int, str, str]]):
-    """Number of ids, ids joined by commas and decoded text of each stretch, worked out on first use."""
+class EncodedParts(dict[str, tuple[str, bytes, str]]):
+    """Ids joined by commas, ids as 32-bit integers and decoded text of each stretch, worked out on first use."""
 
     def __init__(self, encoder: BacktrackingEncoder):
         super().__init__()
         self.encoder = encoder
 
-    def __missing__(self, stretch: str) -> tuple[int, str, str]:
+    def __missing__(self, stretch: str) -> tuple[str, bytes, str]:
         ids = self.encoder.stretch_ids(stretch)
-        part = (len(ids), ",".join(map(str, ids)), self.encoder.surface(ids))
+        part = (",".join(map(str, ids)), np.array(ids, np.int32).tobytes(), self.encoder.surface(ids))
         if len(stretch) <= 64:
             if len(self) >= CACHE_ENTRIES:
                 self.clear()
@@ -192,27 +195,35 @@ def encode_documents(docs: DataFrame, model_file: str, with_ids: bool = True) ->
     with open(model_file, "rb") as f:
         content = docs.sparkSession.sparkContext.broadcast(f.read())
 
+    def results(encoder: BacktrackingEncoder, doc_ids: pa.Array, texts: list[str]) -> pa.RecordBatch:
+        counts, ids_digests, decoded_digests, all_ids, all_decoded = [], [], [], [], []
+        for text in texts:
+            joined, ids, decoded = zip(*map(encoder.parts.__getitem__, encoder.stretches(text))) if text else ((), (), ())
+            packed, whole = b"".join(ids), "".join(decoded)[1:]
+            counts.append(len(packed) // 4)
+            ids_digests.append(hashlib.sha256(",".join(joined).encode()).hexdigest())
+            decoded_digests.append(hashlib.sha256(whole.encode()).hexdigest())
+            if with_ids:
+                all_ids.append(packed)
+                all_decoded.append(whole)
+        columns = [doc_ids, pa.array(counts, pa.int64()), pa.array(ids_digests), pa.array(decoded_digests)]
+        if with_ids:
+            ends = np.cumsum([0, *counts], dtype=np.int32)
+            columns += [pa.ListArray.from_arrays(ends, np.frombuffer(b"".join(all_ids), np.int32)), pa.array(all_decoded)]
+        return pa.record_batch(columns, ["doc_id", *names])
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = encoder_for(content.value)
         for batch in batches:
-            rows = []
-            for text in batch.column("text").to_pylist():
-                parts = [encoder.parts[stretch] for stretch in encoder.stretches(text or "")]
-                joined = ",".join([p[1] for p in parts])
-                decoded = "".join([p[2] for p in parts])[1:]
-                row = [
-                    sum([p[0] for p in parts]),
-                    hashlib.sha256(joined.encode()).hexdigest(),
-                    hashlib.sha256(decoded.encode()).hexdigest(),
-                ]
-                rows.append(row + ([[int(i) for i in joined.split(",") if i], decoded] if with_ids else []))
-            columns = list(zip(*rows)) if rows else [[]] * len(types)
-            yield pa.record_batch(
-                [batch.column("doc_id"), *(pa.array(c, t) for c, t in zip(columns, types))], ["doc_id", *names]
-            )
+            doc_ids, texts, size = batch.column("doc_id"), [], 0
+            for at, text in enumerate(batch.column("text"), 1):
+                texts.append(text.as_py() or "")
+                size += len(texts[-1])
+                if size >= BATCH_CHARS or at == batch.num_rows:
+                    yield results(encoder, doc_ids.slice(at - len(texts), len(texts)), texts)
+                    texts, size = [], 0
 
     names = ["n_tokens", "ids_sha256", "decoded_sha256"] + ["ids", "decoded"] * with_ids
-    types = [pa.int64(), pa.string(), pa.string()] + [pa.list_(pa.int32()), pa.string()] * with_ids
     kinds = ["long", "string", "string"] + ["array<int>", "string"] * with_ids
     id_type = docs.schema["doc_id"].dataType.simpleString()
     schema = f"doc_id {id_type}, " + ", ".join(f"{n} {k}" for n, k in zip(names, kinds))
