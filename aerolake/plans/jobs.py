@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aerolake.functions.clock import iso_clock, iso_wall_clock, pad_hhmm
-from aerolake.operators import cleaning, marts, quality, reports
+from aerolake.operators import cleaning, late_arrivals, marts, quality, reports
 from aerolake.plans import dashboard, warehouse
 from aerolake.plans.folders import fresh_folder
 from aerolake.sources import files, sinks
@@ -447,3 +447,16 @@ def publish_dashboard(spark: SparkSession, d: str) -> DataFrame:
     wh = warehouse.Warehouse(fresh_folder(spark, "warehouse"))
     built = warehouse.build_marts(_all_flights(spark, d), table(spark, d, "airlines"), table(spark, d, "airports"), wh)
     return dashboard.publish_dashboard({name: built[name] for name in warehouse.MART_TABLES}, wh)
+
+
+def predict_late_arrivals(spark: SparkSession, d: str) -> DataFrame:
+    """The chance of a late arrival for every live flight, learnt from the flight records.
+
+    The model is stored in a new folder; ``late_arrivals.predict_late_arrivals``
+    scores later flights with it without training again.
+    """
+    path = fresh_folder(spark, "models", "late-arrivals")
+    late_arrivals.train_late_arrivals(staged(spark, d), path)
+    log.info("late-arrival model stored at %s", path)
+    live = cleaning.stream_rows_to_raw(table(spark, d, "flight_stream"))
+    return late_arrivals.predict_late_arrivals(cleaning.stage_flights(live), path)
