@@ -10,6 +10,7 @@ model over the restored words, fitted to labelled documents, gives the score.
 
 from __future__ import annotations
 
+import json
 import re
 from collections.abc import Iterator
 
@@ -33,8 +34,6 @@ LOOKALIKES = {
 
 # Log-probabilities of the channel.
 RESEMBLES, SEPARATES, REPEATS, PARTS_WORDS = -1.0, -0.5, -1.0, -3.0
-# Lattice states kept after each character.
-BEAM = 12
 
 # Single characters set apart by blanks.
 SPACED = re.compile(r"(?<!\S)\S(?:\s+\S(?!\S)){2,}")
@@ -43,9 +42,8 @@ TRAILING = PUNCTUATION + "\"')]}>*#$%&|<-_"
 # Distinct disguised words that a task keeps at hand.
 CACHE_ENTRIES = 100_000
 
-# Labelled documents the linear model is fitted to, and features it may use, at most.
+# Labelled documents the linear model is fitted to, at most.
 MAX_LABELLED = 20_000
-MAX_FEATURES = 5_000
 
 
 class CharacterModel:
@@ -60,7 +58,10 @@ class CharacterModel:
         self.index = {c: i + 1 for i, c in enumerate(LETTERS)}
 
     def restore(self, text: str) -> str:
-        """The likeliest words behind ``text``, joined by blanks."""
+        """The likeliest words behind ``text``, joined by blanks.
+
+        Readings that end alike are merged, so their number does not grow with the text.
+        """
         other = SYMBOLS - 1
         # (last two symbols, last character written) -> (log-probability, text so far)
         states: dict[tuple[int, int, str], tuple[float, str]] = {(0, 0, " "): (0.0, "")}
@@ -85,7 +86,7 @@ class CharacterModel:
                     reach((b, i, letter), (score + cost + self.log[a][b][i], out + letter))
                     if letter == last:
                         reach((a, b, last), (score + cost + REPEATS, out))
-            states = dict(sorted(after.items(), key=lambda x: -x[1][0])[:BEAM])
+            states = after
         return max((score + self.log[a][b][0], out) for (a, b, _), (score, out) in states.items())[1].strip()
 
 
@@ -173,8 +174,20 @@ def telling_features(sample: DataFrame) -> list[str]:
     )
     counted = stored(counted, "feature-evidence")
     least = np.log(max(1, counted.count()))
-    rows = counted.where(F.col("evidence") > float(least)).orderBy(F.col("evidence").desc(), "feature").limit(MAX_FEATURES)
-    return [r.feature for r in rows.collect()]
+    rows = counted.where(F.col("evidence") > float(least)).select("feature")
+    return sorted(r.feature for r in rows.collect())
+
+
+def picked_rows(labelled: DataFrame) -> DataFrame:
+    """At most ``MAX_LABELLED`` rows of ``labelled``, those with the smallest hashes of their texts.
+
+    The limit is found on hashes alone, so no text leaves its partition.  Rows
+    that share the hash at the limit are all left out.
+    """
+    hashed = labelled.where(F.col("toxic").isNotNull()).withColumn("hash", F.xxhash64("text"))
+    smallest = hashed.select("hash").orderBy("hash").limit(MAX_LABELLED + 1)
+    n, last = smallest.agg(F.count("hash"), F.max("hash")).first()
+    return hashed if n <= MAX_LABELLED else hashed.where(F.col("hash") < last)
 
 
 def fit(rows: list[list[int]], labels: np.ndarray, n_features: int, rounds: int = 300) -> np.ndarray:
@@ -208,12 +221,9 @@ def score_toxicity(docs: DataFrame, labelled: DataFrame) -> DataFrame:
         for texts in batches:
             yield pd.Series([list(reader.features(t or "")) for t in texts])
 
-    picked = labelled.where(F.col("toxic").isNotNull()).orderBy(F.xxhash64("text"), "toxic").limit(MAX_LABELLED)
-    # A sorted limit ends in one partition; deal its texts out again.
-    picked = picked.repartition(spark.sparkContext.defaultParallelism)
-    sample = stored(picked.select("toxic", features("text").alias("features")), "labelled-features")
+    sample = stored(picked_rows(labelled).select("toxic", features("text").alias("features")), "labelled-features")
     names = telling_features(sample)
-    present = F.array_intersect("features", F.array(*map(F.lit, names)).cast("array<string>"))
+    present = F.array_intersect("features", F.from_json(F.lit(json.dumps(names)), "array<string>"))
     rows = sample.select("toxic", present.alias("features")).collect()
     place = {name: i for i, name in enumerate(names)}
     weights = fit([[place[f] for f in r.features] for r in rows], np.array([r.toxic for r in rows], float), len(names))
