@@ -199,17 +199,20 @@ STAGE_RENAMES = (
 )
 
 
-def stage_flights(raw: DataFrame) -> DataFrame:
-    """raw_flights -> stg_flights: renamed, typed; a flag is true only when it equals 1."""
+def stage_flights(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """raw_flights -> stg_flights: renamed, typed; a flag is true only when it equals 1.
+
+    The columns ``keep`` are carried along unchanged.
+    """
     cols = [F.col(src).alias(dst) for src, dst in STAGE_RENAMES]
     cols.append(F.coalesce(F.col("cancelled") == 1, F.lit(False)).alias("is_cancelled"))
     cols.append(F.coalesce(F.col("diverted") == 1, F.lit(False)).alias("is_diverted"))
     cols += [F.col(r).cast("int").alias(s) for r, s in zip(schemas.RAW_CAUSE_COLUMNS, schemas.STAGED_CAUSE_COLUMNS)]
     cols.append(F.col("dep_timestamp").cast("timestamp_ntz").alias("actual_dep_timestamp"))
     cols.append(F.col("arr_timestamp").cast("timestamp_ntz").alias("actual_arr_timestamp"))
-    return raw.select(*cols)
+    return raw.select(*cols, *keep)
 
 
-def stream_rows_to_raw(stream: DataFrame) -> DataFrame:
-    """Live arrival rows -> raw_flights: drop ``received_at``, attribute causes."""
-    return attribute_delay(stream.drop("received_at")).select(*schemas.RAW_COLUMNS)
+def stream_rows_to_raw(stream: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Live arrival rows -> raw_flights: drop ``received_at``, attribute causes; ``keep`` is carried along."""
+    return attribute_delay(stream.drop("received_at")).select(*schemas.RAW_COLUMNS, *keep)

@@ -198,21 +198,22 @@ def _grouping_id(mart: str) -> int:
     return sum(1 << (len(keys) - 1 - i) for i, k in enumerate(keys) if k not in MART_KEYS[mart])
 
 
-def all_mart_partials(stg: DataFrame, late_after: int = LATE_AFTER_MINUTES) -> DataFrame:
+def all_mart_partials(stg: DataFrame, late_after: int = LATE_AFTER_MINUTES, by: tuple[str, ...] = ()) -> DataFrame:
     """Partials of all three marts from one pass over the staged rows.
 
     One scan, one shuffle: each row is expanded into its three grouping
     sets and aggregated map-side before the exchange.  ``grouping_set``
     tells the marts' groups apart (a real null key stays distinct from an
-    ungrouped one).  Select one mart with :func:`mart_partials_of`.
+    ungrouped one).  Select one mart with :func:`mart_partials_of`.  The
+    columns ``by`` split every mart's groups further.
     """
     m = partial_measures(late_after)
     names = list(dict.fromkeys(n for ns in MART_MEASURES.values() for n in ns))
     keys = all_mart_keys()
-    sets = [list(ks) for ks in MART_KEYS.values()]
+    sets = [[*by, *ks] for ks in MART_KEYS.values()]
     return (
         time_buckets(stg)
-        .groupingSets(sets, *keys)
+        .groupingSets(sets, *by, *keys)
         .agg(F.grouping_id().alias("grouping_set"), *[m[n].alias(n) for n in names])
     )
 

@@ -97,6 +97,22 @@ FLIGHT_STREAM = T.StructType(
     + [f for f in RAW_FLIGHTS.fields if f.name not in RAW_CAUSE_COLUMNS]
 )
 
+# Later changes to live arrivals, which have no key of their own.
+FLIGHT_CORRECTIONS = _fields(
+    [
+        ("correction_id", T.LongType()),
+        ("issued_at", T.TimestampNTZType()),
+        ("received_at", T.TimestampNTZType()),
+        ("carrier", T.StringType()),
+        ("flight_num", T.StringType()),
+        ("withdrawn", T.BooleanType()),
+        ("dep_delay", T.IntegerType()),
+        ("arr_delay", T.IntegerType()),
+        ("cancelled", T.IntegerType()),
+        ("diverted", T.IntegerType()),
+    ]
+)
+
 AIRLINES = _fields([("carrier_code", T.StringType()), ("airline_name", T.StringType())])
 
 AIRPORTS = _fields(
