@@ -198,10 +198,10 @@ def encode_documents(docs: DataFrame, model_file: str, with_ids: bool = True) ->
     def results(encoder: BacktrackingEncoder, doc_ids: pa.Array, texts: list[str]) -> pa.RecordBatch:
         counts, ids_digests, decoded_digests, all_ids, all_decoded = [], [], [], [], []
         for text in texts:
-            joined, ids, decoded = zip(*map(encoder.parts.__getitem__, encoder.stretches(text))) if text else ((), (), ())
-            packed, whole = b"".join(ids), "".join(decoded)[1:]
+            parts = [encoder.parts[stretch] for stretch in encoder.stretches(text)]
+            packed, whole = b"".join([p[1] for p in parts]), "".join([p[2] for p in parts])[1:]
             counts.append(len(packed) // 4)
-            ids_digests.append(hashlib.sha256(",".join(joined).encode()).hexdigest())
+            ids_digests.append(hashlib.sha256(",".join([p[0] for p in parts]).encode()).hexdigest())
             decoded_digests.append(hashlib.sha256(whole.encode()).hexdigest())
             if with_ids:
                 all_ids.append(packed)
