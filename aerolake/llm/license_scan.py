@@ -3,8 +3,10 @@
 Every pair of neighbouring words in a document is joined to the places where
 the same pair stands in a licence template.  A copied template shows up as
 many hits with the same offset between document and template position, its
-diagonal.  Diagonals are counted, neighbouring ones merged (a word was added
-or left out), and a span is accepted when enough of the template is covered.
+diagonal.  Diagonals are counted and neighbouring ones merged (a word was added
+or left out).  A merged span is verified: only hits that follow each other in
+the document as in the template count, less a little for each word between
+diagonals.  It is accepted when enough of the template is left.
 """
 
 from __future__ import annotations
@@ -18,8 +20,9 @@ from aerolake.llm.tables import ascii_lower, read_table
 # Letters (A-Z included), digits and everything beyond ASCII.
 WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 
-# Words that may be added or missing between merged diagonals, and the covered share a notice needs.
+# Words that may be added or missing at one place of a notice, what each costs in word pairs, and the share a notice needs.
 SLACK = 5
+GAP_COST = 0.25
 MIN_SHARE = 0.7
 
 
@@ -58,11 +61,47 @@ def template_pairs(spark: SparkSession) -> DataFrame:
     )
 
 
+def best_chain(hits: Column, n_pairs: Column) -> Column:
+    """The best chain of ``hits`` that stand in template order, as ``value``, ``start`` and ``end``.
+
+    ``hits`` is an array of ``pos`` (in the document) and ``at`` (in the template), sorted.
+    A chain is worth its hits, less ``GAP_COST`` for each word added or missing between two.
+    """
+
+    def follow(state: Column, hit: Column) -> Column:
+        def drift(p: Column) -> Column:
+            return F.abs(hit["pos"] - hit["at"] - p["pos"] + p["at"])
+
+        before = F.filter(
+            state["recent"], lambda p: (p["pos"] < hit["pos"]) & (p["at"] < hit["at"]) & (drift(p) <= SLACK)
+        )
+        longer = F.transform(
+            before, lambda p: F.struct((p["value"] + 1 - GAP_COST * drift(p)).alias("value"), p["start"].alias("start"))
+        )
+        alone = F.array(F.struct(F.lit(1.0).alias("value"), hit["pos"].alias("start")))
+        near = F.filter(state["recent"], lambda p: p["pos"] >= hit["pos"] - n_pairs - SLACK)
+
+        def with_hit(chain: Column) -> Column:
+            ended = F.struct(chain["value"].alias("value"), chain["start"].alias("start"), (hit["pos"] + 1).alias("end"))
+            here = F.struct(chain["value"].alias("value"), chain["start"].alias("start"), hit["pos"].alias("pos"), hit["at"].alias("at"))
+            return F.struct(
+                F.array_max(F.array(state["best"], ended)).alias("best"), F.concat(near, F.array(here)).alias("recent")
+            )
+
+        return F.transform(F.array(F.array_max(F.concat(alone, longer))), with_hit)[0]
+
+    nothing = F.from_json(
+        F.lit('{"best": {"value": 0, "start": 0, "end": 0}, "recent": []}'),
+        "best struct<value: double, start: int, end: int>, recent array<struct<value: double, start: int, pos: int, at: int>>",
+    )
+    return F.aggregate(hits, nothing, follow)["best"]
+
+
 def license_spans(docs: DataFrame) -> DataFrame:
     """Spans of ``docs`` (``doc_id``, ``text_hash``, ``words``) that follow a template.
 
     One row per span: ``label``, ``is_name``, ``share`` of the template's pairs
-    covered, ``start`` and ``end`` (first and last word).  Names need
+    that stand in order, ``start`` and ``end`` (first and last word).  Names need
     every pair in place; for notices neighbouring diagonals count as one span.
     """
     key = ["doc_id", "text_hash"]
@@ -76,16 +115,21 @@ def license_spans(docs: DataFrame) -> DataFrame:
         hits.where(same)
         .withColumn("diagonal", F.col("pos") - F.col("template_pos"))
         .groupBy(*place, "diagonal")
-        .agg(F.collect_set("template_pos").alias("covered"), F.min("pos").alias("start"), (F.max("pos") + 1).alias("end"))
+        .agg(F.collect_set("template_pos").alias("covered"))
     )
     in_order = Window.partitionBy(*key, "template").orderBy("diagonal")
     apart = F.col("is_name") | (F.col("diagonal") - F.lag("diagonal", 1, -(2**30)).over(in_order) > SLACK)
+    hits_of = F.transform("covered", lambda at: F.struct((F.col("diagonal") + at).alias("pos"), at.alias("at")))
+    # One diagonal is in order as it is.
+    straight = F.struct(
+        F.size("hits").cast("double").alias("value"), F.array_min("hits")["pos"].alias("start"), (F.array_max("hits")["pos"] + 1).alias("end")
+    )
     return (
         diagonals.withColumn("span", F.sum(apart.cast("int")).over(in_order))
         .groupBy(*place, "span")
-        .agg(F.array_distinct(F.flatten(F.collect_list("covered"))).alias("covered"), F.min("start").alias("start"), F.max("end").alias("end"))
-        .withColumn("share", F.size("covered") / F.col("n_pairs"))
-        .drop("covered", "span", "template", "n_pairs")
+        .agg(F.array_sort(F.flatten(F.collect_list(hits_of))).alias("hits"), F.count("*").alias("n_diagonals"))
+        .withColumn("best", F.when(F.col("n_diagonals") == 1, straight).otherwise(best_chain(F.col("hits"), F.col("n_pairs"))))
+        .select(*key, "label", "is_name", (F.col("best.value") / F.col("n_pairs")).alias("share"), "best.start", "best.end")
     )
 
 
@@ -95,7 +139,7 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
     Returns ``doc_id``, ``n_words``, ``n_base`` (places of licence names),
     ``first_word`` and ``last_word`` (smallest and largest start of those, null
     without any), ``base_labels`` (of names), ``labels`` (of notices too) and
-    ``score``, the best covered share of any template.  A null text is empty.
+    ``score``, the best share of any template.  A null text is empty.
     Repeated rows give repeated results; other columns are ignored.
     """
     rows = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), words(F.col("text")).alias("words"))
