@@ -36,8 +36,9 @@ ENTROPY_BELOW, LEAST_ENTROPY_BELOW = 2.5, 0.2
 FEW = 2.0
 # ... and their median characters per token counts as much as the language's when they are so many.
 EVEN = 10
-# Limits that hold whatever is usual.
-MAX_BYTE_SHARE = 0.2
+# Byte tokens beyond the usual share: scripts that the vocabulary lacks always fall back to bytes.
+MORE_BYTES = 0.2
+# Holds whatever is usual.
 MIN_ENTROPY = 3.5
 
 MEASURES = (
@@ -135,7 +136,7 @@ def length_class() -> Column:
 
 
 def usual_bands(measured: DataFrame) -> DataFrame:
-    """Usual characters per token and least usual entropy for each language and length.
+    """Usual characters per token, least usual entropy and most usual byte share for each language and length.
 
     The spread is taken from the upper half of the documents, because noise
     gathers in the lower half.  Where few documents have a length, the middle
@@ -144,7 +145,11 @@ def usual_bands(measured: DataFrame) -> DataFrame:
     per_token = F.try_divide("measures.word_chars", "measures.n_tokens")
     spread, entropy_spread = ((F.col(c)[1] - F.col(c)[0]) / 0.6745 for c in ("q", "e"))
     language = Window.partitionBy("band_lang")
-    whole = F.sum(F.col("n") * F.col("q")[0]).over(language) / F.sum("n").over(language)
+
+    def leaning(median: Column) -> Column:
+        whole = F.sum(F.col("n") * median).over(language) / F.sum("n").over(language)
+        return (F.col("n") * median + EVEN * whole) / (F.col("n") + EVEN)
+
     middle, entropy = F.col("middle"), F.col("e")[0]
     wider = 1 + FEW / F.sqrt("n")
     return (
@@ -153,15 +158,18 @@ def usual_bands(measured: DataFrame) -> DataFrame:
         .agg(
             F.percentile_approx(per_token, [0.5, 0.75], 10_000).alias("q"),
             F.percentile_approx("measures.token_entropy", [0.5, 0.75], 10_000).alias("e"),
+            F.percentile_approx(F.try_divide("measures.n_byte_tokens", "measures.n_tokens"), 0.5, 10_000).alias("b"),
             F.count("*").alias("n"),
         )
-        .withColumn("middle", (F.col("n") * F.col("q")[0] + EVEN * whole) / (F.col("n") + EVEN))
+        .withColumn("middle", leaning(F.col("q")[0]))
+        .withColumn("usual_bytes", leaning(F.col("b")))
         .select(
             "band_lang",
             "band_length",
             (middle - wider * F.greatest(BELOW * spread, LEAST_BELOW * middle)).alias("lowest"),
             (middle + wider * F.greatest(ABOVE * spread, LEAST_ABOVE * middle)).alias("highest"),
             (entropy - wider * F.greatest(ENTROPY_BELOW * entropy_spread, F.lit(LEAST_ENTROPY_BELOW))).alias("lowest_entropy"),
+            (F.col("usual_bytes") + MORE_BYTES).alias("highest_bytes"),
         )
     )
 
@@ -171,7 +179,7 @@ def judge(measured: DataFrame) -> DataFrame:
 
     Of the documents that pass the base rules those inside all bands are kept.
     ``measured`` is read twice; store it first.  Null and empty texts fail.
-    A null language is a language of its own.
+    A null language is a language of its own.  Repeated rows are judged alike.
     """
     bands = stored(usual_bands(measured), "fertility-bands")
     m = F.col("measures")
@@ -179,7 +187,7 @@ def judge(measured: DataFrame) -> DataFrame:
     per_token = F.try_divide(m.word_chars, m.n_tokens)
     usual = (
         per_token.between(F.col("lowest"), F.col("highest"))
-        & (m.n_byte_tokens <= MAX_BYTE_SHARE * m.n_tokens)
+        & (m.n_byte_tokens <= F.col("highest_bytes") * m.n_tokens)
         & (m.token_entropy >= F.greatest("lowest_entropy", F.lit(MIN_ENTROPY)))
     )
     same = F.col("lang").eqNullSafe(F.col("band_lang")) & (length_class() == F.col("band_length"))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import re
 
 import numpy as np
 import pytest
@@ -10,7 +11,7 @@ import sentencepiece
 from pyspark.sql import functions as F
 
 from aerolake.llm import license_scan, mixing, quality_rules, sentencepiece_bpe, toxicity, vector_search
-from aerolake.llm.license_templates import NOTICES
+from aerolake.llm.license_templates import NAMES, NOTICES
 from aerolake.llm.tables import default_model
 from tests.llm.builders import corpus, texts
 
@@ -32,6 +33,39 @@ def test_license_names_and_notices(spark):
     assert license_scan.scan_licenses(corpus(spark, [])).count() == 0
 
 
+def best_share(text, notice, most_drift=5):
+    """The share of a notice's word pairs in order, found by trying every chain of places."""
+    pairs, own = (list(zip(w, w[1:])) for w in (re.findall(r"[^\W_]+", t.lower()) for t in (text, notice)))
+    best = {}
+    for i, pair in enumerate(pairs):
+        for at in (k for k, other in enumerate(own) if other == pair):
+            drifts = {(j, b): abs((i - at) - (j - b)) for j, b in best if j < i and b < at}
+            best[i, at] = 1 + max([0] + [best[c] - d / 4 for c, d in drifts.items() if d <= most_drift])
+    return max(best.values(), default=0) / len(own)
+
+
+def test_notices_are_found_in_order_only(spark):
+    rng = random.Random(4)
+    bsd = dict(NOTICES)["bsd"].lower().replace(",", "").split()
+    # Made-up text: all word pairs of the notice, the last first, with other words between them.
+    backwards = " ".join(f"{a} {b} other" for a, b in reversed(list(zip(bsd, bsd[1:]))))
+    docs = [(1, backwards), (2, backwards + " " + " ".join(bsd)), (3, (" ".join(bsd[:4]) + " ") * 4000)]
+    for i in range(60):
+        words = rng.choice(NOTICES)[1].split()
+        for _ in range(rng.randrange(12)):
+            at = rng.randrange(len(words))
+            words[at : at + rng.randrange(2)] = rng.choice([[], ["other"], words[at : at + 3], ["some", "more"]])
+        docs.append((10 + i, " ".join(words)))
+    rows = {r.doc_id: r for r in license_scan.scan_licenses(corpus(spark, docs + docs[:1])).collect()}
+    assert (rows[1].labels, rows[2].labels, rows[3].labels) == ("", "bsd", "")
+    for doc, text in docs[3:]:
+        shares = [(best_share(text, notice), label) for label, notice in NOTICES]
+        found = {label for share, label in shares if share >= license_scan.MIN_SHARE}
+        assert set(rows[doc].labels.split(",")) - {""} == found | set(rows[doc].base_labels.split(",")) - {""}
+        names = [best_share(text, name, 0) for _, name in NAMES]
+        assert rows[doc].score == pytest.approx(max(*names, max(shares)[0]))
+
+
 def test_encoding_equals_the_library(spark):
     library = sentencepiece.SentencePieceProcessor(model_file=default_model())
     rng = random.Random(5)
@@ -74,6 +108,18 @@ def test_quality_rules_compare_documents_of_like_length(spark):
     assert len([i for i in kept if i >= 1000]) <= 3
 
 
+def test_quality_rules_keep_scripts_that_fall_back_to_bytes(spark):
+    rng = random.Random(8)
+    korean = "우리는 오늘 아침 일찍 시장에 가서 신선한 과일과 채소를 샀고 저녁에는 가족과 함께 따뜻한 국을 끓여 먹었다 비가 그친 뒤 하늘이 맑아졌다".split()
+    english = "we went to the market early this morning and bought fresh fruit before the rain came over the hills again".split()
+    rows = [(i, " ".join(rng.choices(korean if i < 30 else english, k=90))) for i in range(60)]
+    # Made-up junk in an English text: signs that the vocabulary lacks.
+    rows.append((60, " ".join(rng.choices(english, k=50) + ["".join(chr(0x12000 + rng.randrange(900)) for _ in range(4)) for _ in range(50)])))
+    docs = corpus(spark, rows).withColumn("lang", F.when(F.col("doc_id") < 30, "ko").otherwise("en"))
+    kept = {r.doc_id for r in quality_rules.good_documents(docs, default_model()).collect()}
+    assert kept >= set(range(30)) and 60 not in kept
+
+
 def test_text_measures():
     known = quality_rules._WordTokens(open(default_model(), "rb").read())
     text = "a b c d a b c\nx | y\n \nx | y"
@@ -98,9 +144,8 @@ def test_toxicity_is_learnt_and_seen_through_disguise(spark):
 def test_source_targets_are_reshared(spark):
     sizes = spark.createDataFrame([("a", 10), ("b", 100), (None, 100), ("c", 90)], "source string, source_size long")
     found = {r.source: r.target for r in mixing.source_targets(sizes).collect()}
-    # "a" weighs 3 but stops at 20; the other 430 words go by weights 1, 2 and 3, where null stops at 200.
-    assert found == pytest.approx({"a": 20, "b": 430 / 6, "c": 430 / 3, None: 200}, rel=0.2)
-    assert sum(found.values()) == pytest.approx(450)
+    # Of 450 words "a" (weight 3) stops at 20 and null (3) at 200; the other 230 go by weights 1 and 2.
+    assert found == pytest.approx({"a": 20, "b": 230 / 3, "c": 460 / 3, None: 200})
 
 
 def test_mix_meets_targets_and_repeats(spark):
