@@ -4,7 +4,7 @@ Tasks pack the keys of a whole batch of documents into a few binary columns,
 one row per key range, so tens of keys travel in the space of one row.  A key
 that several documents of a batch hold is settled there and sent on only
 once: even a passage in every document costs a range no more than one entry
-per batch.
+per batch.  What is settled travels by document, not by key.
 """
 
 from __future__ import annotations
@@ -37,18 +37,31 @@ def _unpack(blobs: pa.ChunkedArray) -> np.ndarray:
     return np.concatenate(parts) if parts else np.zeros(0, np.int64)
 
 
-def _settle(keys: np.ndarray, docs: np.ndarray, later_only: bool) -> tuple[np.ndarray, ...]:
-    """Sorted keys and documents, which entries are hits, and the first entry of each key."""
-    order = np.lexsort((docs, keys))
-    keys, docs = keys[order], docs[order]
+def _settle(keys: np.ndarray, docs: np.ndarray, checks: np.ndarray | None, later_only: bool) -> tuple[np.ndarray, ...]:
+    """The order by key and document; in that order, which entries are hits and the first entry of each key.
+
+    Keys are equal only if their ``checks`` are, where there are any.
+    """
+    order = np.lexsort((docs, keys) if checks is None else (docs, checks, keys))
+    docs = docs[order]
     new = np.ones(len(keys), bool)
-    new[1:] = keys[1:] != keys[:-1]
+    for part in (keys,) if checks is None else (keys, checks):
+        part = part[order]
+        new[1:] &= part[1:] == part[:-1]
+    new[1:] = ~new[1:]
     first = np.nonzero(new)[0]
     group = np.cumsum(new) - 1
     hits = docs > docs[first][group]
     if not later_only and len(first):
         hits = np.logical_or.reduceat(hits, first)[group]
-    return keys, docs, hits, first
+    return order, hits, first
+
+
+def distinct(keys: np.ndarray, checks: np.ndarray | None = None) -> tuple[np.ndarray, ...]:
+    if checks is None:
+        return (np.unique(keys),)
+    keys, at = np.unique(keys, return_index=True)
+    return keys, checks[at]
 
 
 def range_count(docs: DataFrame) -> int:
@@ -58,11 +71,13 @@ def range_count(docs: DataFrame) -> int:
 
 
 def shared_keys(
-    docs: DataFrame, batch_keys: Callable[[pa.RecordBatch], Iterator[tuple[int, np.ndarray]]], ranges: int, later_only: bool
+    docs: DataFrame, batch_keys: Callable[[pa.RecordBatch], Iterator[tuple]], ranges: int, later_only: bool
 ) -> DataFrame:
     """Per document, the keys it shares with others.
 
-    ``batch_keys`` yields ``(doc, keys)`` for each row of a batch of ``docs``.
+    ``batch_keys`` yields ``(doc, keys)`` for each row of a batch of ``docs``, or
+    ``(doc, keys, checks)`` with a second hash of what each key stands for: then
+    documents share a key only if both hashes agree, 128 bits in all.
     Returns ``shared_doc`` and ``shared``, an array of keys: those that another
     document has too, or with ``later_only`` those that a document with a
     smaller number has.
@@ -71,31 +86,41 @@ def shared_keys(
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [(doc, np.unique(keys)) for doc, keys in batch_keys(batch) if len(keys)]
+            found = [(doc, *distinct(*keys)) for doc, *keys in batch_keys(batch) if len(keys[0])]
             if not found:
                 continue
-            keys = np.concatenate([k for _, k in found])
-            docs = np.repeat(np.array([d for d, _ in found], np.int64), [len(k) for _, k in found])
-            keys, docs, hits, first = _settle(keys, docs, later_only)
+            owners, *parts = zip(*found)
+            docs = np.repeat(np.array(owners, np.int64), [len(k) for k in parts[0]])
+            keys, *checks = (np.concatenate(p) for p in parts)
+            order, hits, first = _settle(keys, docs, *(checks or [None]), later_only)
+            settled, rest = order[hits], order[first]
+            settled = settled[np.argsort(docs[settled] % ranges, kind="stable")]
             rows = []
-            for settled, k, d in ((True, keys[hits], docs[hits]), (False, keys[first], docs[first])):
-                cuts = [0, *np.searchsorted(k, edges), len(k)]
-                rows += [(i, settled, _pack(k[a:b]), _pack(d[a:b])) for i, (a, b) in enumerate(zip(cuts, cuts[1:])) if b > a]
-            columns = zip(*rows)
-            yield pa.record_batch([pa.array(c, t) for c, t in zip(columns, types)], ["range", "settled", "keys", "docs"])
+            for at, cuts, more in (
+                (settled, np.searchsorted(docs[settled] % ranges, np.arange(1, ranges)), []),
+                (rest, np.searchsorted(keys[rest], edges), checks),
+            ):
+                for i, (a, b) in enumerate(zip([0, *cuts], [*cuts, len(at)])):
+                    if b > a:
+                        packed = [_pack(column[at[a:b]]) for column in (keys, docs, *more)]
+                        rows.append((i, at is settled, *packed, *[None] * (3 - len(packed))))
+            yield pa.record_batch([pa.array(c, t) for c, t in zip(zip(*rows), types)], ["range", "settled", "keys", "docs", "checks"])
 
     def meet(group: pa.Table) -> pa.Table:
         settled = group.filter(group["settled"])
         rest = group.filter(pa.compute.invert(group["settled"]))
-        keys, docs, hits, _ = _settle(_unpack(rest["keys"]), _unpack(rest["docs"]), later_only)
+        keys, docs = _unpack(rest["keys"]), _unpack(rest["docs"])
+        checks = None if rest["checks"].null_count else _unpack(rest["checks"])
+        order, hits, _ = _settle(keys, docs, checks, later_only)
+        found = order[hits]
         return pa.table(
             {
-                "doc": np.concatenate([docs[hits], _unpack(settled["docs"])]),
-                "key": np.concatenate([keys[hits], _unpack(settled["keys"])]),
+                "doc": np.concatenate([docs[found], _unpack(settled["docs"])]),
+                "key": np.concatenate([keys[found], _unpack(settled["keys"])]),
             }
         )
 
-    types = [pa.int32(), pa.bool_(), pa.binary(), pa.binary()]
-    packed = docs.mapInArrow(send, "range int, settled boolean, keys binary, docs binary")
+    types = [pa.int32(), pa.bool_(), pa.binary(), pa.binary(), pa.binary()]
+    packed = docs.mapInArrow(send, "range int, settled boolean, keys binary, docs binary, checks binary")
     hits = packed.groupBy("range").applyInArrow(meet, "doc long, key long")
     return hits.groupBy(F.col("doc").alias("shared_doc")).agg(F.collect_list("key").alias("shared"))

@@ -43,12 +43,16 @@ class WordHashes(dict):
         return np.fromiter(map(self.__getitem__, words), np.int64, len(words))
 
 
-def rolling(hashes: np.ndarray, length: int) -> np.ndarray:
+# Odd factors of two independent hashes of word runs.
+FACTOR, CHECK_FACTOR = -7046029254386353131, -4417276706812531889
+
+
+def rolling(hashes: np.ndarray, length: int, factor: int = FACTOR) -> np.ndarray:
     """One hash for every run of ``length`` words."""
     runs = max(0, len(hashes) - length + 1)
     total = np.zeros(runs, np.int64)
     for i in range(length if runs else 0):
-        total *= np.int64(-7046029254386353131)
+        total *= np.int64(factor)
         total += hashes[i : i + runs]
     return total
 
@@ -94,7 +98,7 @@ def repeated_windows(docs: DataFrame) -> DataFrame:
             at = at[np.isin(keys, np.array(shared, np.int64))]
             windows = rolling(hashes, WINDOW)
             near = _mark(np.maximum(at - (WINDOW - ANCHOR), 0), WINDOW - ANCHOR + 1, len(windows)) if len(windows) else []
-            yield doc, windows[near]
+            yield doc, windows[near], rolling(hashes, WINDOW, CHECK_FACTOR)[near]
 
     docs = docs.where(F.col("text").isNotNull())
     matched = stored(shared_keys(docs, anchor_keys, ranges, later_only=False), "shared-anchors")
@@ -107,7 +111,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
 
     Earlier means a smaller ``doc_id``; documents without one come last.
     Windows are judged on the input texts, never on what is left of them, and
-    compared by 64-bit hash.  Returns ``doc_id``, ``n_words``, ``n_removed`` and
+    compared across documents by 128 bits of hash.  Returns ``doc_id``, ``n_words``, ``n_removed`` and
     ``kept_text`` (the other words joined by one space).  A null text has no
     words.  Rows that share a ``doc_id`` are one document, so they do not
     remove each other's words.
