@@ -55,7 +55,8 @@ def marks(text: bytes) -> np.ndarray:
     while width * 2 <= span:
         low = np.minimum(low[:-width], low[width:])
         width *= 2
-    return np.minimum(low[: len(low) - (span - width)], low[span - width :]).view(np.int64)
+    # Smallest hashes are small numbers; the factor spreads them over all key ranges.
+    return (np.minimum(low[: len(low) - (span - width)], low[span - width :]) * factor).view(np.int64)
 
 
 def covered_starts(stretches: list[tuple[bytes, int]]) -> list[np.ndarray]:
