@@ -230,11 +230,20 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bit
 
 
 def one_per_group(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
-    """The rows of ``docs`` whose id is the smallest of their group, unchanged."""
-    groups = near_duplicates(docs, shingle_words, max_bits)
-    first = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("first_id")).distinct()
-    rows = docs.select(F.struct("*").alias("doc"))
-    return rows.join(first.hint("shuffle_hash"), F.col("doc.doc_id").eqNullSafe(F.col("first_id")), "left_semi").select("doc.*")
+    """One row of ``docs`` from each group, unchanged.
+
+    It is the row with the smallest id; rows without an id come last.  Among
+    repeated ids the text and then the other columns decide, so repeated rows
+    leave one too.
+    """
+    id_column = F.col("doc_id")
+    row_id = F.struct(id_column.isNull().alias("no_id"), id_column.alias("id"), F.xxhash64("text").alias("content"))
+    groups = near_duplicates(docs.select(row_id.alias("doc_id"), "text"), shingle_words, max_bits)
+    first = groups.where(F.col("doc_id") == F.col("component_id")).select(F.to_json("doc_id").alias("first")).distinct()
+    others = F.to_json(F.struct(*[c for c in docs.columns if c != "text"]))
+    rows = docs.select(F.struct("*").alias("doc"), F.to_json(row_id).alias("first"), others.alias("others"))
+    kept = rows.join(first.hint("shuffle_hash"), "first", "left_semi")
+    return kept.groupBy("first").agg(F.min_by("doc", "others").alias("doc")).select("doc.*")
 
 
 def near_duplicate_report(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -9,9 +9,11 @@ from collections import defaultdict
 import numpy as np
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 
 from aerolake.llm import byte_dedup, line_dedup, simhash_dedup, substring_dedup
 from aerolake.llm.components import connected_components
+from aerolake.llm.shared_keys import shared_keys
 from aerolake.llm.suffix_array import suffix_array
 from tests.llm.builders import corpus, texts
 
@@ -85,6 +87,19 @@ def test_repeated_word_windows_are_removed(spark):
         assert r.kept_text == " ".join(w for w, g in zip(own, gone) if not g)
 
 
+def test_keys_are_shared_only_if_both_hashes_agree(spark):
+    # Documents 1 to 40 have key 5; the second hash of 30 to 40 differs.  Every document has a key of its own too.
+    docs = spark.range(1, 41).select(F.col("id").alias("doc"), F.lit("text").alias("text")).repartition(5)
+
+    def keys(batch):
+        for doc in batch.column("doc").to_pylist():
+            yield doc, np.array([5, -doc]), np.array([doc >= 30, 0], np.int64)
+
+    for later_only, wanted in ((True, {*range(2, 30), *range(31, 41)}), (False, {*range(1, 41)})):
+        rows = shared_keys(docs, keys, 8, later_only).collect()
+        assert {r.shared_doc: set(r.shared) for r in rows} == {doc: {5} for doc in wanted}
+
+
 def test_shared_lines_stay_in_the_last_document(spark):
     docs = dict(texts())
 
@@ -140,6 +155,13 @@ def test_near_duplicates_are_grouped(spark):
     assert sorted(r.doc_id for r in kept.collect()) == sorted(set(low.values()))
 
 
+def test_repeated_rows_leave_one(spark):
+    text, other = "one text of several words that stays as it is", "quite another text about boats and the weather at sea"
+    rows = [(None, text), (7, text), (7, text), (9, text), (None, other), (None, other), (3, None), (3, "")]
+    kept = simhash_dedup.one_per_group(corpus(spark, rows).withColumn("more", F.create_map(F.lit("k"), "doc_id"))).collect()
+    assert sorted((r.doc_id or 0, r.text or "") for r in kept) == [(0, other), (3, ""), (7, text)]
+
+
 def test_tree_finds_links_across_leaves():
     rng = np.random.default_rng(0)
     centres = rng.integers(-(2**62), 2**62, 20)
