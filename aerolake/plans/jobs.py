@@ -161,11 +161,12 @@ def read_feed_pages(spark: SparkSession, d: str) -> DataFrame:
 
     The error pages of the others are stored as table ``failed_feed_pulls``.
     """
-    records, failures = files.read_feed_pages(spark, f"{d.rstrip('/')}/feed_pages.parquet")
-    failed = _store(failures, "failed_feed_pulls").count()
+    pages = files.read_feed_pages(spark, f"{d.rstrip('/')}/feed_pages.parquet")
+    failures = _store(files.page_failures(pages), "failed_feed_pulls")
+    failed = failures.count()
     if failed:
         log.warning("%d failed feed pages were set aside in failed_feed_pulls", failed)
-    return records
+    return files.good_records(pages, failures)
 
 
 def combine_flights(spark: SparkSession, d: str) -> DataFrame:
@@ -415,8 +416,7 @@ def build_marts(spark: SparkSession, d: str) -> DataFrame:
 
 def feed_pull_failures(spark: SparkSession, d: str) -> DataFrame:
     """Error pages of failed API pulls: pull, page and the error's code and message."""
-    _records, failures = files.read_feed_pages(spark, f"{d.rstrip('/')}/feed_pages.parquet")
-    return failures
+    return files.page_failures(files.read_feed_pages(spark, f"{d.rstrip('/')}/feed_pages.parquet"))
 
 
 # --------------------------------------------------------------- warehouse

@@ -303,8 +303,8 @@ def load_pulls(spark: SparkSession, pages: DataFrame, airlines: DataFrame, airpo
     Each pull is a source of its own, so loading the same pages again adds
     nothing.
     """
-    records, failures = files.pages_to_records(pages)
-    failed = sinks.materialize_table(failures, "failed_feed_pulls", wh.path("failed_feed_pulls"))
+    failed = sinks.materialize_table(files.page_failures(pages), "failed_feed_pulls", wh.path("failed_feed_pulls"))
+    records = files.good_records(pages, spark.table("failed_feed_pulls"))
     if failed:
         log.warning("%d failed feed pages were set aside in failed_feed_pulls", failed)
     source = F.concat(F.lit("pull "), F.coalesce(F.col("pull_id").cast("string"), F.lit("without id")))

@@ -80,35 +80,33 @@ def read_feed_json(spark: SparkSession, path: Paths, multi_line: bool = True, mo
     )
 
 
-def pages_to_records(pages: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Split landed API pages into loadable records and failed pulls.
+def read_feed_pages(spark: SparkSession, path: Paths, fmt: str = "parquet") -> DataFrame:
+    """Scan landed API pages (``parquet`` or ``json``)."""
+    reader = spark.read.format(fmt)
+    if fmt != "parquet":  # Parquet carries its own schema
+        reader = reader.schema(schemas.FEED_PAGE)
+    return reader.load(_paths(path))
 
-    A pull (all pages sharing ``pull_id``) loads only when none of its pages
-    carries an error.  Returns ``(records, failures)``: ``records`` has one
-    row per record of a good pull, tagged with ``pull_id`` and
-    ``page_num``; ``failures`` has one row per error page of a failed pull.
 
-    Failed pulls are found on a thin ``pull_id`` projection; their id list
-    is then anti-joined to the pages, broadcast when its size allows.
-    """
-    failures = pages.where(F.col("error").isNotNull()).select(
+def page_failures(pages: DataFrame) -> DataFrame:
+    """One row per error page: its pull and page with the error's code and message."""
+    return pages.where(F.col("error").isNotNull()).select(
         "pull_id",
         "page_num",
         F.col("error.code").alias("error_code"),
         F.col("error.message").alias("error_message"),
     )
-    failed_pulls = failures.select("pull_id").distinct()
-    good_pages = pages.join(sized_broadcast(failed_pulls), "pull_id", "left_anti")
-    records = good_pages.select(
-        "pull_id", "page_num", F.inline(F.col("data"))
-    ).select("pull_id", "page_num", *schemas.FEED_COLUMNS)
-    return records, failures
 
 
-def read_feed_pages(spark: SparkSession, path: Paths, fmt: str = "parquet") -> tuple[DataFrame, DataFrame]:
-    """Scan landed API pages (``parquet`` or ``json``) into records and failures."""
-    reader = spark.read.format(fmt)
-    if fmt != "parquet":  # Parquet carries its own schema
-        reader = reader.schema(schemas.FEED_PAGE)
-    pages = reader.load(_paths(path))
-    return pages_to_records(pages)
+def good_records(pages: DataFrame, failures: DataFrame) -> DataFrame:
+    """The records of pulls without an error page, tagged with ``pull_id`` and ``page_num``.
+
+    A pull is all pages that share ``pull_id``.  ``failures`` are the
+    ``page_failures`` of the same pages; store them first, so that the pages
+    are not searched for errors again.
+    """
+    failed_pulls = failures.select("pull_id").distinct()
+    good_pages = pages.join(sized_broadcast(failed_pulls), "pull_id", "left_anti")
+    return good_pages.select("pull_id", "page_num", F.inline(F.col("data"))).select(
+        "pull_id", "page_num", *schemas.FEED_COLUMNS
+    )

@@ -103,7 +103,8 @@ def test_pages_of_a_failed_pull_load_nothing(spark):
         ],
         schemas.FEED_PAGE,
     )
-    records, failures = files.pages_to_records(pages)
+    failures = files.page_failures(pages)
+    records = files.good_records(pages, failures)
     assert [(r.pull_id, r.page_num) for r in records.collect()] == [(10, 0), (10, 0)]
     assert [(r.pull_id, r.error_message) for r in failures.collect()] == [(11, "rate limited")]
 

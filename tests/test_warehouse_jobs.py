@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import os
+import re
 import threading
 import time
 
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 from aerolake import schemas
 from aerolake.__main__ import REPORTS, main
 from aerolake.operators import cleaning, quality
-from aerolake.plans import warehouse
+from aerolake.plans import jobs, warehouse
 from aerolake.plans.dashboard import publish_dashboard
 from aerolake.sources import files, sinks
 from aerolake.streaming.publish import read_published
@@ -194,6 +195,16 @@ def test_pulls_load_once_and_failed_ones_stay_out(spark, scratch):
         assert [r.error_message for r in spark.table("failed_feed_pulls").collect()] == ["too many requests"]
 
 
+def test_records_are_read_in_one_scan_of_the_pages(spark, scratch):
+    record = {"flight_date": "2025-03-01"}
+    pages = [_page(1, 1, [record, record]), _page(2, 1, [record]), _page(2, 2, None, {"code": "x", "message": "made up"})]
+    spark.createDataFrame(pages, schemas.FEED_PAGE).write.parquet(f"{scratch}/feed_pages.parquet")
+    records = jobs.read_feed_pages(spark, scratch)
+    assert [(r.pull_id, r.page_num) for r in records.collect()] == [(1, 1), (1, 1)]
+    plan = records._jdf.queryExecution().optimizedPlan().toString()
+    assert len(re.findall(r"Relation \[[^\]]*data#", plan)) == 1
+
+
 def test_dashboard_documents_replace_earlier_ones(spark, scratch):
     wh = warehouse.Warehouse(f"{scratch}/wh")
     for n in (3, 2):
