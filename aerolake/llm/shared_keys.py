@@ -94,7 +94,8 @@ def shared_keys(
             keys, *checks = (np.concatenate(p) for p in parts)
             order, hits, first = _settle(keys, docs, *(checks or [None]), later_only)
             settled, rest = order[hits], order[first]
-            settled = settled[np.argsort(docs[settled] % ranges, kind="stable")]
+            # A document's entries stand together, so that its number compresses away.
+            settled = settled[np.lexsort((docs[settled], docs[settled] % ranges))]
             rows = []
             for at, cuts, more in (
                 (settled, np.searchsorted(docs[settled] % ranges, np.arange(1, ranges)), []),
