@@ -265,9 +265,13 @@ def rebuild_marts(
 
 
 def export_tables(spark: SparkSession, tables: dict[str, DataFrame], export_dir: str) -> DataFrame:
-    """Export staging, marts and dimensions as headered CSV folders; one status per table."""
+    """Export staging, marts and dimensions as headered CSV folders; one status per table.
+
+    Staging has a line for every flight, about ten times the size of the stored
+    table, so its files are gzip-compressed; the others are plain text.
+    """
     order = ("stg_flights", *MART_TABLES, "airlines", "airports")
-    return sinks.export_csv(spark, {t: tables[t] for t in order if t in tables}, export_dir)
+    return sinks.export_csv(spark, {t: tables[t] for t in order if t in tables}, export_dir, compressed=["stg_flights"])
 
 
 def fold_arrivals(

@@ -10,7 +10,7 @@ data is written, so no second pass over the output is needed.
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -115,14 +115,23 @@ EXPORT_STATUS = T.StructType(
 )
 
 
+# Rows of one compressed export file, which readers cannot split.
+COMPRESSED_FILE_ROWS = 1_000_000
+
+
 def export_csv(
-    spark: SparkSession, tables: Mapping[str, DataFrame], out_dir: str, concurrent: int = 4
+    spark: SparkSession,
+    tables: Mapping[str, DataFrame],
+    out_dir: str,
+    concurrent: int = 4,
+    compressed: Collection[str] = (),
 ) -> DataFrame:
     """Export each table as a headered CSV folder ``out_dir/<name>``.
 
     Each table is written by the executors in parallel parts; integers stay
     integers.  Up to ``concurrent`` tables are written at once, so small
-    marts do not wait behind the large staging table.  A failing table is
+    marts do not wait behind the large staging table.  The files of tables
+    named in ``compressed`` are gzip-compressed.  A failing table is
     reported as ``failed`` and does not stop the others.  Returns one status
     row per table, in the order given.
     """
@@ -130,7 +139,10 @@ def export_csv(
     def export(name: str, df: DataFrame) -> tuple[str, str, int | None]:
         try:
             observed, obs = _observed(df, f"export_{name}")
-            observed.write.mode("overwrite").options(**CSV_EXPORT_OPTIONS).csv(f"{out_dir}/{name}")
+            writer = observed.write.mode("overwrite").options(**CSV_EXPORT_OPTIONS)
+            if name in compressed:
+                writer = writer.options(compression="gzip", maxRecordsPerFile=COMPRESSED_FILE_ROWS)
+            writer.csv(f"{out_dir}/{name}")
             return (name, "ok", int(obs.get["rows"]))
         except Exception as exc:  # one failed export must not stop the rest
             log.warning("export of %s failed: %s", name, exc)

@@ -57,6 +57,11 @@ def test_refresh_builds_checks_and_exports(spark, scratch):
     assert sorted(os.listdir(f"{scratch}/out")) == sorted(
         ["stg_flights", "fct_delays", "mart_route_performance", "mart_congestion", "airlines", "airports"]
     )
+    staged = spark.table("stg_flights")
+    files_of = {t: [f for f in os.listdir(f"{scratch}/out/{t}") if f.startswith("part-")] for t in ("stg_flights", "fct_delays")}
+    assert all(f.endswith(".csv.gz") for f in files_of["stg_flights"]) and all(f.endswith(".csv") for f in files_of["fct_delays"])
+    exported = sinks.read_csv_export(spark, f"{scratch}/out/stg_flights", staged.schema)
+    assert sorted(map(repr, exported.collect())) == sorted(map(repr, staged.collect()))
     first = {t: sorted(map(repr, spark.table(t).collect())) for t in ("raw_flights", *warehouse.MART_TABLES)}
     warehouse.refresh_warehouse(spark, inputs, wh)
     again = {t: sorted(map(repr, spark.table(t).collect())) for t in first}
