@@ -5,105 +5,169 @@ them.  Marks that occur in one document only rule out most of the corpus.
 Stretches of text around the others meet by mark, equal stretches are
 collapsed, and a suffix array over the distinct ones finds the strings they
 share, wherever those begin.  A mark with more text than one suffix array
-takes, such as that of a line in very many documents, is split: its 50-byte
-strings meet one by one, by a hash of all their bytes.
+takes, such as that of a line in very many documents, is split: its stretches
+are cut again by marks of longer strings, which differ where the text around
+the line does.
 """
 
 from __future__ import annotations
 
-from collections import defaultdict
-from collections.abc import Callable, Iterator
-from hashlib import blake2b
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aerolake.functions.joins import sized_broadcast
-from aerolake.llm.shared_keys import doc_key, range_count, shared_keys
+from aerolake.llm.shared_keys import NO_ID, doc_key, range_count, shared_keys
 from aerolake.llm.suffix_array import suffix_array
 from aerolake.llm.tables import read_table, stored
 
 LENGTH = 50
 # Bytes of the short strings whose smallest hash marks a long one.
 SHORT = 24
+# The same for marks that are split, and split again.  In the end a mark stands for one string.
+LONGER = (44, LENGTH)
 # Text that one suffix array covers, and the most that the stretches of one mark may have.
-ARRAY_BYTES = 1 << 16
+ARRAY_BYTES = 1 << 20
+# Text whose marks are computed at once.
+CHUNK_BYTES = 1 << 16
 
-STRETCHES = "range int, mark long, stretch binary, doc long, start int"
+STRETCHES = "range int, mark int, stretch binary, doc long, start int"
 
 
-def marks(text: bytes) -> np.ndarray:
+def marks(text: bytes, short: int = SHORT) -> np.ndarray:
     """The mark of the 50-byte string at every start in ``text``."""
     if len(text) < LENGTH:
         return np.zeros(0, np.int64)
-    powers = [np.uint64(pow(0x9E3779B97F4A7C15, 1 << i, 1 << 64)) for i in range(5)]
-    factor = powers[0]
-    h1 = (np.frombuffer(text, np.uint8).astype(np.uint64) + np.uint64(1)) * factor
+    factor = 0x9E3779B97F4A7C15
+    h1 = (np.frombuffer(text, np.uint8).astype(np.uint64) + np.uint64(1)) * np.uint64(factor)
     h1 ^= h1 >> np.uint64(29)
-    # Polynomial hashes of 2, 4, 8 and 16 bytes, each from two of half the length; then of 24 bytes.
+    # Polynomial hashes of 2, 4, 8 ... bytes, each from two of half the length; then of ``short`` bytes.
     hashes = [h1]
-    for i, power in enumerate(powers[:4]):
+    for i in range(short.bit_length() - 1):
         half = hashes[-1]
-        hashes.append(half[: -(1 << i)] + half[1 << i :] * power)
-    low = hashes[4][:-8] + hashes[3][16:] * powers[4]
+        hashes.append(half[: -(1 << i)] + half[1 << i :] * np.uint64(pow(factor, 1 << i, 1 << 64)))
+    n, at = len(text) - short + 1, 0
+    low = np.zeros(n, np.uint64)
+    for i in reversed(range(len(hashes))):
+        if short >> i & 1:
+            low += hashes[i][at : at + n] * np.uint64(pow(factor, at, 1 << 64))
+            at += 1 << i
     low ^= low >> np.uint64(32)
-    low *= factor
+    low *= np.uint64(factor)
     low ^= low >> np.uint64(29)
-    width, span = 1, LENGTH - SHORT + 1
+    width, span = 1, LENGTH - short + 1
     while width * 2 <= span:
         low = np.minimum(low[:-width], low[width:])
         width *= 2
     # Smallest hashes are small numbers; the factor spreads them over all key ranges.
-    return (np.minimum(low[: len(low) - (span - width)], low[span - width :]) * factor).view(np.int64)
+    return (np.minimum(low[: len(low) - (span - width)], low[span - width :]) * np.uint64(factor)).view(np.int64)
 
 
-def covered_starts(stretches: list[tuple[bytes, int]]) -> list[np.ndarray]:
-    """For stretches ``(bytes, doc)``: the starts of strings that a smaller ``doc`` among them has."""
+def cut(texts: list[bytes], short: int, shared: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray, list[bytes]]:
+    """The stretches of ``texts``, each of at least 50 bytes, whose strings have one mark.
+
+    Returns their marks, the text each is from, where it starts there, and its
+    bytes.  With ``shared``, marks in ascending order, only stretches with these are returned.
+    """
+    found: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
+    stretches: list[bytes] = []
+    sizes = np.array([len(t) for t in texts])
+    chunk = np.cumsum(sizes) // CHUNK_BYTES
+    borders = [0, *(np.nonzero(np.diff(chunk))[0] + 1).tolist(), len(texts)]
+    for a, b in zip(borders, borders[1:]):
+        text, ends = b"".join(texts[a:b]), np.cumsum(sizes[a:b])
+        mark = marks(text, short)
+        new = np.ones(len(mark), bool)
+        new[1:] = mark[1:] != mark[:-1]
+        # Strings that would reach into the next text are set apart, and left out.
+        new[ends[:-1]] = new[ends[:-1] - LENGTH + 1] = True
+        first = np.nonzero(new)[0]
+        last = np.append(first[1:], len(mark))
+        owner = np.searchsorted(ends, first, side="right")
+        hit = first <= ends[owner] - LENGTH
+        if shared is not None:
+            hit &= shared[np.minimum(np.searchsorted(shared, mark[first]), len(shared) - 1)] == mark[first]
+        first, last, owner = first[hit], last[hit], owner[hit]
+        found.append((mark[first], owner + a, first - (ends - sizes[a:b])[owner]))
+        stretches += [text[i:j] for i, j in zip(first.tolist(), (last + LENGTH - 1).tolist())]
+    return *(np.concatenate(column) for column in zip(*found)), stretches
+
+
+def covered_starts(stretches: list[tuple[bytes, int]]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For stretches ``(bytes, doc)``: the strings that a smaller ``doc`` among them has.
+
+    Returned as runs: the number of the stretch, the first start in it, and how many follow each other.
+    """
     text = b"".join(s for s, _ in stretches)
-    begin = np.cumsum([0, *(len(s) for s, _ in stretches)])
-    owner = np.repeat(np.array([d for _, d in stretches]), np.diff(begin))
-    within = np.zeros(len(text), bool)
-    for a, b in zip(begin, begin[1:]):
-        within[a : b - LENGTH + 1] = True
+    sizes = np.array([len(s) for s, _ in stretches])
+    ends = np.cumsum(sizes)
+    owner = np.repeat(np.array([d for _, d in stretches]), sizes)
+    change = np.zeros(len(text) + 1, np.int8)
+    change[ends - sizes] = 1
+    change[ends - LENGTH + 1] = -1
     order = np.array(suffix_array(text))
-    order = order[within[order]]
-    found = np.zeros(len(text), bool)
-    windows = np.lib.stride_tricks.sliding_window_view(np.frombuffer(text, np.uint8), LENGTH)
+    order = order[np.cumsum(change[:-1])[order] > 0]
+    # Neighbours in the array are compared eight bytes at a time.
+    words = np.ndarray(len(text) - 7, "<u8", text, strides=(1,))
     same = np.ones(len(order), bool)
     same[0] = False
-    same[1:] = (windows[order[1:]] == windows[order[:-1]]).all(axis=1)
+    for i in (*range(0, LENGTH - 8, 8), LENGTH - 8):
+        word = words[order + i]
+        same[1:] &= word[1:] == word[:-1]
     first = np.nonzero(~same)[0]
     least = np.minimum.reduceat(owner[order], first)
-    found[order] = owner[order] > np.repeat(least, np.diff([*first, len(order)]))
-    return [np.nonzero(found[a:b])[0] for a, b in zip(begin, begin[1:])]
-
-
-def _runs(starts: np.ndarray) -> Iterator[tuple[int, int]]:
-    """Consecutive numbers as ``(first, how many)``."""
-    for run in np.split(starts, np.nonzero(np.diff(starts) > 1)[0] + 1):
-        if len(run):
-            yield int(run[0]), len(run)
-
-
-def _settle(rows: Iterator[tuple[int, bytes, int, int]]) -> tuple[dict, list[tuple[int, int, int]]]:
-    """Collapse equal stretches: the smallest document's stay, the others' are covered whole."""
-    least: dict[tuple[int, bytes], tuple[int, list[int]]] = {}
-    covered = []
-    for mark, stretch, doc, start in rows:
-        count = len(stretch) - LENGTH + 1
-        known = least.get((mark, stretch))
-        if known is None:
-            least[mark, stretch] = (doc, [start])
-        elif doc == known[0]:
-            known[1].append(start)
-        elif doc > known[0]:
-            covered.append((doc, start, count))
-        else:
-            covered += [(known[0], s, count) for s in known[1]]
-            least[mark, stretch] = (doc, [start])
-    return least, covered
+    found = np.zeros(len(text) + 2, np.int8)
+    found[order + 1] = owner[order] > np.repeat(least, np.diff([*first, len(order)]))
+    edges = np.diff(found)
+    begin, end = np.nonzero(edges == 1)[0], np.nonzero(edges == -1)[0]
+    at = np.searchsorted(ends, begin, side="right")
+    return at, begin - (ends - sizes)[at], end - begin
+
+
+def _settle(stretches: pa.Array, docs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Number equal stretches alike; which ones are covered whole, as a smaller document has them."""
+    codes = stretches.dictionary_encode().indices.to_numpy()
+    least = np.full(len(codes), NO_ID)
+    np.minimum.at(least, codes, docs)
+    return codes, docs > least[codes]
+
+
+def _lengths(stretches: pa.Array) -> np.ndarray:
+    return pc.binary_length(stretches).to_numpy(zero_copy_only=False).astype(np.int64)
+
+
+def _search(stretches: pa.Array, mark: np.ndarray, docs: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Strings covered in stretches of which no document has another's, as ``(docs, starts, counts)``."""
+    codes = stretches.dictionary_encode().indices.to_numpy()
+    # One entry of each distinct stretch, by mark; marks with a single one have nothing to share.
+    one = np.unique(codes, return_index=True)[1]
+    one = one[np.argsort(mark[one], kind="stable")]
+    _, group, count = np.unique(mark[one], return_inverse=True, return_counts=True)
+    one = one[count[group] > 1]
+    ends = np.append(np.nonzero(np.diff(mark[one]))[0] + 1, len(one))
+    sizes = np.cumsum(_lengths(stretches.take(pa.array(one))))
+    covered = [(np.zeros(0, np.int64),) * 3]
+    by_code = np.argsort(codes, kind="stable")
+    first, uses = np.searchsorted(codes[by_code], np.arange(len(codes) + 1)), np.bincount(codes, minlength=len(codes))
+    a = 0
+    while a < len(one):
+        # Whole marks, until there is enough for a suffix array.
+        full = np.searchsorted(sizes, (sizes[a - 1] if a else 0) + ARRAY_BYTES)
+        b = int(ends[min(np.searchsorted(ends, full, side="right"), len(ends) - 1)])
+        part = one[a:b]
+        at, begin, length = covered_starts(list(zip(stretches.take(pa.array(part)).to_pylist(), docs[part].tolist())))
+        # A document may have the stretch in several places.
+        code = codes[part[at]]
+        times = uses[code]
+        run = np.repeat(np.arange(len(at)), times)
+        entry = by_code[first[code][run] + np.arange(len(run)) - (np.cumsum(times) - times)[run]]
+        covered.append((docs[entry], starts[entry] + begin[run], length[run]))
+        a = b
+    return tuple(np.concatenate(column) for column in zip(*covered))
 
 
 def repeated_strings(docs: DataFrame) -> DataFrame:
@@ -114,81 +178,71 @@ def repeated_strings(docs: DataFrame) -> DataFrame:
     ``count`` consecutive bytes from ``start``.
     """
     ranges = range_count(docs)
-    # Sorting takes far longer than matching marks, so it is dealt out more finely.
-    shares = 8 * ranges
     docs = docs.where(F.octet_length("text") >= LENGTH)
 
     def mark_keys(batch: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray]]:
         for doc, text in zip(batch.column("doc").to_pylist(), batch.column("text").cast(pa.binary())):
             yield doc, marks(text.as_py())
 
-    def stretches(batch: pa.RecordBatch) -> Iterator[tuple[int, bytes, int, int]]:
-        columns = (batch.column("doc").to_pylist(), batch.column("text").cast(pa.binary()), batch.column("shared").to_pylist())
-        for doc, text, shared in zip(*columns):
-            text = text.as_py()
-            mark = marks(text)
-            cuts = np.nonzero(np.diff(mark))[0] + 1
-            firsts, ends = np.append(0, cuts), np.append(cuts, len(mark))
-            hit = np.isin(mark[firsts], np.array(shared, np.int64))
-            for m, a, b in zip(mark[firsts[hit]].tolist(), firsts[hit].tolist(), ends[hit].tolist()):
-                yield m, text[a : b + LENGTH - 1], doc, a
-
-    def strings(batch: pa.RecordBatch) -> Iterator[tuple[int, bytes, int, int]]:
-        for stretch, doc, start in zip(*(batch.column(c).to_pylist() for c in names[2:])):
-            for i in range(len(stretch) - LENGTH + 1):
-                string = stretch[i : i + LENGTH]
-                yield int.from_bytes(blake2b(string, digest_size=8).digest(), "little", signed=True), string, doc, start + i
-
-    def send(batches: Iterator[pa.RecordBatch], parts: Callable = stretches) -> Iterator[pa.RecordBatch]:
+    def rows(texts: list[bytes], docs: np.ndarray, starts: np.ndarray, short: int, shared: np.ndarray | None) -> pa.RecordBatch:
+        mark, owner, start, found = cut(texts, short, shared)
+        doc, start, stretch = docs[owner], starts[owner] + start, pa.array(found, pa.binary())
+        _, covered = _settle(stretch, doc)
+        target = np.where(covered, doc, mark) % ranges
+        # Settled ones pass through: no stretch, and the count in place of the mark.
+        # Half of a mark is enough from here on: marks that agree in it only share a suffix array.
+        mark = np.where(covered, _lengths(stretch) - LENGTH + 1, mark >> 32)
+        stretch = pc.if_else(pa.array(covered), pa.scalar(None, pa.binary()), stretch)
+        # In the order of the text, where each stretch overlaps the next, they compress well.
+        columns = (target.astype(np.int32), mark.astype(np.int32), stretch, doc, start.astype(np.int32))
+        return pa.record_batch([pa.array(c) for c in columns], names)
+
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            least, covered = _settle(parts(batch))
-            rows = [(m % shares, m, s, doc, a) for (m, s), (doc, starts) in least.items() for a in starts]
-            # Settled ones pass through: no stretch, and the count in place of the mark.
-            rows += [(doc % shares, count, None, doc, a) for doc, a, count in covered]
-            if rows:
-                yield pa.record_batch([pa.array(c, t) for c, t in zip(zip(*rows), types)], names)
+            if batch.num_rows:
+                # A mark that one document shares is shared by all that have it.
+                shared = np.unique(batch.column("shared").flatten().to_numpy())
+                doc = batch.column("doc").to_numpy()
+                yield rows(batch.column("text").cast(pa.binary()).to_pylist(), doc, np.zeros(len(doc), np.int64), SHORT, shared)
+
+    def split(short: int):
+        def again(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                if batch.num_rows:
+                    doc, start = (batch.column(c).to_numpy() for c in ("doc", "start"))
+                    yield rows(batch.column("stretch").to_pylist(), doc, start, short, None)
+
+        return again
 
     def meet(group: pa.Table) -> pa.Table:
-        settled = pa.compute.is_null(group["stretch"])
-        passed = group.filter(settled)
-        rest = group.filter(pa.compute.invert(settled))
-        least, covered = _settle(zip(*(rest[c].to_pylist() for c in names[1:])))
-        by_mark = defaultdict(list)
-        for (mark, stretch), (doc, starts) in least.items():
-            by_mark[mark].append((stretch, doc, starts))
-        todo: list[tuple[bytes, int, list[int]]] = []
-        size = 0
-
-        def search() -> None:
-            for found, (_, doc, starts) in zip(covered_starts([x[:2] for x in todo]), todo):
-                covered.extend((doc, start + a, count) for a, count in _runs(found) for start in starts)
-
-        for same_mark in by_mark.values():
-            if len(same_mark) > 1:
-                todo += same_mark
-                size += sum(len(x[0]) for x in same_mark)
-            if size > ARRAY_BYTES:
-                search()
-                todo, size = [], 0
-        if todo:
-            search()
-        columns = [pa.array(c, t) for c, t in zip(zip(*covered), types[3:5] + types[4:5])] if covered else [[], [], []]
-        columns = [
-            pa.concat_arrays([*passed[n].cast(t).chunks, pa.array(c, t)])
-            for n, c, t in zip(("doc", "start", "mark"), columns, (pa.int64(), pa.int32(), pa.int32()))
-        ]
-        return pa.table(columns, ["doc", "start", "count"])
+        settled = pc.is_null(group["stretch"])
+        passed, rest = group.filter(settled), group.filter(pc.invert(settled))
+        found = [tuple(passed[c].to_numpy() for c in ("doc", "start", "mark"))]
+        if rest.num_rows:
+            stretch = pa.concat_arrays(rest["stretch"].chunks)
+            mark, doc, start = (rest[c].to_numpy() for c in ("mark", "doc", "start"))
+            _, covered = _settle(stretch, doc)
+            found.append((doc[covered], start[covered], _lengths(stretch)[covered] - LENGTH + 1))
+            left = ~covered
+            found.append(_search(stretch.filter(pa.array(left)), mark[left], doc[left], start[left]))
+        kinds = (np.int64, np.int32, np.int32)
+        return pa.table([np.concatenate(c).astype(t) for c, t in zip(zip(*found), kinds)], ["doc", "start", "count"])
 
     names = [f.split()[0] for f in STRETCHES.split(", ")]
-    types = [pa.int32(), pa.int64(), pa.binary(), pa.int64(), pa.int32()]
     matched = stored(shared_keys(docs, mark_keys, ranges, later_only=False), "shared-marks")
     candidates = docs.join(matched.hint("shuffle_hash"), F.col("doc") == F.col("shared_doc")).select("doc", "text", "shared")
     sent = stored(candidates.mapInArrow(send, STRETCHES), "shared-stretches")
-    sizes = sent.where("stretch is not null").groupBy(F.col("mark").alias("large")).agg(F.sum(F.length("stretch")).alias("size"))
-    large = sized_broadcast(stored(sizes.where(F.col("size") > ARRAY_BYTES).select("large"), "large-marks"))
-    is_large = F.col("stretch").isNotNull() & (F.col("mark") == F.col("large"))
-    split = sent.join(large, is_large, "left_semi").mapInArrow(lambda batches: send(batches, strings), STRETCHES)
-    dealt = sent.join(large, is_large, "left_anti").unionByName(split)
+    dealt = None
+    for short in LONGER:
+        sizes = sent.where("stretch is not null").groupBy(F.col("mark").alias("large")).agg(F.sum(F.length("stretch")).alias("size"))
+        large = stored(sizes.where(F.col("size") > ARRAY_BYTES).select("large"), "large-marks")
+        if large.isEmpty():
+            break
+        is_large = F.col("stretch").isNotNull() & (F.col("mark") == F.col("large"))
+        kept = sent.join(sized_broadcast(large), is_large, "left_anti")
+        dealt = kept if dealt is None else dealt.unionByName(kept)
+        sent = stored(sent.join(sized_broadcast(large), is_large, "left_semi").mapInArrow(split(short), STRETCHES), "split-stretches")
+    dealt = sent if dealt is None else dealt.unionByName(sent)
     hits = dealt.groupBy("range").applyInArrow(meet, "doc long, start int, count int")
     found = hits.groupBy(F.col("doc").alias("covered_doc")).agg(F.collect_list(F.struct("start", "count")).alias("covered"))
     return stored(found, "repeated-strings")

@@ -1,75 +1,41 @@
-"""Suffix array in linear time by grouping suffixes on their Lyndon prefix."""
+"""Suffix array by prefix doubling on whole arrays."""
 
 from __future__ import annotations
 
 import numpy as np
 
+# Bytes that the first sort compares: nine bits each, so that the end of the text sorts before any byte.
+FIRST = 7
+
 
 def suffix_array(text: bytes) -> list[int]:
     """Start positions of all suffixes of ``text`` in ascending order.
 
-    First the suffixes are grouped by their longest Lyndon prefix.  Groups are
-    handled from the highest down: each member points to the nearest earlier
-    suffix in a lower group, and the suffixes pointed at move up within their
-    own group, those with more pointers further.  Then one pass from the
-    smallest suffix upwards puts every group in order by following the same
-    pointers, without renaming and recursion.
+    Suffixes are sorted by their first bytes.  Each further round doubles the
+    compared length: the rank of a suffix is followed by that of the suffix
+    which begins where the compared part ends.  Only suffixes that still share
+    a rank are sorted again.
     """
-    symbols = np.append(np.frombuffer(text, np.uint8).astype(np.int16) + 1, 0)
-    n = len(symbols)
-    order = np.argsort(symbols, kind="stable")
-    ranked = symbols[order]
-    first = np.searchsorted(ranked, symbols)
-    place = np.empty(n, np.int64)
-    place[order] = np.arange(n)
-    # ``start[i]``: where the group of suffix i begins in ``at``; ``size`` is kept at the group's start.
-    at, where, start = order.tolist(), place.tolist(), first.tolist()
-    size = np.bincount(first, minlength=n).tolist()
-    lower = [-1] * n
-
-    end = n
-    while end:
-        group = start[at[end - 1]]
-        members = at[group:end]
-        if len(members) > 1:
-            members.sort()
-        pointers: dict[int, int] = {}
-        for i in members:
-            j = i - 1
-            while j >= 0 and start[j] >= group:
-                j = lower[j]
-            lower[i] = j
-            if j >= 0:
-                pointers[j] = pointers.get(j, 0) + 1
-        by_count: dict[int, list[int]] = {}
-        for j, count in pointers.items():
-            by_count.setdefault(count, []).append(j)
-        for count in sorted(by_count, reverse=True):
-            moved: dict[int, int] = {}
-            for j in by_count[count]:
-                home = start[j]
-                moved[home] = k = moved.get(home, 0) + 1
-                last, old = home + size[home] - k, where[j]
-                other = at[last]
-                at[old], where[other] = other, old
-                at[last], where[j] = j, last
-            for home, k in moved.items():
-                left = size[home] - k
-                size[home] = left
-                size[home + left] = k
-                for x in range(home + left, home + left + k):
-                    start[at[x]] = home + left
-        end = group
-
-    result = [n - 1] * n
-    free = list(range(n))
-    placed = bytearray(n)
-    for i in range(n):
-        j = result[i] - 1
-        while j >= 0 and not placed[j]:
-            home = start[j]
-            result[free[home]] = j
-            free[home] += 1
-            placed[j] = 1
-            j = lower[j]
-    return result[1:]
+    n = len(text)
+    symbols = np.zeros(n + FIRST, np.int64)
+    symbols[:n] = np.frombuffer(text, np.uint8)
+    symbols[:n] += 1
+    key = np.zeros(n, np.int64)
+    for i in range(FIRST):
+        key = key << 9 | symbols[i : i + n]
+    order = np.argsort(key)
+    # Ranks beyond the end are 0; the rank of a suffix is one more than the place where its group begins.
+    rank = np.zeros(n + 1, np.int64)
+    places, tied, key, length = np.arange(n), order, key[order], FIRST
+    while len(places):
+        new = np.ones(len(places) + 1, bool)
+        new[1:-1] = key[1:] != key[:-1]
+        rank[tied] = np.maximum.accumulate(np.where(new[:-1], places, 0)) + 1
+        open_ = ~(new[:-1] & new[1:])
+        places, tied = places[open_], tied[open_]
+        key = rank[tied] * (n + 1) + rank[np.minimum(tied + length, n)]
+        by_key = np.argsort(key)
+        key, tied = key[by_key], tied[by_key]
+        order[places] = tied
+        length *= 2
+    return order.tolist()

@@ -76,6 +76,16 @@ def test_a_line_in_many_documents_is_sorted_in_parts(spark, monkeypatch):
         assert bytes(r.kept) == bytes(b for b, g in zip(own, gone) if not g)
 
 
+def test_stretches_of_longer_marks_hold_every_string_once():
+    rng = random.Random(3)
+    texts = [f"{rng.randbytes(20).hex()} a line in all of them {rng.randbytes(20).hex()}".encode() for _ in range(200)]
+    _, owner, start, stretches = byte_dedup.cut(texts, 44)
+    found = [(o, s + i) for o, s, x in zip(owner.tolist(), start.tolist(), stretches) for i in range(len(x) - 49)]
+    assert sorted(found) == [(o, i) for o, t in enumerate(texts) for i in range(len(t) - 49)]
+    assert all(texts[o][s : s + len(x)] == x for o, s, x in zip(owner, start, stretches))
+    assert len(stretches) < len(found) / 2
+
+
 def test_repeated_word_windows_are_removed(spark):
     docs = dict(texts())
     wanted = covered(split, 13, docs)
