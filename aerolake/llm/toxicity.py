@@ -181,10 +181,12 @@ def telling_features(sample: DataFrame) -> list[str]:
 def picked_rows(labelled: DataFrame) -> DataFrame:
     """At most ``MAX_LABELLED`` rows of ``labelled``, those with the smallest hashes of their texts.
 
-    The limit is found on hashes alone, so no text leaves its partition.  Rows
-    that share the hash at the limit are all left out.
+    The limit is found on hashes alone.  Rows that share the hash at the limit
+    are all left out.
     """
-    hashed = labelled.where(F.col("toxic").isNotNull()).withColumn("hash", F.xxhash64("text"))
+    hashed = labelled.where(F.col("toxic").isNotNull())
+    if "hash" not in hashed.columns:
+        hashed = hashed.withColumn("hash", F.xxhash64("text"))
     smallest = hashed.select("hash").orderBy("hash").limit(MAX_LABELLED + 1)
     n, last = smallest.agg(F.count("hash"), F.max("hash")).first()
     return hashed if n <= MAX_LABELLED else hashed.where(F.col("hash") < last)
@@ -208,7 +210,9 @@ def score_toxicity(docs: DataFrame, labelled: DataFrame) -> DataFrame:
     """``doc_id`` and ``score``, the probability that a document is toxic.
 
     ``labelled`` has ``text`` and ``toxic``; up to ``MAX_LABELLED`` of its rows,
-    picked by hash, are used.  Only the text decides the score.  Null texts
+    picked by hash, are used.  Where labels are joined to large texts, add
+    ``hash``, the texts' ``xxhash64``, before the join: then only the texts of
+    picked rows take part in it.  Only the text decides the score.  Null texts
     are empty and get the score of a text without words.  Repeated rows get
     equal scores.  Without labelled rows every score is 0.5.
     """
@@ -248,8 +252,9 @@ def toxicity_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Toxicity of every document, learnt from the labelled ones that are not held out."""
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
     labels = read_table(spark, tables_dir, "labels").select(F.col("doc_id").alias("label_id"), "toxic")
-    labelled = docs.where(~held_out(F.col("doc_id"))).join(labels, F.col("doc_id") == F.col("label_id"))
-    scored = score_toxicity(docs, labelled.select("text", "toxic"))
+    learnt = docs.where(~held_out(F.col("doc_id"))).withColumn("hash", F.xxhash64("text"))
+    labelled = learnt.join(labels, F.col("doc_id") == F.col("label_id"))
+    scored = score_toxicity(docs, labelled.select("text", "toxic", "hash"))
     return scored.select(
         "doc_id", held_out(F.col("doc_id")).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted")
     )

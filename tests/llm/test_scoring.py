@@ -141,6 +141,18 @@ def test_toxicity_is_learnt_and_seen_through_disguise(spark):
     assert {r.score for r in unlabelled.collect()} == {0.5}
 
 
+def test_labelled_rows_are_picked_without_moving_texts(spark, scratch, monkeypatch):
+    corpus(spark, [(i, f"text {i}") for i in range(9)]).write.parquet(f"{scratch}/documents.parquet")
+    spark.range(9).selectExpr("id AS doc_id", "0 AS toxic").write.parquet(f"{scratch}/labels.parquet")
+    given = []
+    whole = toxicity.score_toxicity
+    monkeypatch.setattr(toxicity, "score_toxicity", lambda docs, labelled: given.append(labelled) or whole(docs, labelled))
+    toxicity.toxicity_report(spark, scratch)
+    plan = given[0].select("hash")._jdf.queryExecution().optimizedPlan().toString()
+    # The hash is taken below the join, so that only ids and hashes take part in it.
+    assert "xxhash64" in plan.split("Join", 1)[1] and "xxhash64" not in plan.split("Join", 1)[0]
+
+
 def test_source_targets_are_reshared(spark):
     sizes = spark.createDataFrame([("a", 10), ("b", 100), (None, 100), ("c", 90)], "source string, source_size long")
     found = {r.source: r.target for r in mixing.source_targets(sizes).collect()}
