@@ -13,7 +13,9 @@ from __future__ import annotations
 
 import hashlib
 import heapq
+import math
 import re
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -52,13 +54,18 @@ class BacktrackingEncoder:
         self.ids = {self.pieces[i]: i for i in normal}
         self.scores = {self.pieces[i]: model.pieces[i].score for i in normal}
         self.bytes = {int(p.piece[3:-1], 16): i for i, p in enumerate(model.pieces) if p.type == p.BYTE}
-        self.byte_values = {i: value for value, i in self.bytes.items()}
+        # What each id stands for in a decoded text.
+        self.surfaces = [p.replace(SPACE, " ").encode() for p in self.pieces]
+        for value, i in self.bytes.items():
+            self.surfaces[i] = bytes([value])
         if any(SPACE in p.lstrip(SPACE) for p in self.ids):
             raise ValueError("expected pieces with spaces in front only")
         self.matcher = ahocorasick.Automaton()
+        # The two pieces that each longer one is merged from.
+        self.halves: dict[str, tuple[str, str]] = {}
         # A piece that merging never produces cannot stand in an encoding.
         for piece in self.ids:
-            if len(piece) == 1 or len(self.merge(piece)) == 1:
+            if len(piece) == 1 or len(self.merge(piece, self.halves)) == 1:
                 self.matcher.add_word(piece, len(piece))
         self.matcher.make_automaton()
         # The next shorter match after each one: its longest proper prefix that is a piece too.
@@ -72,10 +79,11 @@ class BacktrackingEncoder:
         self.compatible = lru_cache(maxsize=CACHE_ENTRIES)(self._compatible)
         self.parts = EncodedParts(self)
 
-    def merge(self, text: str) -> list[str]:
+    def merge(self, text: str, halves: dict[str, tuple[str, str]] | None = None) -> list[str]:
         """The pieces of ``text`` by merging the best-scored pair again and again.
 
-        Of equal scores the leftmost pair goes first.
+        Of equal scores the leftmost pair goes first.  The merged pairs are
+        added to ``halves`` when it is given.
         """
         part = list(text)
         after = list(range(1, len(part) + 1))
@@ -92,6 +100,8 @@ class BacktrackingEncoder:
             _, i, j, both = heapq.heappop(queue)
             if not part[i] or not part[j] or after[i] != j or part[i] + part[j] != both:
                 continue
+            if halves is not None:
+                halves[both] = part[i], part[j]
             part[i], part[j], after[i] = both, "", after[j]
             if after[i] < len(part):
                 before[after[i]] = i
@@ -100,25 +110,47 @@ class BacktrackingEncoder:
         return [p for p in part if p]
 
     def _compatible(self, left: str, right: str) -> bool:
-        return self.merge(left + right) == [left, right]
+        """Whether merging the text of both gives them again.
+
+        Takes their merges back, the last one first.  Two pieces that met at the
+        border must not have had a better pair than the merge that parted them.
+        """
+        scores, halves = self.scores, self.halves
+        last, ties = -math.inf, False
+        while True:
+            both = scores.get(left + right)
+            if both is not None and (both > last or ties and both == last):
+                return False
+            # Single characters were there before any merge.
+            made_left = scores[left] if left in halves else math.inf
+            made_right = scores[right] if right in halves else math.inf
+            if made_left < made_right:
+                last, ties, left = made_left, False, halves[left][1]
+            elif right in halves:
+                # Of equal scores the pair at the border is further left, and goes first.
+                last, ties, right = made_right, True, halves[right][0]
+            else:
+                return True
 
     def backtrack(self, text: str) -> list[str]:
         """The pieces of ``text`` by longest matches and compatibility checks."""
         # Length of the longest match that starts at each position; later matches are longer.
         # Characters outside the vocabulary stand alone.
-        longest = [1] * len(text)
+        size = len(text)
+        longest = [1] * size
         for end, length in self.matcher.iter(text):
             longest[end - length + 1] = length
+        compatible = self.compatible
         failed = 0
         found: list[str] = []
         at = 0
         piece: str | None = text[: longest[0]]
         while True:
             after = at + len(piece)
-            if not failed >> after & 1 and (not found or self.compatible(found[-1], piece)):
+            if not (failed and failed >> after & 1) and (not found or compatible(found[-1], piece)):
                 found.append(piece)
                 at = after
-                if at == len(text):
+                if at == size:
                     return found
                 piece = text[at : at + longest[at]]
                 continue
@@ -153,11 +185,7 @@ class BacktrackingEncoder:
         return text[1:] if text.startswith(" ") else text
 
     def surface(self, ids: list[int]) -> str:
-        out = b"".join(
-            bytes([self.byte_values[i]]) if i in self.byte_values else self.pieces[i].replace(SPACE, " ").encode()
-            for i in ids
-        )
-        return out.decode("utf-8", "replace")
+        return b"".join([self.surfaces[i] for i in ids]).decode("utf-8", "replace")
 
 
 class EncodedParts(dict[str, tuple[str, bytes, str]]):
@@ -166,12 +194,17 @@ class EncodedParts(dict[str, tuple[str, bytes, str]]):
     def __init__(self, encoder: BacktrackingEncoder):
         super().__init__()
         self.encoder = encoder
+        self.older: dict[str, tuple[str, bytes, str]] = {}
 
     def __missing__(self, stretch: str) -> tuple[str, bytes, str]:
-        ids = self.encoder.stretch_ids(stretch)
-        part = (",".join(map(str, ids)), np.array(ids, np.int32).tobytes(), self.encoder.surface(ids))
+        part = self.older.get(stretch)
+        if part is None:
+            ids = self.encoder.stretch_ids(stretch)
+            part = (",".join(map(str, ids)), array("i", ids).tobytes(), self.encoder.surface(ids))
         if len(stretch) <= 64:
-            if len(self) >= CACHE_ENTRIES:
+            if len(self) >= CACHE_ENTRIES // 2:
+                # Stretches in use come back from the older half; the others are forgotten with it.
+                self.older = dict(self)
                 self.clear()
             self[stretch] = part
         return part

@@ -80,6 +80,34 @@ def test_encoding_equals_the_library(spark):
     assert sentencepiece_bpe.encode_documents(corpus(spark, []), default_model()).count() == 0
 
 
+def test_neighbouring_pieces_are_tested_without_merging(monkeypatch):
+    with open(default_model(), "rb") as f:
+        encoder = sentencepiece_bpe.BacktrackingEncoder(f.read())
+    rng = random.Random(5)
+    pieces = [p for p in encoder.matcher.keys() if sentencepiece_bpe.SPACE not in p]
+    pairs = [(rng.choice(pieces), rng.choice(pieces)) for _ in range(2000)]
+    for both in (p for p in rng.sample(pieces, 4000) if len(p) > 2):
+        cut = rng.randrange(1, len(both))
+        pairs += [(left, right) for left, right in [(both[:cut], both[cut:])] if left in encoder.matcher and right in encoder.matcher]
+    expected = [encoder.merge(left + right) == [left, right] for left, right in pairs]
+    assert {True, False} == set(expected)
+    monkeypatch.setattr(encoder, "merge", None)
+    assert [encoder.compatible(left, right) for left, right in pairs] == expected
+
+
+def test_frequent_stretches_stay_at_hand(monkeypatch):
+    with open(default_model(), "rb") as f:
+        encoder = sentencepiece_bpe.BacktrackingEncoder(f.read())
+    monkeypatch.setattr(sentencepiece_bpe, "CACHE_ENTRIES", 20)
+    encoded = []
+    stretch_ids = encoder.stretch_ids
+    monkeypatch.setattr(encoder, "stretch_ids", lambda text: encoded.append(text) or stretch_ids(text))
+    for i in range(200):
+        assert encoder.parts["the"] and encoder.parts[f"rare{'x' * (i % 50)}{'y' * (i // 50)}"]
+    assert encoded.count("the") == 1
+    assert len(encoder.parts) + len(encoder.parts.older) <= 20
+
+
 def test_quality_rules_reject_noise_and_keep_prose(spark):
     prose = "The harbour was quiet when we came back from the long walk, and nobody asked us where the others had gone. "
     rng = random.Random(2)
