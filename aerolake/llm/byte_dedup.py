@@ -1,13 +1,15 @@
 """Remove every 50-byte string that an earlier document already has.
 
 Equal strings have equal *marks*: the smallest hash of the short strings in
-them.  Marks that occur in one document only rule out most of the corpus.
-Stretches of text around the others meet by mark, equal stretches are
-collapsed, and a suffix array over the distinct ones finds the strings they
-share, wherever those begin.  A mark with more text than one suffix array
-takes, such as that of a line in very many documents, is split: its stretches
-are cut again by marks of longer strings, which differ where the text around
-the line does.
+them.  Texts are cut into stretches whose strings have one mark, and a first
+exchange sends hashes only: which document has which stretch under which mark.
+It settles stretches that an earlier document has whole, and drops marks under
+which no two documents differ.  Text travels for the others alone, once for
+each distinct stretch: they meet by mark, and a suffix array over them finds
+the strings they share, wherever those begin.  A mark with more text than one
+suffix array takes, such as that of a line in very many documents, is split:
+its stretches are cut again by marks of longer strings, which differ where the
+text around the line does.
 """
 
 from __future__ import annotations
@@ -21,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aerolake.functions.joins import sized_broadcast
-from aerolake.llm.shared_keys import NO_ID, doc_key, range_count, shared_keys
+from aerolake.llm.shared_keys import NO_ID, doc_key, pack, range_count, unpack
 from aerolake.llm.suffix_array import suffix_array
 from aerolake.llm.tables import read_table, stored
 
@@ -34,6 +36,15 @@ LONGER = (44, LENGTH)
 ARRAY_BYTES = 1 << 20
 # Text whose marks are computed at once.
 CHUNK_BYTES = 1 << 16
+# Text whose stretches a task compares before it sends them.
+PORTION_BYTES = 1 << 23
+# Distinct stretches of one mark in such a portion, above which they are spread over all ranges.
+MANY = 100
+# Bits of a mark that are compared while only hashes travel.
+MARK_BITS = 40
+
+# How the packed stretches of a batch are dealt: by mark, by the hash of their bytes, or settled, by document.
+BY_MARK, BY_CHECK, SETTLED = range(3)
 
 STRETCHES = "range int, mark int, stretch binary, doc long, start int"
 
@@ -67,18 +78,22 @@ def marks(text: bytes, short: int = SHORT) -> np.ndarray:
     return (np.minimum(low[: len(low) - (span - width)], low[span - width :]) * np.uint64(factor)).view(np.int64)
 
 
-def cut(texts: list[bytes], short: int, shared: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray, list[bytes]]:
-    """The stretches of ``texts``, each of at least 50 bytes, whose strings have one mark.
+def _portions(sizes: np.ndarray, most: int) -> Iterator[tuple[int, int]]:
+    """Neighbouring texts that have about ``most`` bytes together, as ``(first, end)``."""
+    borders = [0, *(np.nonzero(np.diff(np.cumsum(sizes) // most))[0] + 1).tolist(), len(sizes)]
+    return zip(borders, borders[1:])
+
+
+def runs(texts: list[bytes], short: int) -> Iterator[tuple[bytes, np.ndarray, ...]]:
+    """Cut ``texts``, each of at least 50 bytes, into stretches whose strings have one mark.
 
-    Returns their marks, the text each is from, where it starts there, and its
-    bytes.  With ``shared``, marks in ascending order, only stretches with these are returned.
+    Yields several texts at a time: their joined bytes, and for each stretch its
+    mark, the text it is from, where it starts there, where it starts in the
+    joined bytes, and how many strings it has.
     """
-    found: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
-    stretches: list[bytes] = []
     sizes = np.array([len(t) for t in texts])
-    chunk = np.cumsum(sizes) // CHUNK_BYTES
-    borders = [0, *(np.nonzero(np.diff(chunk))[0] + 1).tolist(), len(texts)]
-    for a, b in zip(borders, borders[1:]):
+    most = LENGTH - short + 1
+    for a, b in _portions(sizes, CHUNK_BYTES):
         text, ends = b"".join(texts[a:b]), np.cumsum(sizes[a:b])
         mark = marks(text, short)
         new = np.ones(len(mark), bool)
@@ -86,17 +101,39 @@ def cut(texts: list[bytes], short: int, shared: np.ndarray | None = None) -> tup
         # Strings that would reach into the next text are set apart, and left out.
         new[ends[:-1]] = new[ends[:-1] - LENGTH + 1] = True
         first = np.nonzero(new)[0]
-        last = np.append(first[1:], len(mark))
+        count = np.diff(first, append=len(mark))
+        # Text that repeats itself keeps its mark for long; such stretches are cut at equal distances.
+        times = -(-count // most)
+        part = np.arange(times.sum()) - np.repeat(np.cumsum(times) - times, times)
+        first = np.repeat(first, times) + part * most
+        count = np.minimum(np.repeat(count, times) - part * most, most)
         owner = np.searchsorted(ends, first, side="right")
-        hit = first <= ends[owner] - LENGTH
-        if shared is not None:
-            hit &= shared[np.minimum(np.searchsorted(shared, mark[first]), len(shared) - 1)] == mark[first]
-        first, last, owner = first[hit], last[hit], owner[hit]
-        found.append((mark[first], owner + a, first - (ends - sizes[a:b])[owner]))
-        stretches += [text[i:j] for i, j in zip(first.tolist(), (last + LENGTH - 1).tolist())]
+        inside = first <= ends[owner] - LENGTH
+        first, count, owner = first[inside], count[inside], owner[inside]
+        yield text, mark[first], owner + a, first - (ends - sizes[a:b])[owner], first, count
+
+
+def cut(texts: list[bytes], short: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, list[bytes]]:
+    """The stretches of ``texts``: their marks, the text each is from, where it starts there, and its bytes."""
+    found, stretches = [], []
+    for text, mark, owner, start, first, count in runs(texts, short):
+        found.append((mark, owner, start))
+        stretches += [text[i:j] for i, j in zip(first.tolist(), (first + count + LENGTH - 1).tolist())]
     return *(np.concatenate(column) for column in zip(*found)), stretches
 
 
+def content_hashes(text: bytes, first: np.ndarray, count: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of the bytes of each stretch of ``text``, taken eight at a time."""
+    words = np.ndarray(len(text) - 7, "<u8", text, strides=(1,))
+    last = first + count + LENGTH - 9
+    found = count.astype(np.uint64)
+    for i in range(0, int(count.max(initial=0)) + LENGTH - 1, 8):
+        # A shorter stretch takes its last bytes again.
+        found = (found ^ words[np.minimum(first + i, last)]) * np.uint64(0x9E3779B97F4A7C15)
+        found ^= found >> np.uint64(32)
+    return found.view(np.int64)
+
+
 def covered_starts(stretches: list[tuple[bytes, int]]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """For stretches ``(bytes, doc)``: the strings that a smaller ``doc`` among them has.
 
@@ -170,6 +207,118 @@ def _search(stretches: pa.Array, mark: np.ndarray, docs: np.ndarray, starts: np.
     return tuple(np.concatenate(column) for column in zip(*covered))
 
 
+def _compare(mark: np.ndarray, check: np.ndarray, docs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which stretches a smaller document has whole; which others have a mark under which documents differ."""
+    # Part of the second hash is enough to bring equal stretches together.  Should others come between
+    # them, they count as different, and their text decides.
+    order = np.argsort(mark << (63 - MARK_BITS) | check & (1 << 63 - MARK_BITS) - 1)
+    mark, check, docs = mark[order], check[order], docs[order]
+    new_mark = np.ones(len(order), bool)
+    new_mark[1:] = mark[1:] != mark[:-1]
+    new = new_mark.copy()
+    new[1:] |= check[1:] != check[:-1]
+    least = np.minimum.reduceat(docs, np.nonzero(new)[0])
+    later = docs > least[np.cumsum(new) - 1]
+    begin = np.nonzero(new_mark[new])[0]
+    differ = np.minimum.reduceat(least, begin) < np.maximum.reduceat(least, begin)
+    covered, open_ = np.zeros((2, len(order)), bool)
+    covered[order], open_[order] = later, ~later & differ[np.cumsum(new_mark) - 1]
+    return covered, open_
+
+
+def _popular(mark: np.ndarray, docs: np.ndarray) -> np.ndarray:
+    """Stretches of marks with very many, except one of the first and one of the last document of each mark.
+
+    ``mark`` is in ascending order.
+    """
+    begin = np.nonzero(np.diff(mark, prepend=-1))[0]
+    size = np.diff(begin, append=len(mark))
+    spread = np.zeros(len(mark), bool)
+    for a, n in zip(begin[size > MANY].tolist(), size[size > MANY].tolist()):
+        own = docs[a : a + n]
+        first, last = own.argmin(), own.argmax()
+        if own[first] < own[last]:
+            spread[a : a + n] = True
+            spread[[a + first, a + last]] = False
+    return spread
+
+
+def compared_stretches(docs: DataFrame, ranges: int) -> DataFrame:
+    """Compare the stretches of all documents by hash.
+
+    Returns ``doc`` with two arrays of ``(start, count)``: ``covered``, strings that a
+    smaller document has too, and ``open``, stretches whose text must be
+    searched, since other documents have different ones with the same mark.
+    """
+
+    def packed(texts: list[bytes], owners: np.ndarray) -> pa.RecordBatch:
+        found = []
+        for text, mark, owner, start, first, count in runs(texts, SHORT):
+            found.append((mark, content_hashes(text, first, count), owners[owner], start, count))
+        mark, check, doc, start, count = (np.concatenate(column) for column in zip(*found))
+        mark = (mark.view(np.uint64) >> np.uint64(64 - MARK_BITS)).astype(np.int64)
+        covered, _ = _compare(mark, check, doc)
+        rows = []
+
+        def deal(kind: int, target: np.ndarray, *columns: np.ndarray) -> None:
+            borders = np.searchsorted(target, np.arange(ranges + 1))
+            for i, (a, b) in enumerate(zip(borders.tolist(), borders[1:].tolist())):
+                if b > a:
+                    blobs = [pack(column[a:b]) for column in columns]
+                    rows.append((i, kind, *blobs, *[None] * (5 - len(blobs))))
+
+        # What is settled goes by document, and stretches that follow each other as one.
+        at = np.nonzero(covered)[0]
+        at = at[np.lexsort((start[at], doc[at], doc[at] % ranges))]
+        d, s, e = doc[at], start[at], start[at] + count[at]
+        new = np.ones(len(at), bool)
+        new[1:] = (d[1:] != d[:-1]) | (s[1:] != e[:-1])
+        last = np.append(new[1:], True)[: len(at)]
+        deal(SETTLED, d[new] % ranges, d[new], s[new], e[last] - s[new])
+        at = np.nonzero(~covered)[0]
+        at = at[np.argsort(mark[at])]
+        spread = _popular(mark[at], doc[at])
+        by_mark, by_check = at[~spread], at[spread]
+        by_check = by_check[np.argsort(check[by_check] % ranges)]
+        for kind, part, target in (
+            (BY_MARK, by_mark, mark[by_mark] * ranges >> MARK_BITS),
+            (BY_CHECK, by_check, check[by_check] % ranges),
+        ):
+            deal(kind, target, doc[part], start[part], count[part], mark[part], check[part])
+        return pa.record_batch([pa.array(c, t) for c, t in zip(zip(*rows), types)], names)
+
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if batch.num_rows:
+                owners, texts = batch.column("doc").to_numpy(), batch.column("text").cast(pa.binary())
+                for a, b in _portions(_lengths(texts), PORTION_BYTES):
+                    yield packed(texts.slice(a, b - a).to_pylist(), owners[a:b])
+
+    def meet(group: pa.Table) -> pa.Table:
+        kind = group["kind"].to_numpy()
+        settled, rest = group.filter(pa.array(kind == SETTLED)), group.filter(pa.array(kind != SETTLED))
+        doc, start, count = (np.concatenate([unpack(part[c]) for part in (settled, rest)]) for c in names[2:5])
+        covered, open_ = np.ones(len(doc), bool), np.zeros(len(doc), bool)
+        if rest.num_rows:
+            mark, check = unpack(rest["marks"]), unpack(rest["checks"])
+            known = np.repeat(rest["kind"].to_numpy() == BY_CHECK, pc.binary_length(rest["docs"]).to_numpy() // 8)
+            later, differ = _compare(mark, check, doc[-len(mark) :])
+            covered[-len(mark) :], open_[-len(mark) :] = later, differ | known & ~later
+        at = np.nonzero(covered | open_)[0]
+        at = at[np.argsort(doc[at], kind="stable")]
+        columns = (doc[at], start[at].astype(np.int32), count[at].astype(np.int32), open_[at])
+        return pa.table([pa.array(c) for c in columns], ["doc", "start", "count", "open"])
+
+    names = ["range", "kind", "docs", "starts", "counts", "marks", "checks"]
+    types = [pa.int32(), pa.int32(), *[pa.binary()] * 5]
+    sent = docs.mapInArrow(send, "range int, kind int, " + ", ".join(f"{n} binary" for n in names[2:]))
+    hits = sent.groupBy("range").applyInArrow(meet, "doc long, start int, count int, open boolean")
+    place = F.struct("start", "count")
+    return hits.groupBy("doc").agg(
+        F.collect_list(F.when(~F.col("open"), place)).alias("covered"), F.collect_list(F.when(F.col("open"), place)).alias("open")
+    )
+
+
 def repeated_strings(docs: DataFrame) -> DataFrame:
     """Where documents repeat 50-byte strings of earlier ones.
 
@@ -180,12 +329,8 @@ def repeated_strings(docs: DataFrame) -> DataFrame:
     ranges = range_count(docs)
     docs = docs.where(F.octet_length("text") >= LENGTH)
 
-    def mark_keys(batch: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray]]:
-        for doc, text in zip(batch.column("doc").to_pylist(), batch.column("text").cast(pa.binary())):
-            yield doc, marks(text.as_py())
-
-    def rows(texts: list[bytes], docs: np.ndarray, starts: np.ndarray, short: int, shared: np.ndarray | None) -> pa.RecordBatch:
-        mark, owner, start, found = cut(texts, short, shared)
+    def rows(texts: list[bytes], docs: np.ndarray, starts: np.ndarray, short: int) -> pa.RecordBatch:
+        mark, owner, start, found = cut(texts, short)
         doc, start, stretch = docs[owner], starts[owner] + start, pa.array(found, pa.binary())
         _, covered = _settle(stretch, doc)
         target = np.where(covered, doc, mark) % ranges
@@ -199,18 +344,25 @@ def repeated_strings(docs: DataFrame) -> DataFrame:
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            if batch.num_rows:
-                # A mark that one document shares is shared by all that have it.
-                shared = np.unique(batch.column("shared").flatten().to_numpy())
-                doc = batch.column("doc").to_numpy()
-                yield rows(batch.column("text").cast(pa.binary()).to_pylist(), doc, np.zeros(len(doc), np.int64), SHORT, shared)
+            docs, starts, found = [], [], []
+            for doc, text, places in zip(batch.column("doc").to_pylist(), batch.column("text").cast(pa.binary()), batch.column("open")):
+                text = text.as_py()
+                start, count = (places.values.field(c).to_numpy() for c in ("start", "count"))
+                # Rows that share a document may have shorter texts.
+                inside = start + count + LENGTH - 1 <= len(text)
+                start, count = start[inside], count[inside]
+                found += [text[i:j] for i, j in zip(start.tolist(), (start + count + LENGTH - 1).tolist())]
+                starts.append(start)
+                docs.append(np.full(len(start), doc))
+            if found:
+                yield rows(found, np.concatenate(docs), np.concatenate(starts), SHORT)
 
     def split(short: int):
         def again(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 if batch.num_rows:
                     doc, start = (batch.column(c).to_numpy() for c in ("doc", "start"))
-                    yield rows(batch.column("stretch").to_pylist(), doc, start, short, None)
+                    yield rows(batch.column("stretch").to_pylist(), doc, start, short)
 
         return again
 
@@ -229,8 +381,9 @@ def repeated_strings(docs: DataFrame) -> DataFrame:
         return pa.table([np.concatenate(c).astype(t) for c, t in zip(zip(*found), kinds)], ["doc", "start", "count"])
 
     names = [f.split()[0] for f in STRETCHES.split(", ")]
-    matched = stored(shared_keys(docs, mark_keys, ranges, later_only=False), "shared-marks")
-    candidates = docs.join(matched.hint("shuffle_hash"), F.col("doc") == F.col("shared_doc")).select("doc", "text", "shared")
+    compared = stored(compared_stretches(docs, ranges), "compared-stretches")
+    open_ = compared.where(F.size("open") > 0).select(F.col("doc").alias("open_doc"), "open")
+    candidates = docs.join(open_.hint("shuffle_hash"), F.col("doc") == F.col("open_doc")).select("doc", "text", "open")
     sent = stored(candidates.mapInArrow(send, STRETCHES), "shared-stretches")
     dealt = None
     for short in LONGER:
@@ -244,8 +397,10 @@ def repeated_strings(docs: DataFrame) -> DataFrame:
         sent = stored(sent.join(sized_broadcast(large), is_large, "left_semi").mapInArrow(split(short), STRETCHES), "split-stretches")
     dealt = sent if dealt is None else dealt.unionByName(sent)
     hits = dealt.groupBy("range").applyInArrow(meet, "doc long, start int, count int")
-    found = hits.groupBy(F.col("doc").alias("covered_doc")).agg(F.collect_list(F.struct("start", "count")).alias("covered"))
-    return stored(found, "repeated-strings")
+    found = hits.groupBy("doc").agg(F.collect_list(F.struct("start", "count")).alias("covered"))
+    both = compared.where(F.size("covered") > 0).select("doc", "covered").unionByName(found)
+    repeats = both.groupBy(F.col("doc").alias("covered_doc")).agg(F.flatten(F.collect_list("covered")).alias("covered"))
+    return stored(repeats, "repeated-strings")
 
 
 def remove_repeats(docs: DataFrame) -> DataFrame:

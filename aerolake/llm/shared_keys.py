@@ -27,12 +27,12 @@ def doc_key(doc_id: Column) -> Column:
     return F.coalesce(doc_id.cast("long"), F.lit(NO_ID))
 
 
-def _pack(values: np.ndarray) -> bytes:
+def pack(values: np.ndarray) -> bytes:
     """Little numbers have many zero bytes; stored plane by plane they compress away."""
     return values.astype("<i8").view(np.uint8).reshape(-1, 8).T.tobytes()
 
 
-def _unpack(blobs: pa.ChunkedArray) -> np.ndarray:
+def unpack(blobs: pa.ChunkedArray) -> np.ndarray:
     parts = [np.frombuffer(b, np.uint8).reshape(8, -1).T.copy().view("<i8").ravel() for b in blobs.to_pylist()]
     return np.concatenate(parts) if parts else np.zeros(0, np.int64)
 
@@ -103,21 +103,21 @@ def shared_keys(
             ):
                 for i, (a, b) in enumerate(zip([0, *cuts], [*cuts, len(at)])):
                     if b > a:
-                        packed = [_pack(column[at[a:b]]) for column in (keys, docs, *more)]
+                        packed = [pack(column[at[a:b]]) for column in (keys, docs, *more)]
                         rows.append((i, at is settled, *packed, *[None] * (3 - len(packed))))
             yield pa.record_batch([pa.array(c, t) for c, t in zip(zip(*rows), types)], ["range", "settled", "keys", "docs", "checks"])
 
     def meet(group: pa.Table) -> pa.Table:
         settled = group.filter(group["settled"])
         rest = group.filter(pa.compute.invert(group["settled"]))
-        keys, docs = _unpack(rest["keys"]), _unpack(rest["docs"])
-        checks = None if rest["checks"].null_count else _unpack(rest["checks"])
+        keys, docs = unpack(rest["keys"]), unpack(rest["docs"])
+        checks = None if rest["checks"].null_count else unpack(rest["checks"])
         order, hits, _ = _settle(keys, docs, checks, later_only)
         found = order[hits]
         return pa.table(
             {
-                "doc": np.concatenate([docs[found], _unpack(settled["docs"])]),
-                "key": np.concatenate([keys[found], _unpack(settled["keys"])]),
+                "doc": np.concatenate([docs[found], unpack(settled["docs"])]),
+                "key": np.concatenate([keys[found], unpack(settled["keys"])]),
             }
         )
 

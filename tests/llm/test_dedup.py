@@ -76,6 +76,33 @@ def test_a_line_in_many_documents_is_sorted_in_parts(spark, monkeypatch):
         assert bytes(r.kept) == bytes(b for b, g in zip(own, gone) if not g)
 
 
+def test_text_of_copies_is_not_sent(spark, monkeypatch):
+    sent, whole = [], byte_dedup.stored
+
+    def recorded(df, name):
+        table = whole(df, name)
+        if name == "shared-stretches":
+            sent.append(table.agg(F.sum(F.length("stretch"))).first()[0])
+        return table
+
+    monkeypatch.setattr(byte_dedup, "stored", recorded)
+    text = random.Random(5).randbytes(500).hex()
+    docs = corpus(spark, [(i, text) for i in range(40)]).repartition(8)
+    assert {r.doc_id: r.n_removed for r in byte_dedup.remove_repeats(docs).collect()} == {i: 1000 if i else 0 for i in range(40)}
+    assert sent == [None]
+
+
+def test_stretches_of_popular_marks_are_spread(spark, monkeypatch):
+    monkeypatch.setattr(byte_dedup, "MANY", 3)
+    rng = random.Random(9)
+    line = "This line stands in every document, between neighbours that differ."
+    docs = {i: f"{rng.randbytes(40).hex()} {line} {rng.choice(['one end', 'another end', 'a third end'])}" for i in range(60)}
+    wanted = covered(str.encode, 50, docs)
+    for r in byte_dedup.remove_repeats(corpus(spark, list(docs.items()))).collect():
+        own, gone = wanted[r.doc_id]
+        assert bytes(r.kept) == bytes(b for b, g in zip(own, gone) if not g)
+
+
 def test_stretches_of_longer_marks_hold_every_string_once():
     rng = random.Random(3)
     texts = [f"{rng.randbytes(20).hex()} a line in all of them {rng.randbytes(20).hex()}".encode() for _ in range(200)]
