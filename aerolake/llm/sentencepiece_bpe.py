@@ -66,7 +66,7 @@ class BacktrackingEncoder:
         # A piece that merging never produces cannot stand in an encoding.
         for piece in self.ids:
             if len(piece) == 1 or len(self.merge(piece, self.halves)) == 1:
-                self.matcher.add_word(piece, len(piece))
+                self.matcher.add_word(piece, piece)
         self.matcher.make_automaton()
         # The next shorter match after each one: its longest proper prefix that is a piece too.
         self.shorter = {}
@@ -134,17 +134,21 @@ class BacktrackingEncoder:
 
     def backtrack(self, text: str) -> list[str]:
         """The pieces of ``text`` by longest matches and compatibility checks."""
-        # Length of the longest match that starts at each position; later matches are longer.
+        compatible = self.compatible
+        # Mostly the longest matches fit each other, and then they are the encoding.
+        found = [piece for _, piece in self.matcher.iter_long(text)]
+        if all(map(compatible, found, found[1:])) and "".join(found) == text:
+            return found
+        # The longest match that starts at each position; later matches are longer.
         # Characters outside the vocabulary stand alone.
         size = len(text)
-        longest = [1] * size
-        for end, length in self.matcher.iter(text):
-            longest[end - length + 1] = length
-        compatible = self.compatible
+        longest = list(text)
+        for end, piece in self.matcher.iter(text):
+            longest[end - len(piece) + 1] = piece
         failed = 0
-        found: list[str] = []
+        found = []
         at = 0
-        piece: str | None = text[: longest[0]]
+        piece = longest[0]
         while True:
             after = at + len(piece)
             if not (failed and failed >> after & 1) and (not found or compatible(found[-1], piece)):
@@ -152,7 +156,7 @@ class BacktrackingEncoder:
                 at = after
                 if at == size:
                     return found
-                piece = text[at : at + longest[at]]
+                piece = longest[at]
                 continue
             while (piece := self.shorter.get(piece)) is None:
                 # No continuation fits the token before this position: step back.
@@ -166,11 +170,11 @@ class BacktrackingEncoder:
         """Ids of a stretch of text whose neighbours cannot merge with it."""
         # Runs of spaces have equal scores, which the pair test cannot order: merge those directly.
         pieces = self.merge(text) if text.startswith(SPACE * 2) else self.backtrack(text)
-        ids: list[int] = []
-        for piece in pieces:
-            known = self.ids.get(piece)
-            ids.extend([known] if known is not None else [self.bytes[b] for b in piece.encode()])
-        return ids
+        try:
+            return [self.ids[p] for p in pieces]
+        except KeyError:
+            # Characters outside the vocabulary become bytes.
+            return [i for p in pieces for i in ([self.ids[p]] if p in self.ids else [self.bytes[b] for b in p.encode()])]
 
     def stretches(self, text: str) -> list[str]:
         """Cut a text with its dummy prefix where no piece can reach across."""
@@ -231,7 +235,7 @@ def encode_documents(docs: DataFrame, model_file: str, with_ids: bool = True) ->
     def results(encoder: BacktrackingEncoder, doc_ids: pa.Array, texts: list[str]) -> pa.RecordBatch:
         counts, ids_digests, decoded_digests, all_ids, all_decoded = [], [], [], [], []
         for text in texts:
-            parts = [encoder.parts[stretch] for stretch in encoder.stretches(text)]
+            parts = list(map(encoder.parts.__getitem__, encoder.stretches(text)))
             packed, whole = b"".join([p[1] for p in parts]), "".join([p[2] for p in parts])[1:]
             counts.append(len(packed) // 4)
             ids_digests.append(hashlib.sha256(",".join([p[0] for p in parts]).encode()).hexdigest())

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import re
+from types import SimpleNamespace
 
 import numpy as np
 import pytest
@@ -80,6 +81,15 @@ def test_encoding_equals_the_library(spark):
     assert sentencepiece_bpe.encode_documents(corpus(spark, []), default_model()).count() == 0
 
 
+def test_longest_matches_that_fit_need_no_walk():
+    with open(default_model(), "rb") as f:
+        encoder = sentencepiece_bpe.BacktrackingEncoder(f.read())
+    # Without ``iter`` the walk cannot start.
+    encoder.matcher = SimpleNamespace(iter_long=encoder.matcher.iter_long)
+    for word in ("▁the", "▁and", "▁with"):
+        assert encoder.backtrack(word) == encoder.merge(word)
+
+
 def test_neighbouring_pieces_are_tested_without_merging(monkeypatch):
     with open(default_model(), "rb") as f:
         encoder = sentencepiece_bpe.BacktrackingEncoder(f.read())
